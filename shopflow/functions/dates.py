@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def local_date(micros: Column | str, zone: str) -> Column:
@@ -15,7 +17,7 @@ def local_date(micros: Column | str, zone: str) -> Column:
     reporting zone, so the Spark session's own time zone never enters the result.
     """
     micros = F.col(micros) if isinstance(micros, str) else micros
-    utc_wall = F.timestamp_add("MICROSECOND", micros, _EPOCH)
+    utc_wall = F.timestamp_add("MICROSECOND", micros, _epoch())
     return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall))
 
 

@@ -124,17 +124,25 @@ def usable_rows(raw: DataFrame) -> DataFrame:
 def param_key_inventory(raw: DataFrame) -> DataFrame:
     """Per parameter key: rows having it, entries, entries per value slot, rows repeating it.
 
-    Entries are counted per row first, so the final aggregate sees one row per (row, key).
+    Each row is expanded to its distinct keys and measured there, so the only shuffle is
+    the final aggregation by key, combined map-side.
     """
-    per_row = raw.select(F.monotonically_increasing_id().alias("_row"), F.inline("event_params"))
-    by_row = per_row.groupBy("_row", "key").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count("value.string_value").alias("s"),
-        F.count("value.int_value").alias("i"),
-        F.count("value.float_value").alias("f"),
-        F.count("value.double_value").alias("d"),
-    )
-    return by_row.groupBy("key").agg(
+    keys = F.array_distinct(F.transform("event_params", lambda p: p["key"]))
+    per_key = raw.select("event_params", F.explode(keys).alias("key"))
+    entries = F.filter("event_params", lambda p: p["key"].eqNullSafe(F.col("key")))
+
+    def filled(slot: str) -> F.Column:
+        return F.size(F.filter(entries, lambda p: p["value"][slot].isNotNull()))
+
+    stats = per_key.select(
+        "key",
+        F.size(entries).alias("n"),
+        filled("string_value").alias("s"),
+        filled("int_value").alias("i"),
+        filled("float_value").alias("f"),
+        filled("double_value").alias("d"),
+    )
+    return stats.groupBy("key").agg(
         F.count(F.lit(1)).alias("rows_with_key"),
         F.sum("n").cast("long").alias("entries"),
         F.sum("s").cast("long").alias("string_n"),
