@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.schemas import SESSION
+from shopflow.schemas import INTRADAY_LINE, SESSION
 from shopflow.sources.export import read_raw_events
 from shopflow.sources.tables import scratch_root, table_path
 
@@ -28,3 +28,7 @@ def job_table(spark: SparkSession, data_dir: str, name: str) -> str:
     """
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     return f"{scratch_root(spark)}/shopflow-tables/{tag}/{name}"
+
+
+def intraday_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(INTRADAY_LINE).parquet(table_path(data_dir, "intraday_lines"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shopflow.plans.models_sql import CHANNEL_SQL_TEMPLATE, EVENTS_ALL_SQL, SESSIONS_SQL
+from shopflow.plans.models_sql import ALLOWED_SQL, CHANNEL_SQL_TEMPLATE, EVENTS_ALL_SQL, SESSIONS_SQL, local_date_sql
 from shopflow.plans.pages_sql import ALL_PAGES_SQL, UNIQUE_PAGES_SQL, _canon
 from shopflow.plans.users_sql import BUILD_USERS_SQL, CLASSIFY_USERS_SQL
 
@@ -172,3 +172,9 @@ FROM (
   FROM ({ALL_PAGES_SQL}) ap WHERE landing_page = 1) h
 GROUP BY host
 """
+
+EVENT_COUNTS_SQL = f"""
+SELECT {local_date_sql("event_timestamp")} AS date_ist, event_name, count(*) AS events,
+  count(DISTINCT user_pseudo_id) AS users
+FROM raw_events WHERE event_name IN {ALLOWED_SQL} GROUP BY 1, 2
+"""
