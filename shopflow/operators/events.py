@@ -101,24 +101,34 @@ def flag_referrers(raw: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFra
     )
 
 
-def flatten_events(raw: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The event model before numbering: renamed, typed, classified; one row per input row."""
-    params = param_columns(cfg)
-    flat = raw.select(
+def _renamed(raw: DataFrame, cfg: ModelConfig) -> DataFrame:
+    """Export rows renamed to the model's names, with the local date; no parameter lookups."""
+    return raw.select(
         local_date("event_timestamp", cfg.zone).alias("date_ist"),
         F.col("user_pseudo_id").alias("user_id"),
         "user_first_touch_timestamp",
         F.col("event_name").alias("event"),
         F.col("event_timestamp").alias("event_ts"),
         "event_value_in_usd",
-        *[params[k].alias(k) for k in EVENTS_ALL_COLUMNS if k in params],
         *PASSTHROUGH_COLUMNS,
     )
-    return flat.withColumn("page_type", classify_page("page_location", cfg)).withColumn(
+
+
+def _enriched(df: DataFrame, cfg: ModelConfig) -> DataFrame:
+    """Add the lifted parameters, page type and own-site referral flag to renamed rows."""
+    params = param_columns(cfg)
+    return df.select(
+        "*", *[params[k].alias(k) for k in EVENTS_ALL_COLUMNS if k in params]
+    ).withColumn("page_type", classify_page("page_location", cfg)).withColumn(
         "external_page_referral", flag_referrer("page_referrer", cfg)
     )
 
 
+def flatten_events(raw: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The event model before numbering: renamed, typed, classified; one row per input row."""
+    return _enriched(_renamed(raw, cfg), cfg)
+
+
 def number_within_day(flat: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Add `event_counter`: position of the event among its user's events that local day."""
     sliced = ordered.with_slices(flat, ["user_id", "date_ist"], "event_ts", cfg.slice_micros)
@@ -126,9 +136,19 @@ def number_within_day(flat: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> Dat
 
 
 def events_all(raw: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Flat, classified, numbered events: the base model (30 columns)."""
-    flat = flatten_events(filter_events(raw, cfg), cfg)
-    return number_within_day(flat, cfg).select(*EVENTS_ALL_COLUMNS)
+    """Flat, classified, numbered events: the base model (30 columns).
+
+    Rows are shuffled once, on the numbering key (user and local day, split into time
+    slices). The parameter lookups run after that shuffle, so they are spread over all
+    shuffle partitions however few splits the export files allow, and only the raw
+    parameter array crosses the network.
+    """
+    renamed = ordered.with_slices(
+        _renamed(filter_events(raw, cfg), cfg), ["user_id", "date_ist"], "event_ts", cfg.slice_micros
+    )
+    spread = renamed.repartition(ordered.GROUP, ordered.SLICE)
+    numbered = ordered.row_numbers(_enriched(spread, cfg), EVENT_ORDER, "event_counter")
+    return ordered.drop_slices(numbered).select(*EVENTS_ALL_COLUMNS)
 
 
 def number_events(raw: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -107,8 +107,18 @@ def strip_urls(raw_urls: DataFrame) -> DataFrame:
 
 
 def _sliced_pages(events: DataFrame, cfg: ModelConfig) -> DataFrame:
-    """Clean URLs with neighbours and flags, still tagged with session slices."""
-    sliced = ordered.with_slices(canonicalize_urls(events), SESSION_KEY, "event_ts", cfg.slice_micros)
+    """Clean URLs with neighbours and flags, still tagged with session slices.
+
+    The narrow clean-URL rows are shuffled once on (session, slice) and checkpointed to
+    the shared checkpoint folder. The checkpoint keeps that hash partitioning, so every
+    later window, slice summary and join on the same key reads it without another
+    shuffle, and the event model upstream is computed once instead of once per branch.
+    """
+    sliced = (
+        ordered.with_slices(canonicalize_urls(events), SESSION_KEY, "event_ts", cfg.slice_micros)
+        .repartition(ordered.GROUP, ordered.SLICE)
+        .checkpoint()
+    )
     linked = ordered.neighbours(sliced, PAGE_ORDER, "page_location", "prev_page", "next_page")
     prev, nxt = F.col("prev_page"), F.col("next_page")
     return (
