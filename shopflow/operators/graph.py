@@ -78,9 +78,9 @@ def page_rank(
                 "old",
             )
         )
-        # Cache between checkpoints; a checkpoint every few rounds bounds the lineage.
+        # Cache between checkpoints; a checkpoint every few iterations bounds the lineage.
         new = new.checkpoint() if i % checkpoint_every == 0 else new.cache()
-        # One pass gives both the total change and the next round's dangling mass.
+        # One pass gives both the total change and the next iteration's dangling mass.
         stats = new.agg(
             F.sum(F.abs(F.col("r") - F.col("old"))).alias("change"),
             F.sum(F.when(F.col("dangling"), F.col("r")).otherwise(0.0)).alias("dangling"),

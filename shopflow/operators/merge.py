@@ -102,9 +102,9 @@ def stitch_sessions_combine(fresh: DataFrame, lookback: DataFrame) -> DataFrame:
     ).select(*SESSION_COLUMNS)
 
 
-def merge_sessions(fresh: DataFrame, lookback: DataFrame, policy: str = "reference") -> DataFrame:
+def merge_sessions(fresh: DataFrame, lookback: DataFrame, policy: str = "stored_wins") -> DataFrame:
     """The refresh delta: unseen fresh sessions plus stitched pairs."""
-    stitch = stitch_sessions if policy == "reference" else stitch_sessions_combine
+    stitch = stitch_sessions if policy == "stored_wins" else stitch_sessions_combine
     return unseen_sessions(fresh, lookback).unionByName(stitch(fresh, lookback))
 
 

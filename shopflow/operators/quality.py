@@ -1,6 +1,6 @@
 """Data-quality audits of the export and of the stored sessions.
 
-Exports are dirty on purpose-agnostic grounds: repeated rows, late shards, session ids in
+Real exports are dirty: repeated rows, late shards, session ids in
 the wrong slot, unknown event names. These audits count and set aside such rows so the
 models' assumptions can be checked before a refresh.
 """

@@ -48,9 +48,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     parsed = lines.withColumn("_p", parse_payload(F.col("payload")))
     typed = [parsed["_p"][f.name].try_cast(f.dataType).alias(f.name) for f in RAW_EVENT.fields]
+    # from_json stops after the first complete value; text after it makes the line invalid.
+    complete = F.rtrim(F.col("payload")).endswith("}")
     reason = (
         F.when(F.col("_p").isNull(), F.lit("empty"))
-        .when(F.col(f"_p.{CORRUPT}").isNotNull(), F.lit("malformed"))
+        .when(F.col(f"_p.{CORRUPT}").isNotNull() | ~complete, F.lit("malformed"))
         .when(F.col("_p.event_name").isNull(), F.lit("missing_event_name"))
         .when(
             parsed["_p"]["event_timestamp"].try_cast("long").isNull(), F.lit("missing_event_timestamp")

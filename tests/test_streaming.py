@@ -8,7 +8,8 @@ import os
 import duckdb
 from pyspark.sql import functions as F
 
-from shopflow.plans.models import sessions_frame
+from shopflow.plans.intraday_sql import FIRST_DELIVERIES_SQL, SESSIONS_WITH_INTRADAY_SQL
+from shopflow.plans.models import sessions_frame, sessions_with_intraday
 from shopflow.plans.reports_sql import EVENT_COUNTS_SQL
 from shopflow.streaming.counts import stream_event_counts
 from shopflow.streaming.intraday import ingest_intraday_stream
@@ -75,3 +76,14 @@ def test_event_counts_stream_matches_sql(spark, tiny, workdir):
     assert compare(counts, EVENT_COUNTS_SQL, tiny)["equal"]
     again = stream_event_counts(spark, source, files_per_batch=5, **kw)
     assert again.agg(F.sum("events")).first()[0] == counts.agg(F.sum("events")).first()[0]
+
+
+def test_ingest_matches_sql(spark, small, workdir):
+    kw = dict(events_table=f"{workdir}/ev", quarantine_table=f"{workdir}/q", checkpoint=f"{workdir}/ck")
+    result = compare(ingest_intraday_stream(spark, small, **kw), FIRST_DELIVERIES_SQL, small)
+    assert result["equal"], result
+
+
+def test_sessions_with_intraday_matches_sql(spark, small):
+    result = compare(sessions_with_intraday(spark, small), SESSIONS_WITH_INTRADAY_SQL, small)
+    assert result["equal"], result
