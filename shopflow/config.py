@@ -70,6 +70,29 @@ STRING_PARAMS = (
 INT_PARAMS = ("ga_session_id", "ga_session_number", "engagement_time_msec")
 NUMERIC_PARAMS = ("ecomm_totalvalue", "value")
 
+# Events of one user that tie on time, name and URL are ordered by these further columns
+# (ascending, NULL first), so that event numbers, and every first-event choice built on
+# them, are repeatable.
+EVENT_TIEBREAK = (
+    "ga_session_id",
+    "page_referrer",
+    "page_title",
+    "engagement_time_msec",
+    "ga_session_number",
+    "user_first_touch_timestamp",
+    "event_value_in_usd",
+    "value",
+    "ecomm_totalvalue",
+    "traffic_source.source",
+    "traffic_source.medium",
+    "traffic_source.name",
+    "device.category",
+    "device.web_info.browser",
+    "geo.country",
+    "geo.region",
+    "geo.city",
+)
+
 # Slot priority for numeric parameters: the event model and the session model differ.
 EVENT_VALUE_SLOTS = ("int_value", "float_value", "double_value")
 SESSION_VALUE_SLOTS = ("int_value", "double_value", "float_value")
@@ -91,6 +114,7 @@ class ModelConfig:
     string_params: tuple[str, ...] = STRING_PARAMS
     int_params: tuple[str, ...] = INT_PARAMS
     numeric_params: tuple[str, ...] = NUMERIC_PARAMS
+    event_tiebreak: tuple[str, ...] = EVENT_TIEBREAK
     event_value_slots: tuple[str, ...] = EVENT_VALUE_SLOTS
     session_value_slots: tuple[str, ...] = SESSION_VALUE_SLOTS
     # Funnel steps reported per session: (flag column, value column, event name).

@@ -147,7 +147,8 @@ def events_all(raw: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
         _renamed(filter_events(raw, cfg), cfg), ["user_id", "date_ist"], "event_ts", cfg.slice_micros
     )
     spread = renamed.repartition(ordered.GROUP, ordered.SLICE)
-    numbered = ordered.row_numbers(_enriched(spread, cfg), EVENT_ORDER, "event_counter")
+    order = (*EVENT_ORDER, *cfg.event_tiebreak)
+    numbered = ordered.row_numbers(_enriched(spread, cfg), order, "event_counter")
     return ordered.drop_slices(numbered).select(*EVENTS_ALL_COLUMNS)
 
 

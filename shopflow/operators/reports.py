@@ -327,3 +327,28 @@ def approx_session_duration_quantiles(sessions: DataFrame, accuracy: int = 10_00
             F.col("q")[2].alias("p99"),
         )
     )
+
+
+def session_entry_paths(visits: DataFrame, sessions: DataFrame, depth: int = 3) -> DataFrame:
+    """Per channel: how often each path of page types over the first `depth` visits occurs.
+
+    A session's path joins the page types of its visits 1..depth with ' > ' (shorter
+    sessions give shorter paths). Each session contributes at most `depth` values, picked
+    by conditional aggregation, so no session's visits are ever gathered into a list.
+    """
+    first = visits.where(F.col("unique_page_num") <= depth)
+    steps = [
+        F.max(F.when(F.col("unique_page_num") == i, F.col("page_type"))).alias(f"step_{i}")
+        for i in range(1, depth + 1)
+    ]
+    paths = first.groupBy("user_id", "ga_session_id").agg(*steps).select(
+        "user_id",
+        "ga_session_id",
+        F.concat_ws(" > ", *[f"step_{i}" for i in range(1, depth + 1)]).alias("entry_path"),
+    )
+    labelled = paths.join(sessions.select("user_id", "ga_session_id", "session_type", "session_with_purchase"),
+                          ["user_id", "ga_session_id"])
+    return labelled.groupBy("session_type", "entry_path").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        _flag_count(F.col("session_with_purchase") == 1).alias("purchasing_sessions"),
+    )

@@ -94,3 +94,9 @@ def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_session_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.approx_session_duration_quantiles(sessions_frame(spark, data_dir))
+
+
+def session_entry_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel, the page-type paths of sessions' first three visits, with purchases."""
+    events = events_frame(spark, data_dir)
+    return rp.session_entry_paths(pg.unique_pages(events), ss.sessions(events))

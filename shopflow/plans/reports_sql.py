@@ -178,3 +178,17 @@ SELECT {local_date_sql("event_timestamp")} AS date_ist, event_name, count(*) AS
   count(DISTINCT user_pseudo_id) AS users
 FROM raw_events WHERE event_name IN {ALLOWED_SQL} GROUP BY 1, 2
 """
+
+SESSION_ENTRY_PATHS_SQL = f"""
+WITH p AS (
+  SELECT user_id, ga_session_id,
+    concat_ws(' > ', max(CASE WHEN unique_page_num = 1 THEN page_type END),
+                     max(CASE WHEN unique_page_num = 2 THEN page_type END),
+                     max(CASE WHEN unique_page_num = 3 THEN page_type END)) AS entry_path
+  FROM ({UNIQUE_PAGES_SQL}) u WHERE unique_page_num <= 3
+  GROUP BY user_id, ga_session_id)
+SELECT s.session_type, p.entry_path, count(*) AS sessions,
+  count(*) FILTER (WHERE s.session_with_purchase = 1) AS purchasing_sessions
+FROM p JOIN ({SESSIONS_SQL}) s ON p.user_id = s.user_id AND p.ga_session_id = s.ga_session_id
+GROUP BY 1, 2
+"""

@@ -74,9 +74,17 @@ def replace_table(spark: SparkSession, staged: DataFrame, path: str, partition_b
     stage = f"{path}.__staging__/{uuid.uuid4().hex[:12]}"
     write_model(staged, stage, partition_by)
     overwrite_partitions(spark.read.parquet(stage), path, partition_by)
+    _remove_own_folder(spark, stage)
     return spark.read.parquet(path)
 
 
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created in the current job (never a caller's path)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a Hadoop-compatible path exists (works for local and distributed file systems)."""
     jvm = spark.sparkContext._jvm
