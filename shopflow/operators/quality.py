@@ -97,14 +97,13 @@ def validate_raw_events(raw: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> Da
         F.count(F.lit(1)).alias("total"),
         *[F.count(F.when(F.col(c), F.lit(1))).alias(c) for c in CHECKS[1:-1]],
     )
+    per_row = CHECKS[:-1]
+    stacked = ", ".join(f"'{c}', `{c}`" for c in per_row)
+    rows = counts.select(F.expr(f"stack({len(per_row)}, {stacked}) as (check, rows)"))
     repeats = removed_rows(dedupe_raw_events(raw)).select(
-        F.coalesce(F.col("removed_rows"), F.lit(0)).alias("repeated_row")
-    )
-    wide = counts.crossJoin(repeats)
-    stacked = ", ".join(f"'{c}', `{c}`" for c in CHECKS)
-    return wide.select(F.expr(f"stack({len(CHECKS)}, {stacked}) as (check, rows)")).select(
-        "check", F.col("rows").cast("long")
+        F.lit("repeated_row").alias("check"), F.coalesce(F.col("removed_rows"), F.lit(0)).alias("rows")
     )
+    return rows.unionByName(repeats).select("check", F.col("rows").cast("long"))
 
 
 def quarantine_rows(raw: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.schemas import INTRADAY_LINE, SESSION
 from shopflow.sources.export import read_raw_events
-from shopflow.sources.tables import scratch_root, table_path
+from shopflow.sources.tables import new_scratch_dir, scratch_root, table_path
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,3 +32,14 @@ def job_table(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def intraday_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(INTRADAY_LINE).parquet(table_path(data_dir, "intraday_lines"))
+
+
+def reuse(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Store `df` once as Parquet in a new scratch folder and read it back.
+
+    For intermediates that a job feeds to several branches: without it Spark recomputes
+    the whole input for each branch; with it each branch scans only the columns it uses.
+    """
+    path = new_scratch_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -11,6 +11,7 @@ from shopflow.operators import graph
 from shopflow.operators import pages as pg
 from shopflow.operators import propensity as pp
 from shopflow.operators import sessions as ss
+from shopflow.plans.common import reuse
 from shopflow.plans.models import events_frame
 
 
@@ -23,8 +24,8 @@ def session_purchase_propensity(
     spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2025, 9, 22), window_seconds: int = 120
 ) -> DataFrame:
     """Purchase probability per session from its first minutes, trained on earlier sessions."""
-    events = events_frame(spark, data_dir)
-    features = pp.early_features(events, ss.sessions(events), window_seconds).cache()
+    events = reuse(spark, events_frame(spark, data_dir), "events_all")
+    features = reuse(spark, pp.early_features(events, ss.sessions(events), window_seconds), "propensity_features")
     scored, auc = pp.purchase_propensity(features, cutoff)
     logging.getLogger("shopflow").info("purchase propensity held-out AUC: %s", auc)
     return scored

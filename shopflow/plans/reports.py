@@ -9,6 +9,7 @@ from shopflow.operators import pages as pg
 from shopflow.operators import reports as rp
 from shopflow.operators import sessions as ss
 from shopflow.operators import users as us
+from shopflow.plans.common import reuse
 from shopflow.plans.models import events_frame, sessions_frame
 
 
@@ -33,12 +34,13 @@ def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_acquisition_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = events_frame(spark, data_dir)
+    events = reuse(spark, events_frame(spark, data_dir), "events_all")
     return rp.user_acquisition_channels(us.users(events, ss.sessions(events)))
 
 
 def cohort_retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.cohort_retention_weekly(sessions_frame(spark, data_dir))
+    sessions = sessions_frame(spark, data_dir).select("user_id", "date_ist", "session_start_ts")
+    return rp.cohort_retention_weekly(reuse(spark, sessions, "session_dates"))
 
 
 def engagement_time_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,13 +60,13 @@ def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_vs_returning_daily(spark: SparkSession, data_dir: str, history_start: int = us.HISTORY_START) -> DataFrame:
-    events = events_frame(spark, data_dir)
+    events = reuse(spark, events_frame(spark, data_dir), "events_all")
     classes = us.classify_users(us.user_rollup(events), history_start)
     return rp.new_vs_returning_daily(ss.sessions(events), classes)
 
 
 def landing_page_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = events_frame(spark, data_dir)
+    events = reuse(spark, events_frame(spark, data_dir), "events_all")
     return rp.landing_page_performance(pg.unique_pages(events), ss.sessions(events))
 
 
@@ -98,5 +100,5 @@ def approx_session_duration_quantiles(spark: SparkSession, data_dir: str) -> Dat
 
 def session_entry_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel, the page-type paths of sessions' first three visits, with purchases."""
-    events = events_frame(spark, data_dir)
+    events = reuse(spark, events_frame(spark, data_dir), "events_all")
     return rp.session_entry_paths(pg.unique_pages(events), ss.sessions(events))
