@@ -1,9 +1,12 @@
 """Rank pages by navigation flow: an iterated random-surfer score over visit-to-next-page links.
 
-Each iteration is one join of the scores with the weighted links and one aggregation per
-target page (combined map-side, so a page with a huge in-degree stays cheap). The lineage
-is cut with `checkpoint()` every few iterations so the plan never grows with the number of
-iterations. The only value brought to the driver per iteration is the total change.
+Pages without out-links ("dangling" pages) spread their score evenly over all pages. To
+keep every iteration a plain join and aggregation, that mass is routed through one
+virtual sink node: dangling pages link to the sink, and the sink links to every page with
+weight 1/N. The sink's score is the dangling mass of the previous iteration, so the
+iteration has the same fixed point as the textbook update while needing no value from the
+driver. Iterations are chained `block` at a time into one plan, then checkpointed to cut
+the lineage; convergence is checked once per block on the change over the block.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DAMPING = 0.85
+SINK = "\u0000sink"
 
 
 def link_weights(visits: DataFrame) -> DataFrame:
@@ -23,76 +27,78 @@ def link_weights(visits: DataFrame) -> DataFrame:
     )
 
 
+def _pages(visits: DataFrame) -> DataFrame:
+    return (
+        visits.select(F.col("page_location").alias("page"))
+        .unionByName(visits.select(F.col("next_page_location").alias("page")))
+        .where(F.col("page").isNotNull())
+        .distinct()
+    )
+
+
 def page_rank(
     visits: DataFrame,
     damping: float = DAMPING,
     tolerance: float = 1e-10,
-    max_iterations: int = 200,
-    checkpoint_every: int = 5,
+    max_iterations: int = 300,
+    block: int = 10,
 ) -> DataFrame:
     """Scores summing to 1 with r(v) = (1-d)/N + d * (inflow(v) + dangling mass / N)."""
     links = link_weights(visits).checkpoint()
-    nodes = (
-        links.select(F.col("src").alias("page"))
-        .unionByName(links.select(F.col("dst").alias("page")))
-        .unionByName(
-            visits.select(F.col("page_location").alias("page")).where(F.col("page").isNotNull())
-        )
-        .unionByName(
-            visits.select(F.col("next_page_location").alias("page")).where(F.col("page").isNotNull())
-        )
-        .distinct()
-        .checkpoint()
-    )
-    n = nodes.count()
+    pages = _pages(visits).checkpoint()
+    n = pages.count()
     if n == 0:
         return visits.sparkSession.createDataFrame([], "page_location string, rank double, in_visits bigint")
     out = links.groupBy("src").agg(F.sum("w").alias("out_w"))
-    share = (
-        links.join(out, "src")
-        .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-        .checkpoint()
-    )
-    # Node table with a flag for pages without out-links (their score is spread evenly).
-    nodes = (
-        nodes.join(out.select(F.col("src").alias("page"), F.lit(True).alias("has_out")), "page", "left")
-        .select("page", F.col("has_out").isNull().alias("dangling"))
-        .checkpoint()
+    real = links.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
+    dangling = pages.join(out, pages["page"] == out["src"], "left_anti")
+    to_sink = dangling.select(F.col("page").alias("src"), F.lit(SINK).alias("dst"), F.lit(1.0).alias("p"))
+    from_sink = pages.select(F.lit(SINK).alias("src"), F.col("page").alias("dst"), F.lit(1.0 / n).alias("p"))
+    share = real.unionByName(to_sink).unionByName(from_sink).checkpoint()
+
+    start = pages.select("page", F.lit(1.0 / n).alias("r"))
+    sink_start = dangling.agg(F.count(F.lit(1)).alias("k")).select(
+        F.lit(SINK).alias("page"), (F.col("k") / F.lit(n)).alias("r")
     )
-    ranks = nodes.withColumn("r", F.lit(1.0 / n)).cache()
-    dangling = ranks.where("dangling").agg(F.sum("r")).first()[0] or 0.0
-    for i in range(1, max_iterations + 1):
-        inflow = (
-            ranks.join(share, ranks["page"] == share["src"])
-            .groupBy(F.col("dst").alias("page"))
-            .agg(F.sum(F.col("r") * F.col("p")).alias("inflow"))
-        )
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = (
-            ranks.withColumnRenamed("r", "old")
-            .join(inflow, "page", "left")
-            .select(
-                "page",
-                "dangling",
-                (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("r"),
-                "old",
+    ranks = start.unionByName(sink_start).checkpoint()
+    nodes = ranks.select("page").checkpoint()
+    done = 0
+    while done < max_iterations:
+        previous = ranks
+        for _ in range(min(block, max_iterations - done)):
+            inflow = (
+                ranks.join(share, ranks["page"] == share["src"])
+                .groupBy(F.col("dst").alias("page"))
+                .agg(F.sum(F.col("r") * F.col("p")).alias("inflow"))
             )
+            # Each iteration reads the previous scores once, so the chained plan stays linear.
+            ranks = (
+                nodes.join(inflow, "page", "left")
+                .select(
+                    "page",
+                    F.when(F.col("page") == SINK, F.coalesce(F.col("inflow"), F.lit(0.0)))
+                    .otherwise(
+                        F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))
+                    )
+                    .alias("r"),
+                )
+            )
+            done += 1
+        ranks = ranks.checkpoint()
+        change = (
+            ranks.join(previous.withColumnRenamed("r", "old"), "page")
+            .agg(F.sum(F.abs(F.col("r") - F.col("old"))))
+            .first()[0]
         )
-        # Cache between checkpoints; a checkpoint every few iterations bounds the lineage.
-        new = new.checkpoint() if i % checkpoint_every == 0 else new.cache()
-        # One pass gives both the total change and the next iteration's dangling mass.
-        stats = new.agg(
-            F.sum(F.abs(F.col("r") - F.col("old"))).alias("change"),
-            F.sum(F.when(F.col("dangling"), F.col("r")).otherwise(0.0)).alias("dangling"),
-        ).first()
-        ranks.unpersist()
-        ranks = new.select("page", "dangling", "r")
-        dangling = stats["dangling"] or 0.0
-        if stats["change"] is not None and stats["change"] < tolerance:
+        if change is not None and change < tolerance:
             break
     in_visits = links.groupBy(F.col("dst").alias("page")).agg(F.sum("w").cast("long").alias("in_visits"))
-    return ranks.join(in_visits, "page", "left").select(
-        F.col("page").alias("page_location"),
-        F.col("r").alias("rank"),
-        F.coalesce(F.col("in_visits"), F.lit(0)).cast("long").alias("in_visits"),
+    return (
+        ranks.where(F.col("page") != SINK)
+        .join(in_visits, "page", "left")
+        .select(
+            F.col("page").alias("page_location"),
+            F.col("r").alias("rank"),
+            F.coalesce(F.col("in_visits"), F.lit(0)).cast("long").alias("in_visits"),
+        )
     )
