@@ -54,32 +54,37 @@ def page_rank(
     dangling = pages.join(out, pages["page"] == out["src"], "left_anti")
     to_sink = dangling.select(F.col("page").alias("src"), F.lit(SINK).alias("dst"), F.lit(1.0).alias("p"))
     from_sink = pages.select(F.lit(SINK).alias("src"), F.col("page").alias("dst"), F.lit(1.0 / n).alias("p"))
-    share = real.unionByName(to_sink).unionByName(from_sink).checkpoint()
+    # Links are stored hash-partitioned on their source and every iteration's scores come
+    # out of an aggregation hash-partitioned on the page, so the join below lines up
+    # partition by partition and each iteration shuffles only once (the aggregation).
+    share = real.unionByName(to_sink).unionByName(from_sink).repartition("src").checkpoint()
+    # Every node takes part in every aggregation with a zero contribution, so nodes without
+    # in-links keep their teleport share without a separate join.
+    zero = pages.select("page", F.lit(0.0).alias("c")).unionByName(
+        visits.sparkSession.range(1).select(F.lit(SINK).alias("page"), F.lit(0.0).alias("c"))
+    ).checkpoint()
 
     start = pages.select("page", F.lit(1.0 / n).alias("r"))
     sink_start = dangling.agg(F.count(F.lit(1)).alias("k")).select(
         F.lit(SINK).alias("page"), (F.col("k") / F.lit(n)).alias("r")
     )
-    ranks = start.unionByName(sink_start).checkpoint()
-    nodes = ranks.select("page").checkpoint()
+    ranks = start.unionByName(sink_start).repartition("page").checkpoint()
     done = 0
     while done < max_iterations:
         previous = ranks
         for _ in range(min(block, max_iterations - done)):
-            inflow = (
-                ranks.join(share, ranks["page"] == share["src"])
-                .groupBy(F.col("dst").alias("page"))
-                .agg(F.sum(F.col("r") * F.col("p")).alias("inflow"))
+            flow = ranks.join(share, ranks["page"] == share["src"]).select(
+                F.col("dst").alias("page"), (F.col("r") * F.col("p")).alias("c")
             )
             # Each iteration reads the previous scores once, so the chained plan stays linear.
             ranks = (
-                nodes.join(inflow, "page", "left")
+                flow.unionByName(zero)
+                .groupBy("page")
+                .agg(F.sum("c").alias("inflow"))
                 .select(
                     "page",
-                    F.when(F.col("page") == SINK, F.coalesce(F.col("inflow"), F.lit(0.0)))
-                    .otherwise(
-                        F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))
-                    )
+                    F.when(F.col("page") == SINK, F.col("inflow"))
+                    .otherwise(F.lit((1.0 - damping) / n) + F.lit(damping) * F.col("inflow"))
                     .alias("r"),
                 )
             )
