@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.config import DEFAULT_CONFIG, ModelConfig
-from shopflow.functions import classify_page, flag_referrer, local_date, param_number, param_value
+from shopflow.functions import classify_channel, classify_page, flag_referrer, local_date, param_number, param_value
 from shopflow.operators import ordered
 from shopflow.schemas import EVENTS_ALL_COLUMNS, PASSTHROUGH_COLUMNS
 
@@ -89,6 +89,25 @@ def classify_pages(raw: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFra
     )
 
 
+def channel_pairs(raw: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Channel label and row count of every (source, medium) pair on tagged export rows.
+
+    A row is tagged when it carries a 'source' or 'medium' parameter; NULL source or medium
+    is a pair value of its own. Counting combines map-side, so a pair holding most rows
+    costs no more than any other.
+    """
+    tagged = raw.where(F.exists("event_params", lambda p: p["key"].isin("source", "medium")))
+    return (
+        tagged.select(
+            param_value("event_params", "source", "string_value").alias("source"),
+            param_value("event_params", "medium", "string_value").alias("medium"),
+        )
+        .groupBy("source", "medium")
+        .agg(F.count(F.lit(1)).alias("events"))
+        .select("source", "medium", classify_channel("source", "medium", cfg).alias("session_type"), "events")
+    )
+
+
 def flag_referrers(raw: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each export row's referrer and whether it is the shop's own site."""
     ref = param_value("event_params", "page_referrer", "string_value")

@@ -90,6 +90,11 @@ def classify_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.classify_pages(raw_events(spark, data_dir))
 
 
+def classify_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel label of every campaign (source, medium) pair seen in the export, with row counts."""
+    return ev.channel_pairs(raw_events(spark, data_dir))
+
+
 def flag_referrer(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.flag_referrers(raw_events(spark, data_dir))
 
