@@ -7,7 +7,8 @@ timestamp) and repair the slice edges from a small per-slice summary:
 
 * row numbers add the row counts of the earlier slices,
 * running sums add the totals of the earlier slices,
-* previous/next values at a slice edge come from the neighbouring slices' last/first rows.
+* previous/next values at a slice edge come from the neighbouring slices' last/first rows,
+* the latest marked row carries over from the last earlier slice that has one.
 
 The summary holds one row per (group, slice), so it is small next to the events, and the
 big table keeps one hash partitioning on (group, slice) through the whole chain.
@@ -120,3 +121,27 @@ def neighbours(
         .withColumn(next_name, F.when(F.col("_tail"), F.col("_after")).otherwise(F.col(next_name)))
         .drop("_head", "_tail", "_before", "_after")
     )
+
+
+def last_marked(df: DataFrame, order: Sequence[str], mark: str, value: str, name: str) -> DataFrame:
+    """Add `name`: `value` of the latest row at or before this one (by `order`) where `mark`.
+
+    NULL when no such row exists in the group. The ordering must be unique within a group.
+    Within a slice a running `last` finds it; otherwise it comes from the last earlier
+    slice holding a marked row, found on the per-slice summary.
+    """
+    hit = F.when(F.col(mark), F.col(value))
+    frame = _in_slice(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = df.withColumn("_local", F.last(hit, ignorenulls=True).over(frame))
+    # Struct comparison orders by the ordering key first; max skips unmarked (NULL) rows.
+    latest = df.groupBy(GROUP, SLICE).agg(
+        F.max(F.when(F.col(mark), F.struct(_order_key(order).alias("k"), F.col(value).alias("v")))).alias("_m")
+    )
+    carried = latest.select(
+        GROUP, SLICE, F.last(F.col("_m.v"), ignorenulls=True).over(_before_slice()).alias("_carried")
+    )
+    return (
+        local.join(carried, [GROUP, SLICE])
+        .withColumn(name, F.coalesce(F.col("_local"), F.col("_carried")))
+        .drop("_local", "_carried")
+    )

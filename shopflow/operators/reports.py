@@ -352,3 +352,64 @@ def session_entry_paths(visits: DataFrame, sessions: DataFrame, depth: int = 3)
         F.count(F.lit(1)).alias("sessions"),
         _flag_count(F.col("session_with_purchase") == 1).alias("purchasing_sessions"),
     )
+
+
+def purchase_attribution(
+    sessions: DataFrame, lookback_days: int = 30, slice_micros: int = 3_600_000_000
+) -> DataFrame:
+    """Credit each purchasing session to the user's latest non-organic session before it.
+
+    Last-touch attribution: the credited session is the user's most recent session (by start
+    time, then session id) at or before the purchase whose channel is not 'organic', and
+    which started at most `lookback_days` before the purchasing session; the purchasing
+    session credits itself when it is paid or internal. Without one, the purchase is
+    credited to 'organic' and the credited-session columns are NULL. Comparing
+    `credited_channel` with `session_type` shows purchases that first-event attribution
+    calls organic but that a recent campaign brought in.
+
+    The carry-forward runs per (user, hour slice) of session starts, so one user with very
+    many sessions is spread over tasks like any other.
+    """
+    order = ["session_start_ts", "ga_session_id"]
+    touch = F.struct(
+        F.col("ga_session_id").alias("session_id"),
+        F.col("session_start_ts").alias("start_ts"),
+        F.col("session_type").alias("channel"),
+        F.col("ep_source").alias("source"),
+        F.col("ep_medium").alias("medium"),
+        F.col("ep_campaign").alias("campaign"),
+    )
+    sliced = ordered.with_slices(
+        sessions.select(
+            "user_id", "ga_session_id", "date_ist", "session_start_ts", "session_type",
+            "session_with_purchase", "purchase_value",
+            (F.col("session_type") != F.lit("organic")).alias("_touch"),
+            touch.alias("_touch_row"),
+        ),
+        ["user_id"],
+        "session_start_ts",
+        slice_micros,
+    )
+    carried = ordered.drop_slices(ordered.last_marked(sliced, order, "_touch", "_touch_row", "_last"))
+    window_micros = lookback_days * 86_400_000_000
+    credited = F.when(
+        F.col("session_start_ts") - F.col("_last.start_ts") <= F.lit(window_micros), F.col("_last")
+    )
+    return (
+        carried.where(F.col("session_with_purchase") == 1)
+        .withColumn("_credit", credited)
+        .select(
+            "user_id",
+            "ga_session_id",
+            "date_ist",
+            "session_start_ts",
+            "session_type",
+            "purchase_value",
+            F.coalesce(F.col("_credit.channel"), F.lit("organic")).alias("credited_channel"),
+            F.col("_credit.session_id").alias("credited_session_id"),
+            F.col("_credit.source").alias("credited_source"),
+            F.col("_credit.medium").alias("credited_medium"),
+            F.col("_credit.campaign").alias("credited_campaign"),
+            (F.col("session_start_ts") - F.col("_credit.start_ts")).alias("micros_since_credited"),
+        )
+    )

@@ -102,3 +102,10 @@ def session_entry_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel, the page-type paths of sessions' first three visits, with purchases."""
     events = reuse(spark, events_frame(spark, data_dir), "events_all")
     return rp.session_entry_paths(pg.unique_pages(events), ss.sessions(events))
+
+
+def purchase_attribution(spark: SparkSession, data_dir: str, lookback_days: int = 30) -> DataFrame:
+    """Purchasing sessions credited to the user's latest paid or internal session in the window."""
+    # The carry-forward reads the sessions twice (rows and per-slice summary); store them once.
+    sessions = reuse(spark, sessions_frame(spark, data_dir), "sessions")
+    return rp.purchase_attribution(sessions, lookback_days)

@@ -192,3 +192,25 @@ SELECT s.session_type, p.entry_path, count(*) AS sessions,
 FROM p JOIN ({SESSIONS_SQL}) s ON p.user_id = s.user_id AND p.ga_session_id = s.ga_session_id
 GROUP BY 1, 2
 """
+
+# Last-touch credit: latest non-organic session at or before each purchasing session
+# (start time, then session id; NULL start first), kept when at most 30 days older.
+PURCHASE_ATTRIBUTION_SQL = f"""
+WITH s AS (
+  SELECT *,
+    last_value(CASE WHEN session_type <> 'organic'
+                    THEN {{'session_id': ga_session_id, 'start_ts': session_start_ts, 'channel': session_type,
+                          'source': ep_source, 'medium': ep_medium, 'campaign': ep_campaign}} END IGNORE NULLS)
+      OVER (PARTITION BY user_id ORDER BY session_start_ts NULLS FIRST, ga_session_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS last_touch
+  FROM ({SESSIONS_SQL}) x),
+c AS (
+  SELECT *, CASE WHEN session_start_ts - last_touch.start_ts <= 30 * 86400000000 THEN last_touch END AS credit
+  FROM s WHERE session_with_purchase = 1)
+SELECT user_id, ga_session_id, date_ist, session_start_ts, session_type, purchase_value,
+  coalesce(credit.channel, 'organic') AS credited_channel,
+  credit.session_id AS credited_session_id, credit.source AS credited_source,
+  credit.medium AS credited_medium, credit.campaign AS credited_campaign,
+  session_start_ts - credit.start_ts AS micros_since_credited
+FROM c
+"""

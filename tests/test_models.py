@@ -133,3 +133,40 @@ def test_user_without_stored_first_session_is_dropped(spark):
     assert [r.user_id for r in us.users(events, sessions).collect()] == ["b"]
     classes = us.classify_users(us.user_rollup(events)).collect()
     assert {r.user_class for r in classes} == {"unknown"}
+
+
+def test_purchase_attribution_window_and_self_credit(spark):
+    from shopflow.operators import reports as rp
+
+    day = 86_400_000_000
+    # (user, session, start, channel, purchased); made-up sessions around the 30-day edge.
+    rows = [
+        ("u1", 1, T0, "paid", 0),
+        ("u1", 2, T0 + 30 * day, "organic", 1),  # exactly 30 days after the paid touch: credited
+        ("u2", 1, T0, "paid", 0),
+        ("u2", 2, T0 + 30 * day + 1, "organic", 1),  # one microsecond too late: organic
+        ("u3", 1, T0, "paid", 0),
+        ("u3", 2, T0 + day, "Internal channel", 1),  # its own channel is the latest touch
+        ("u4", 7, T0, "organic", 1),
+        ("u4", 8, T0, "paid", 1),  # same start: the larger session id comes later
+        (None, 1, T0, "paid", 0),
+        (None, 2, T0 + day, "organic", 1),
+    ]
+    sessions = spark.createDataFrame(
+        [(u, s, t, c, p, 10.0 * p, "src", "med", "camp", dt.date(2025, 9, 10)) for u, s, t, c, p in rows],
+        "user_id string, ga_session_id long, session_start_ts long, session_type string, "
+        "session_with_purchase long, purchase_value double, ep_source string, ep_medium string, "
+        "ep_campaign string, date_ist date",
+    )
+    got = {
+        (r.user_id, r.ga_session_id): (r.credited_channel, r.credited_session_id)
+        for r in rp.purchase_attribution(sessions).collect()
+    }
+    assert got == {
+        ("u1", 2): ("paid", 1),
+        ("u2", 2): ("organic", None),
+        ("u3", 2): ("Internal channel", 2),
+        ("u4", 7): ("organic", None),
+        ("u4", 8): ("paid", 8),
+        (None, 2): ("paid", 1),
+    }
