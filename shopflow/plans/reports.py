@@ -9,7 +9,7 @@ from shopflow.operators import pages as pg
 from shopflow.operators import reports as rp
 from shopflow.operators import sessions as ss
 from shopflow.operators import users as us
-from shopflow.plans.common import reuse
+from shopflow.plans.common import reuse, reuse_events
 from shopflow.plans.models import events_frame, sessions_frame
 
 
@@ -34,7 +34,7 @@ def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_acquisition_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = reuse(spark, events_frame(spark, data_dir), "events_all")
+    events = reuse_events(spark, events_frame(spark, data_dir))
     return rp.user_acquisition_channels(us.users(events, ss.sessions(events)))
 
 
@@ -60,13 +60,13 @@ def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_vs_returning_daily(spark: SparkSession, data_dir: str, history_start: int = us.HISTORY_START) -> DataFrame:
-    events = reuse(spark, events_frame(spark, data_dir), "events_all")
+    events = reuse_events(spark, events_frame(spark, data_dir))
     classes = us.classify_users(us.user_rollup(events), history_start)
     return rp.new_vs_returning_daily(ss.sessions(events), classes)
 
 
 def landing_page_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = reuse(spark, events_frame(spark, data_dir), "events_all")
+    events = reuse_events(spark, events_frame(spark, data_dir))
     return rp.landing_page_performance(pg.unique_pages(events), ss.sessions(events))
 
 
@@ -100,7 +100,7 @@ def approx_session_duration_quantiles(spark: SparkSession, data_dir: str) -> Dat
 
 def session_entry_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel, the page-type paths of sessions' first three visits, with purchases."""
-    events = reuse(spark, events_frame(spark, data_dir), "events_all")
+    events = reuse_events(spark, events_frame(spark, data_dir))
     return rp.session_entry_paths(pg.unique_pages(events), ss.sessions(events))
 
 

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from shopflow.config import DEFAULT_CONFIG, ModelConfig
 from shopflow.operators import sessions as ss
 from shopflow.operators import users as us
-from shopflow.plans.common import reuse
+from shopflow.plans.common import reuse_events
 from shopflow.plans.models import events_frame
 
 
 def _events_and_sessions(spark: SparkSession, data_dir: str, cfg: ModelConfig):
     """The event model, stored once, and the sessions built from it."""
-    events = reuse(spark, events_frame(spark, data_dir, cfg), "events_all")
+    events = reuse_events(spark, events_frame(spark, data_dir, cfg))
     return events, ss.sessions(events, cfg)
 
 
