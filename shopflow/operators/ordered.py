@@ -123,25 +123,44 @@ def neighbours(
     )
 
 
-def last_marked(df: DataFrame, order: Sequence[str], mark: str, value: str, name: str) -> DataFrame:
-    """Add `name`: `value` of the latest row at or before this one (by `order`) where `mark`.
-
-    NULL when no such row exists in the group. The ordering must be unique within a group.
-    Within a slice a running `last` finds it; otherwise it comes from the last earlier
-    slice holding a marked row, found on the per-slice summary.
+def carry_marked(df: DataFrame, order: Sequence[str], carries: Sequence[tuple[str, str, str, bool]]) -> DataFrame:
+    """Add, per `(mark, value, name, backward)`, `name`: `value` of the nearest marked row.
+
+    Forward, the latest row at or before this one (by `order`) where `mark` holds; with
+    `backward`, the earliest such row at or after it. NULL when no such row exists in the
+    group. The ordering must be unique within a group. Within a slice a running `last`
+    finds it; otherwise it comes from the nearest slice (earlier, or later when backward)
+    holding a marked row, found on one per-slice summary shared by all carries.
     """
-    hit = F.when(F.col(mark), F.col(value))
-    frame = _in_slice(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = df.withColumn("_local", F.last(hit, ignorenulls=True).over(frame))
-    # Struct comparison orders by the ordering key first; max skips unmarked (NULL) rows.
-    latest = df.groupBy(GROUP, SLICE).agg(
-        F.max(F.when(F.col(mark), F.struct(_order_key(order).alias("k"), F.col(value).alias("v")))).alias("_m")
-    )
-    carried = latest.select(
-        GROUP, SLICE, F.last(F.col("_m.v"), ignorenulls=True).over(_before_slice()).alias("_carried")
-    )
-    return (
-        local.join(carried, [GROUP, SLICE])
-        .withColumn(name, F.coalesce(F.col("_local"), F.col("_carried")))
-        .drop("_local", "_carried")
-    )
+    local = df
+    picks = []
+    for i, (mark, value, _, backward) in enumerate(carries):
+        hit = F.when(F.col(mark), F.col(value))
+        # Descending with NULLs last is the exact reverse of the ascending, NULLs-first order.
+        keys = [F.col(c).desc() for c in order] if backward else list(order)
+        frame = Window.partitionBy(GROUP, SLICE).orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local = local.withColumn(f"_local{i}", F.last(hit, ignorenulls=True).over(frame))
+        # Struct comparison orders by the ordering key first; min/max skip unmarked (NULL) rows.
+        pick = F.min if backward else F.max
+        marked = F.when(F.col(mark), F.struct(_order_key(order).alias("k"), F.col(value).alias("v")))
+        picks.append(pick(marked).alias(f"_m{i}"))
+    nearest = df.groupBy(GROUP, SLICE).agg(*picks)
+    spread = []
+    for i, (_, _, _, backward) in enumerate(carries):
+        across = (
+            Window.partitionBy(GROUP)
+            .orderBy(F.col(SLICE).desc() if backward else F.col(SLICE))
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        spread.append(F.last(F.col(f"_m{i}.v"), ignorenulls=True).over(across).alias(f"_carried{i}"))
+    out = local.join(nearest.select(GROUP, SLICE, *spread), [GROUP, SLICE])
+    for i, (_, _, name, _) in enumerate(carries):
+        out = out.withColumn(name, F.coalesce(F.col(f"_local{i}"), F.col(f"_carried{i}")))
+    return out.drop(*[f"_local{i}" for i in range(len(carries))], *[f"_carried{i}" for i in range(len(carries))])
+
+
+def last_marked(
+    df: DataFrame, order: Sequence[str], mark: str, value: str, name: str, backward: bool = False
+) -> DataFrame:
+    """Add `name`: `value` of the nearest row at or before (or, backward, after) this one where `mark`."""
+    return carry_marked(df, order, [(mark, value, name, backward)])

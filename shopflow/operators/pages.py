@@ -155,9 +155,17 @@ def number_page_visits(events: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) ->
     )
 
 
-def _visit_ends(numbered: DataFrame) -> DataFrame:
-    """One row per visit: its first event's fields (`entry`) and its last event's (`leave`)."""
-    order = F.struct(*PAGE_ORDER)
+def _visit_ends(events: DataFrame, cfg: ModelConfig) -> DataFrame:
+    """Numbered page rows with their visit's first event's fields (`entry`) and last's (`leave`).
+
+    A visit is a run of consecutive events on one clean URL, so its first event is the
+    latest visit-opening row at or before each row, and its last event the earliest
+    visit-closing row at or after it (a row closes its visit unless the next row stays on
+    the same URL). Both are carried along the sliced session order on the partitioning the
+    page rows already have, instead of regrouping every event by visit.
+    """
+    # Stored once (keeping its session-slice partitioning): both carries read it twice.
+    numbered = _numbered_pages(events, cfg).checkpoint()
     entry = F.struct(
         "date_ist",
         "user_id",
@@ -172,16 +180,22 @@ def _visit_ends(numbered: DataFrame) -> DataFrame:
         "landing_page",
     )
     leave = F.struct("event_ts", "next_page", "exit_page")
-    return numbered.groupBy(ordered.GROUP, "page_num").agg(
-        F.min_by(entry, order).alias("entry"), F.max_by(leave, order).alias("leave")
+    stays = F.coalesce(F.col("next_page") == F.col("page_location"), F.lit(False))
+    marked = (
+        numbered.withColumn("_entry", entry)
+        .withColumn("_leave", leave)
+        .withColumn("_opens", F.col("new_page") == 1)
+        .withColumn("_closes", ~stays)
+    )
+    carried = ordered.carry_marked(
+        marked, PAGE_ORDER, [("_opens", "_entry", "entry", False), ("_closes", "_leave", "leave", True)]
     )
+    return carried.drop("_entry", "_leave", "_closes")
 
 
 def events_mapped(events: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every event tagged with its visit number and its visit's entry and exit details."""
-    numbered = _numbered_pages(events, cfg)
-    visits = _visit_ends(numbered)
-    tagged = numbered.join(visits, [ordered.GROUP, "page_num"])
+    tagged = _visit_ends(events, cfg)
     return tagged.select(
         "user_id",
         "ga_session_id",
@@ -206,7 +220,7 @@ def events_mapped(events: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataF
 
 def unique_pages(events: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per page visit: load time, referrer, next page, landing and exit flags."""
-    visits = _visit_ends(_numbered_pages(events, cfg))
+    visits = _visit_ends(events, cfg).where(F.col("_opens"))
     return visits.select(
         F.col("entry.date_ist").alias("date_ist"),
         F.col("entry.user_id").alias("user_id"),

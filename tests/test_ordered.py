@@ -60,3 +60,22 @@ def test_last_marked_matches_brute_force(spark, rows, width):
         ]
         want[seq] = max(earlier)[2] if earlier else None
     assert {r.seq: r["last"] for r in got.select("seq", "last").collect()} == want
+
+
+@pytest.mark.parametrize("width", [1, 37, 10_000])
+def test_next_marked_matches_brute_force(spark, rows, width):
+    order = ["ts", "seq"]
+    marked = rows.withColumn("m", F.col("flag") == 1).withColumn(
+        "ts", F.when(F.col("seq") % 89 == 0, F.lit(None)).otherwise(F.col("ts"))
+    )
+    sliced = ordered.with_slices(marked, ["g"], "ts", width)
+    got = ordered.drop_slices(ordered.last_marked(sliced, order, "m", "seq", "nxt", backward=True))
+    data = [tuple(r) for r in marked.select("g", "ts", "seq", "m").collect()]
+    want = {}
+    for g, ts, seq, _ in data:
+        key = (ts is not None, ts, seq)
+        later = [
+            (t2 is not None, t2, s2) for g2, t2, s2, m2 in data if g2 == g and m2 and (t2 is not None, t2, s2) >= key
+        ]
+        want[seq] = min(later)[2] if later else None
+    assert {r.seq: r["nxt"] for r in got.select("seq", "nxt").collect()} == want
