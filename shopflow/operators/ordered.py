@@ -123,7 +123,9 @@ def neighbours(
     )
 
 
-def carry_marked(df: DataFrame, order: Sequence[str], carries: Sequence[tuple[str, str, str, bool]]) -> DataFrame:
+def carry_marked(
+    df: DataFrame, order: Sequence[str], carries: Sequence[tuple[str, str, str, bool]]
+) -> DataFrame:
     """Add, per `(mark, value, name, backward)`, `name`: `value` of the nearest marked row.
 
     Forward, the latest row at or before this one (by `order`) where `mark` holds; with
@@ -138,7 +140,11 @@ def carry_marked(df: DataFrame, order: Sequence[str], carries: Sequence[tuple[st
         hit = F.when(F.col(mark), F.col(value))
         # Descending with NULLs last is the exact reverse of the ascending, NULLs-first order.
         keys = [F.col(c).desc() for c in order] if backward else list(order)
-        frame = Window.partitionBy(GROUP, SLICE).orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        frame = (
+            Window.partitionBy(GROUP, SLICE)
+            .orderBy(*keys)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
         local = local.withColumn(f"_local{i}", F.last(hit, ignorenulls=True).over(frame))
         # Struct comparison orders by the ordering key first; min/max skip unmarked (NULL) rows.
         pick = F.min if backward else F.max
