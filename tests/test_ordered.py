@@ -79,3 +79,18 @@ def test_next_marked_matches_brute_force(spark, rows, width):
         ]
         want[seq] = min(later)[2] if later else None
     assert {r.seq: r["nxt"] for r in got.select("seq", "nxt").collect()} == want
+
+
+@pytest.mark.parametrize("width", [1, 1_000_000])
+def test_visit_tagging_ignores_slice_width(spark, tiny, width):
+    import dataclasses
+
+    from shopflow.config import DEFAULT_CONFIG
+    from shopflow.operators import pages
+    from shopflow.plans.models import events_frame
+
+    events = events_frame(spark, tiny)
+    narrow = dataclasses.replace(DEFAULT_CONFIG, slice_micros=width)
+    for build in (pages.events_mapped, pages.unique_pages):
+        want = sorted(map(tuple, build(events).collect()), key=str)
+        assert sorted(map(tuple, build(events, narrow).collect()), key=str) == want
