@@ -137,7 +137,8 @@ def carry_marked(
     local = df
     picks = []
     for i, (mark, value, _, backward) in enumerate(carries):
-        hit = F.when(F.col(mark), F.col(value))
+        # The marked row travels as (order key, value), never NULL, so a NULL value is carried too.
+        hit = F.when(F.col(mark), F.struct(_order_key(order).alias("k"), F.col(value).alias("v")))
         # Descending with NULLs last is the exact reverse of the ascending, NULLs-first order.
         keys = [F.col(c).desc() for c in order] if backward else list(order)
         frame = (
@@ -148,8 +149,7 @@ def carry_marked(
         local = local.withColumn(f"_local{i}", F.last(hit, ignorenulls=True).over(frame))
         # Struct comparison orders by the ordering key first; min/max skip unmarked (NULL) rows.
         pick = F.min if backward else F.max
-        marked = F.when(F.col(mark), F.struct(_order_key(order).alias("k"), F.col(value).alias("v")))
-        picks.append(pick(marked).alias(f"_m{i}"))
+        picks.append(pick(hit).alias(f"_m{i}"))
     nearest = df.groupBy(GROUP, SLICE).agg(*picks)
     spread = []
     for i, (_, _, _, backward) in enumerate(carries):
@@ -158,10 +158,10 @@ def carry_marked(
             .orderBy(F.col(SLICE).desc() if backward else F.col(SLICE))
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        spread.append(F.last(F.col(f"_m{i}.v"), ignorenulls=True).over(across).alias(f"_carried{i}"))
+        spread.append(F.last(F.col(f"_m{i}"), ignorenulls=True).over(across).alias(f"_carried{i}"))
     out = local.join(nearest.select(GROUP, SLICE, *spread), [GROUP, SLICE])
     for i, (_, _, name, _) in enumerate(carries):
-        out = out.withColumn(name, F.coalesce(F.col(f"_local{i}"), F.col(f"_carried{i}")))
+        out = out.withColumn(name, F.coalesce(F.col(f"_local{i}"), F.col(f"_carried{i}"))["v"])
     return out.drop(*[f"_local{i}" for i in range(len(carries))], *[f"_carried{i}" for i in range(len(carries))])
 
 

@@ -94,3 +94,22 @@ def test_visit_tagging_ignores_slice_width(spark, tiny, width):
     for build in (pages.events_mapped, pages.unique_pages):
         want = sorted(map(tuple, build(events).collect()), key=str)
         assert sorted(map(tuple, build(events, narrow).collect()), key=str) == want
+
+
+
+@pytest.mark.parametrize("backward", [False, True])
+def test_carry_keeps_null_values_of_marked_rows(spark, rows, backward):
+    order = ["ts", "seq"]
+    marked = rows.withColumn("m", F.col("flag") == 1)
+    sliced = ordered.with_slices(marked, ["g"], "ts", 37)
+    got = ordered.drop_slices(ordered.last_marked(sliced, order, "m", "v", "near", backward=backward))
+    data = [tuple(r) for r in marked.select("g", "ts", "seq", "v", "m").collect()]
+    want = {}
+    for g, ts, seq, _, _ in data:
+        hits = [
+            ((t2, s2), v2)
+            for g2, t2, s2, v2, m2 in data
+            if g2 == g and m2 and ((t2, s2) >= (ts, seq) if backward else (t2, s2) <= (ts, seq))
+        ]
+        want[seq] = (min(hits) if backward else max(hits))[1] if hits else None
+    assert {r.seq: r["near"] for r in got.select("seq", "near").collect()} == want
