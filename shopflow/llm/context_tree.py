@@ -39,7 +39,7 @@ SLICE_BYTES = 2_000_000
 HELD_GRAMS = 4_000_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_CACHE_BITS = 20
+_CACHE_BITS = 21
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]]]]:
@@ -183,14 +183,17 @@ class Coder:
 
     def __call__(self, grams: np.ndarray) -> np.ndarray:
         at = grams * _ODD >> np.uint64(64 - _CACHE_BITS)
-        out, new = self.value[at], self.gram[at] != grams
-        if new.any():
-            fresh = np.unique(grams[new])
-            value = log2_chances(self.model, fresh, self.depth)
-            out[new] = value[np.searchsorted(fresh, grams[new])]
-            at = fresh * _ODD >> np.uint64(64 - _CACHE_BITS)
-            at, last = np.unique(at, return_index=True)
-            self.gram[at], self.value[at] = fresh[last], value[last]
+        new = self.gram[at] != grams
+        if not new.any():
+            return self.value[at]
+        fresh = np.unique(grams[new])
+        value = log2_chances(self.model, fresh, self.depth)
+        place, last = np.unique(fresh * _ODD >> np.uint64(64 - _CACHE_BITS), return_index=True)
+        known = self.value[at]
+        self.gram[place], self.value[place] = fresh[last], value[last]
+        # Of grams that share a place one is remembered; the others are looked up among the new ones.
+        out, shut = np.where(new, self.value[at], known), new & (self.gram[at] != grams)
+        out[shut] = value[np.searchsorted(fresh, grams[shut])]
         return out
 
 
