@@ -54,19 +54,17 @@ def _same(left: str, left_id: str, right: str, right_id: str) -> Column:
 
 
 def _ancestors(messages: DataFrame) -> list[DataFrame]:
-    """Tables of each message's ancestor `up`, 1, 2, 4 ... steps away, with score and length of the way there."""
-    rows = messages.select("conv_id", "message_id", "parent_id", "score")
+    """For 1, 2, 4 ... steps: each message that has an ancestor `up` so far away, with the scores before it."""
+    rows = messages.select("conv_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score"))
     known = rows.select("conv_id", "message_id").alias("p")
-    first = rows.alias("m").join(known, _same("m", "parent_id", "p", "message_id"), "left")
-    hop = first.select("m.conv_id", "m.message_id", F.col("p.message_id").alias("up"), F.coalesce("m.score", F.lit(0.0)).alias("score"), F.lit(1).cast("long").alias("length"))
+    first = rows.alias("m").join(known, _same("m", "parent_id", "p", "message_id"))
+    hops = [first.select("m.conv_id", "m.message_id", F.col("p.message_id").alias("up"), "m.score").checkpoint()]
     longest = rows.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
-    hops, steps = [hop.checkpoint()], 1
-    while steps < longest and not hops[-1].where("up is not null").isEmpty():
+    # Twice the steps need twice the messages, so circles end here too.
+    while 2 ** len(hops) < longest and not hops[-1].isEmpty():
         a, b = hops[-1].alias("a"), hops[-1].alias("b")
-        more = lambda c: (F.col(f"a.{c}") + F.coalesce(f"b.{c}", F.lit(0))).alias(c)
-        hop = a.join(b, _same("a", "up", "b", "message_id"), "left").select("a.conv_id", "a.message_id", "b.up", more("score"), more("length"))
-        hops.append(hop.checkpoint())
-        steps *= 2
+        further = a.join(b, _same("a", "up", "b", "message_id"))
+        hops.append(further.select("a.conv_id", "a.message_id", "b.up", (F.col("a.score") + F.col("b.score")).alias("score")).checkpoint())
     return hops
 
 
@@ -74,13 +72,27 @@ def best_paths(messages: DataFrame, top: int = 1) -> DataFrame:
     """(conv_id, path, message_id, height) of the `top` branches per conversation; height counts from the leaf."""
     scratch_root(messages.sparkSession)
     hops = _ancestors(messages)
-    whole = hops[-1].where("up is null").alias("w")
-    answered = messages.select("conv_id", "parent_id").distinct().alias("q")
-    leaves = whole.join(answered, _same("w", "message_id", "q", "parent_id"), "left_anti")
-    rank = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.desc(F.col("score") / F.col("length")), "message_id"))
-    path = leaves.withColumn("path", rank).where(F.col("path") <= top).select("conv_id", "path", "message_id", F.lit(0).cast("long").alias("height"))
+    answered = messages.select("conv_id", "parent_id").alias("q")
+    leaves = messages.alias("w").join(answered, _same("w", "message_id", "q", "parent_id"), "left_anti")
+    climb = leaves.select("conv_id", "message_id", F.col("message_id").alias("at"), F.lit(0.0).alias("total"), F.lit(1).alias("length"))
     for k in reversed(range(len(hops))):
-        met = path.alias("a").join(hops[k].alias("b"), _same("a", "message_id", "b", "message_id"))
+        step = climb.alias("a").join(hops[k].alias("b"), _same("a", "at", "b", "message_id"), "left")
+        climb = step.select(
+            "a.conv_id",
+            "a.message_id",
+            F.coalesce("b.up", "a.at").alias("at"),
+            (F.col("a.total") + F.coalesce("b.score", F.lit(0.0))).alias("total"),
+            (F.col("a.length") + F.when(F.col("b.up").isNull(), 0).otherwise(2**k)).alias("length"),
+        )
+    # Whoever still has an ancestor has climbed out of a circle.
+    rooted = climb.alias("a").join(hops[0].alias("b"), _same("a", "at", "b", "message_id"), "left_anti")
+    whole = rooted.alias("a").join(messages.alias("r"), _same("a", "at", "r", "message_id"))
+    mean = (F.col("a.total") + F.coalesce("r.score", F.lit(0.0))) / F.col("a.length")
+    ranked = whole.select("a.conv_id", "a.message_id", mean.alias("mean"))
+    rank = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.desc("mean"), "message_id"))
+    path = ranked.withColumn("path", rank).where(F.col("path") <= top).select("conv_id", "path", "message_id", F.lit(0).cast("long").alias("height"))
+    for k in reversed(range(len(hops))):
+        met = path.alias("a").join(hops[k].alias("b"), _same("a", "message_id", "b", "message_id"), "left")
         here = F.struct(F.col("a.message_id").alias("message_id"), F.col("a.height").alias("height"))
         above = F.struct(F.col("b.up").alias("message_id"), (F.col("a.height") + 2**k).alias("height"))
         both = F.filter(F.array(here, above), lambda m: m["message_id"].isNotNull())
