@@ -9,6 +9,7 @@ delta to the stored table by key, so reruns never add repeated rows.
 from __future__ import annotations
 
 import datetime as dt
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +48,17 @@ def recent_events(events: DataFrame, as_of: dt.date, cfg: ModelConfig = DEFAULT_
     return events.where(F.col("date_ist").between(F.lit(lo), F.lit(hi)))
 
 
+def rows_of_days(raw: DataFrame, first: dt.date, last: dt.date, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Export rows hit on the local days `first` .. `last`, by a time range that reaches the scan.
+
+    Event numbers restart each local day, so a model over whole days equals the same days of a
+    model over everything.
+    """
+    zone = ZoneInfo(cfg.zone)
+    begin, end = (int(dt.datetime.combine(d, dt.time(), zone).timestamp()) * 1_000_000 for d in (first, last + dt.timedelta(days=1)))
+    return raw.where((F.col("event_timestamp") >= begin) & (F.col("event_timestamp") < end))
+
+
 def unseen_sessions(fresh: DataFrame, lookback: DataFrame) -> DataFrame:
     """Fresh sessions with no look-back row of the same key."""
     return fresh.join(lookback.select(*SESSION_KEY), SESSION_KEY, "left_anti")
@@ -130,11 +142,15 @@ def upserted(store: DataFrame, delta: DataFrame) -> DataFrame:
     return kept.select(*SESSION_COLUMNS).unionByName(chosen)
 
 
+def touched_dates(store: DataFrame, delta: DataFrame) -> DataFrame:
+    """Dates whose partitions the upsert changes: those of the delta and those its keys were stored under."""
+    moved = store.join(delta.select(*SESSION_KEY).distinct(), SESSION_KEY, "left_semi").select("date_ist")
+    return one_row_per_key(delta).select("date_ist").unionByName(moved).distinct()
+
+
 def touched_partitions(store: DataFrame, delta: DataFrame) -> DataFrame:
     """New contents of every date partition the upsert changes, and of no other partition."""
     chosen = one_row_per_key(delta)
     keys = chosen.select(*SESSION_KEY)
-    moved = store.join(keys, SESSION_KEY, "left_semi").select("date_ist")
-    dates = chosen.select("date_ist").unionByName(moved).distinct()
-    kept = store.join(dates, "date_ist", "left_semi").join(keys, SESSION_KEY, "left_anti")
+    kept = store.join(touched_dates(store, delta), "date_ist", "left_semi").join(keys, SESSION_KEY, "left_anti")
     return kept.select(*SESSION_COLUMNS).unionByName(chosen)
