@@ -48,8 +48,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     parsed = lines.withColumn("_p", parse_payload(F.col("payload")))
     typed = [parsed["_p"][f.name].try_cast(f.dataType).alias(f.name) for f in RAW_EVENT.fields]
-    # from_json stops after the first complete value; text after it makes the line invalid.
-    complete = F.rtrim(F.col("payload")).endswith("}")
+    # from_json stops after the first complete value. As the only element of an array, a payload
+    # with text after that value doesn't parse, or gives more elements.
+    alone = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<struct<event_name:string>>")
+    complete = F.coalesce(F.size(alone) == 1, F.lit(False))
     reason = (
         F.when(F.col("_p").isNull(), F.lit("empty"))
         .when(F.col(f"_p.{CORRUPT}").isNotNull() | ~complete, F.lit("malformed"))
@@ -67,7 +69,11 @@ def first_deliveries(valid: DataFrame) -> DataFrame:
     Deliveries are matched by a SHA-256 of the payload, and the choice is an aggregation,
     so copies are combined map-side.
     """
-    keyed = valid.withColumn("payload_sha", F.sha2(F.col("payload"), 256))
+    return earliest_deliveries(valid.withColumn("payload_sha", F.sha2(F.col("payload"), 256)))
+
+
+def earliest_deliveries(keyed: DataFrame) -> DataFrame:
+    """One row per `payload_sha`, by (received_at, line_id)."""
     best = keyed.groupBy("payload_sha").agg(
         F.min_by(
             F.struct("line_id", "received_at", *RAW_COLUMNS),

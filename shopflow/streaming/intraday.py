@@ -10,9 +10,9 @@ from shopflow.config import DEFAULT_CONFIG, ModelConfig
 from shopflow.functions import local_date
 from shopflow.plans.common import job_table
 from shopflow.schemas import INTRADAY_LINE, RAW_EVENT
-from shopflow.sources.intraday import INGESTED_COLUMNS, first_deliveries, parse_lines
+from shopflow.sources.intraday import INGESTED_COLUMNS, earliest_deliveries, first_deliveries, parse_lines
 from shopflow.sources.tables import exists, table_path
-from shopflow.streaming.common import earlier_batches, file_stream, run_available_now, write_batch
+from shopflow.streaming.common import file_stream, run_available_now, write_batch
 
 
 INGESTED_SCHEMA = T.StructType([INTRADAY_LINE["line_id"], INTRADAY_LINE["received_at"], *RAW_EVENT.fields])
@@ -28,9 +28,8 @@ def ingest_batch(
 ) -> None:
     """Parse one micro-batch of delivery lines; append new events, quarantine bad lines.
 
-    A payload already ingested by an earlier batch is a re-delivery and is dropped. Earlier
-    payloads are looked up only in the hit dates present in this batch, since a
-    re-delivery carries the same hit time.
+    Of a payload delivered more than once each batch stores its first delivery; which of them
+    counts is decided when reading, so the order of the batches doesn't matter.
     """
     parsed = parse_lines(lines).persist()
     try:
@@ -39,10 +38,6 @@ def ingest_batch(
         fresh = first_deliveries(parsed.where(F.col("reason").isNull())).withColumn(
             "date_ist", local_date("event_timestamp", cfg.zone)
         )
-        prior = earlier_batches(spark, events_table, batch_id)
-        if prior is not None:
-            seen = prior.join(fresh.select("date_ist").distinct(), "date_ist", "left_semi")
-            fresh = fresh.join(seen.select("date_ist", "payload_sha"), ["date_ist", "payload_sha"], "left_anti")
         write_batch(fresh, events_table, batch_id, ("date_ist",))
     finally:
         parsed.unpersist()
@@ -52,7 +47,8 @@ def ingested_rows(spark: SparkSession, events_table: str) -> DataFrame:
     """The ingested intraday events in export-row form, with their delivery id and time."""
     if not exists(spark, events_table):
         return spark.createDataFrame([], INGESTED_SCHEMA)
-    return spark.read.parquet(events_table).select(*INGESTED_COLUMNS)
+    stored = spark.read.parquet(events_table)
+    return earliest_deliveries(stored).select(*INGESTED_COLUMNS)
 
 
 def ingest_intraday_stream(
