@@ -128,7 +128,7 @@ class ModelConfig:
     )
     # Ordered windows (event numbering, page neighbours, visit numbering) run per time slice of
     # this many microseconds, so that one busy user or session never lands in a single task.
-    slice_micros: int = 60_000_000
+    slice_micros: int = 900_000_000
     # Incremental refresh: stored sessions dated as_of-4 .. as_of-3 are the look-back, and the
     # fresh batch covers the local days as_of-3 .. as_of-1.
     lookback_days: tuple[int, int] = (4, 3)

@@ -157,8 +157,8 @@ def number_within_day(flat: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> Dat
 def events_all(raw: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Flat, classified, numbered events: the base model (30 columns).
 
-    Rows are shuffled once, on the numbering key (user and local day, split into time
-    slices). The parameter lookups run after that shuffle, so they are spread over all
+    Whole rows are shuffled once, on the numbering key (user and local day, split into time
+    slices); a second, narrow scan counts the rows per slice before any shuffle. The parameter lookups run after that shuffle, so they are spread over all
     shuffle partitions however few splits the export files allow, and only the raw
     parameter array crosses the network.
     """
@@ -167,7 +167,7 @@ def events_all(raw: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     )
     spread = renamed.repartition(ordered.GROUP, ordered.SLICE)
     order = (*EVENT_ORDER, *cfg.event_tiebreak)
-    numbered = ordered.row_numbers(_enriched(spread, cfg), order, "event_counter")
+    numbered = ordered.row_numbers(_enriched(spread, cfg), order, "event_counter", renamed)
     return ordered.drop_slices(numbered).select(*EVENTS_ALL_COLUMNS)
 
 

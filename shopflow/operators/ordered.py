@@ -55,13 +55,14 @@ def _order_key(order: Sequence[str]) -> Column:
     return F.struct(*order)
 
 
-def row_numbers(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+def row_numbers(df: DataFrame, order: Sequence[str], name: str, counted: DataFrame | None = None) -> DataFrame:
     """Add `name`: 1-based position of each row in its group, ascending by `order`.
 
-    `order` must start with the time column the slices were cut from.
+    `order` must start with the time column the slices were cut from. `counted` may give the
+    same rows' groups and slices from before a shuffle, so that they are counted where they are.
     """
     local = df.withColumn("_local", F.row_number().over(_in_slice(order)))
-    sizes = df.groupBy(GROUP, SLICE).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = (df if counted is None else counted).groupBy(GROUP, SLICE).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         GROUP, SLICE, F.coalesce(F.sum("_n").over(_before_slice()), F.lit(0)).alias("_offset")
     )

@@ -19,6 +19,11 @@ def events_frame(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT_
     return ev.events_all(raw_events(spark, data_dir), cfg)
 
 
+def flat_events(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The event model without event numbers: no shuffle, for jobs that don't need the order."""
+    return ev.flatten_events(ev.filter_events(raw_events(spark, data_dir), cfg), cfg)
+
+
 def sessions_frame(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """The session model over the whole export, not stored."""
     return ss.sessions(events_frame(spark, data_dir, cfg), cfg)
@@ -116,7 +121,7 @@ def pivot_event_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.explode_items(events_frame(spark, data_dir))
+    return ev.explode_items(flat_events(spark, data_dir))
 
 
 def first_event_per_session(spark: SparkSession, data_dir: str) -> DataFrame:

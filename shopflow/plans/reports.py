@@ -10,15 +10,15 @@ from shopflow.operators import reports as rp
 from shopflow.operators import sessions as ss
 from shopflow.operators import users as us
 from shopflow.plans.common import reuse, reuse_events
-from shopflow.plans.models import events_frame, sessions_frame
+from shopflow.plans.models import events_frame, flat_events, sessions_frame
 
 
 def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.product_funnel(events_frame(spark, data_dir))
+    return rp.product_funnel(flat_events(spark, data_dir))
 
 
 def item_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.item_revenue(ev.explode_items(events_frame(spark, data_dir)))
+    return rp.item_revenue(ev.explode_items(flat_events(spark, data_dir)))
 
 
 def device_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def cohort_retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engagement_time_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.engagement_time_by_page(events_frame(spark, data_dir))
+    return rp.engagement_time_by_page(flat_events(spark, data_dir))
 
 
 def session_length_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def channel_conversion_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.daily_activity(events_frame(spark, data_dir))
+    return rp.daily_activity(flat_events(spark, data_dir))
 
 
 def new_vs_returning_daily(spark: SparkSession, data_dir: str, history_start: int = us.HISTORY_START) -> DataFrame:
@@ -79,7 +79,7 @@ def page_type_exit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def midnight_spanning_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.midnight_spanning_sessions(events_frame(spark, data_dir))
+    return rp.midnight_spanning_sessions(flat_events(spark, data_dir))
 
 
 def checkout_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def referrer_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.approx_daily_users(events_frame(spark, data_dir))
+    return rp.approx_daily_users(flat_events(spark, data_dir))
 
 
 def approx_session_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

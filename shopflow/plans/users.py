@@ -8,7 +8,7 @@ from shopflow.config import DEFAULT_CONFIG, ModelConfig
 from shopflow.operators import sessions as ss
 from shopflow.operators import users as us
 from shopflow.plans.common import reuse_events
-from shopflow.plans.models import events_frame
+from shopflow.plans.models import events_frame, flat_events
 
 
 def _events_and_sessions(spark: SparkSession, data_dir: str, cfg: ModelConfig):
@@ -24,7 +24,7 @@ def build_users(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT_C
 
 
 def user_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return us.user_rollup(events_frame(spark, data_dir))
+    return us.user_rollup(flat_events(spark, data_dir))
 
 
 def attach_first_session(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,4 +35,4 @@ def attach_first_session(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_users(
     spark: SparkSession, data_dir: str, history_start: int = us.HISTORY_START
 ) -> DataFrame:
-    return us.classify_users(us.user_rollup(events_frame(spark, data_dir)), history_start)
+    return us.classify_users(us.user_rollup(flat_events(spark, data_dir)), history_start)
