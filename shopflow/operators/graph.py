@@ -1,12 +1,10 @@
 """Rank pages by navigation flow: an iterated random-surfer score over visit-to-next-page links.
 
-Pages without out-links ("dangling" pages) spread their score evenly over all pages. To
-keep every iteration a plain join and aggregation, that mass is routed through one
-virtual sink node: dangling pages link to the sink, and the sink links to every page with
-weight 1/N. The sink's score is the dangling mass of the previous iteration, so the
-iteration has the same fixed point as the textbook update while needing no value from the
-driver. Iterations are chained `block` at a time into one plan, then checkpointed to cut
-the lineage; convergence is checked once per block on the change over the block.
+Pages without out-links ("dangling" pages) spread their score evenly over all pages, as the
+random surfer's jumps do. Both add the same amount to every page, so leaving the dangling
+pages' share out changes all scores by one factor: the iteration runs without it and the
+scores are scaled to sum to 1 at the end. Iterations are chained `block` at a time into one
+plan, then checkpointed to cut the lineage; convergence is checked once per block.
 """
 
 from __future__ import annotations
@@ -15,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DAMPING = 0.85
-SINK = "\u0000sink"
 
 
 def link_weights(visits: DataFrame) -> DataFrame:
@@ -50,60 +47,34 @@ def page_rank(
     if n == 0:
         return visits.sparkSession.createDataFrame([], "page_location string, rank double, in_visits bigint")
     out = links.groupBy("src").agg(F.sum("w").alias("out_w"))
-    real = links.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-    dangling = pages.join(out, pages["page"] == out["src"], "left_anti")
-    to_sink = dangling.select(F.col("page").alias("src"), F.lit(SINK).alias("dst"), F.lit(1.0).alias("p"))
-    from_sink = pages.select(F.lit(SINK).alias("src"), F.col("page").alias("dst"), F.lit(1.0 / n).alias("p"))
     # Links are stored hash-partitioned on their source and every iteration's scores come
     # out of an aggregation hash-partitioned on the page, so the join below lines up
     # partition by partition and each iteration shuffles only once (the aggregation).
-    share = real.unionByName(to_sink).unionByName(from_sink).repartition("src").checkpoint()
-    # Every node takes part in every aggregation with a zero contribution, so nodes without
-    # in-links keep their teleport share without a separate join.
-    zero = pages.select("page", F.lit(0.0).alias("c")).unionByName(
-        visits.sparkSession.range(1).select(F.lit(SINK).alias("page"), F.lit(0.0).alias("c"))
-    ).checkpoint()
-
-    start = pages.select("page", F.lit(1.0 / n).alias("r"))
-    sink_start = dangling.agg(F.count(F.lit(1)).alias("k")).select(
-        F.lit(SINK).alias("page"), (F.col("k") / F.lit(n)).alias("r")
-    )
-    ranks = start.unionByName(sink_start).repartition("page").checkpoint()
-    done = 0
-    while done < max_iterations:
+    share = links.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).repartition("src").checkpoint()
+    # Every page takes part in every aggregation with its jump share, linked to or not.
+    jump = pages.select("page", F.lit((1.0 - damping) / n).alias("c")).checkpoint()
+    ranks = jump.select("page", F.col("c").alias("r")).repartition("page").checkpoint()
+    done, change = 0, None
+    while change is None or change >= tolerance:
+        if done >= max_iterations:
+            raise RuntimeError(f"page scores still change by {change} after {done} iterations")
         previous = ranks
-        for _ in range(min(block, max_iterations - done)):
+        for _ in range(block):
             flow = ranks.join(share, ranks["page"] == share["src"]).select(
-                F.col("dst").alias("page"), (F.col("r") * F.col("p")).alias("c")
+                F.col("dst").alias("page"), (F.col("r") * F.col("p") * F.lit(damping)).alias("c")
             )
             # Each iteration reads the previous scores once, so the chained plan stays linear.
-            ranks = (
-                flow.unionByName(zero)
-                .groupBy("page")
-                .agg(F.sum("c").alias("inflow"))
-                .select(
-                    "page",
-                    F.when(F.col("page") == SINK, F.col("inflow"))
-                    .otherwise(F.lit((1.0 - damping) / n) + F.lit(damping) * F.col("inflow"))
-                    .alias("r"),
-                )
-            )
+            ranks = flow.unionByName(jump).groupBy("page").agg(F.sum("c").alias("r"))
             done += 1
         ranks = ranks.checkpoint()
-        change = (
-            ranks.join(previous.withColumnRenamed("r", "old"), "page")
-            .agg(F.sum(F.abs(F.col("r") - F.col("old"))))
-            .first()[0]
-        )
-        if change is not None and change < tolerance:
-            break
+        both = ranks.join(previous.withColumnRenamed("r", "old"), "page")
+        change, total = both.agg(F.sum(F.abs(F.col("r") - F.col("old"))), F.sum("r")).first()
     in_visits = links.groupBy(F.col("dst").alias("page")).agg(F.sum("w").cast("long").alias("in_visits"))
     return (
-        ranks.where(F.col("page") != SINK)
-        .join(in_visits, "page", "left")
+        ranks.join(in_visits, "page", "left")
         .select(
             F.col("page").alias("page_location"),
-            F.col("r").alias("rank"),
+            (F.col("r") / F.lit(total)).alias("rank"),
             F.coalesce(F.col("in_visits"), F.lit(0)).cast("long").alias("in_visits"),
         )
     )
