@@ -35,6 +35,7 @@ def early_features(
     early = (
         events.join(starts, KEY)
         .where(F.col("event_ts") <= F.col("session_start_ts") + F.lit(window_seconds * 1_000_000))
+        .where(F.col("event") != "purchase")  # what is to be predicted
         .groupBy(*KEY)
         .agg(
             F.count(F.lit(1)).alias("n_events"),

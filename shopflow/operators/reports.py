@@ -305,10 +305,10 @@ def referrer_hosts(pages: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataF
     )
 
 
-def approx_daily_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per local day: approximate distinct users (HyperLogLog++) and exact event count."""
+def approx_daily_users(events: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Per local day: approximate distinct users (a sketch that lists small sets) and exact event count."""
     return events.groupBy("date_ist").agg(
-        F.approx_count_distinct("user_id", rsd).alias("users_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log2_buckets)).alias("users_approx"),
         F.count(F.lit(1)).alias("events"),
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shopflow.operators import quality as qa
 from shopflow.plans.common import job_table, raw_events, session_store
-from shopflow.plans.models import events_frame, sessions_frame
+from shopflow.plans.models import flat_events, sessions_frame
 from shopflow.sources.tables import write_model
 
 
@@ -28,11 +28,15 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.late_event_report(raw_events(spark, data_dir))
 
 
-def validate_raw_events(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Counts per validation check; rows unusable for sessions are written to a quarantine table."""
+def validate_raw_events(
+    spark: SparkSession, data_dir: str, quarantine: str | None = None, usable: str | None = None
+) -> DataFrame:
+    """Counts per validation check; rows go on to one table, or to a quarantine if unusable for sessions."""
     raw = raw_events(spark, data_dir)
     quarantine = quarantine or job_table(spark, data_dir, "raw_events_quarantine")
+    usable = usable or job_table(spark, data_dir, "raw_events_usable")
     write_model(qa.quarantine_rows(raw), quarantine)
+    write_model(qa.usable_rows(raw), usable)
     return qa.validate_raw_events(raw)
 
 
@@ -45,7 +49,7 @@ def excluded_event_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qa.audit_sessions(events_frame(spark, data_dir))
+    return qa.audit_sessions(flat_events(spark, data_dir))
 
 
 def store_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
