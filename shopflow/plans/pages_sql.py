@@ -1,4 +1,4 @@
-"""DuckDB SQL stating what the page and visit jobs return (tests only)."""
+"""DuckDB SQL stating what the URL jobs, and reports over the stored `unique_pages` model, return (tests only)."""
 
 from __future__ import annotations
 
@@ -25,58 +25,6 @@ SELECT user_id, date_ist, ga_session_id, event, event_ts, event_counter, page_ty
 FROM ({EVENTS_ALL_SQL}) ea
 """
 
-ALL_PAGES_SQL = f"""
-SELECT *,
-  CAST(CASE WHEN prev_page IS NULL THEN 1 WHEN page_location = prev_page THEN 0 ELSE 1 END AS BIGINT) AS new_page,
-  CAST(CASE WHEN prev_page IS NULL THEN 1 ELSE 0 END AS BIGINT) AS landing_page,
-  CAST(CASE WHEN next_page IS NULL THEN 1 ELSE 0 END AS BIGINT) AS exit_page
-FROM (
-  SELECT *,
-    lag(page_location) OVER (PARTITION BY user_id, ga_session_id ORDER BY event_ts, event_counter) AS prev_page,
-    lead(page_location) OVER (PARTITION BY user_id, ga_session_id ORDER BY event_ts, event_counter) AS next_page
-  FROM ({CANONICALIZE_URLS_SQL}) c
-) x
-"""
-
-SPLIT_PAGE_EVENTS_SQL = f"""
-SELECT *, CASE WHEN new_page = 1 THEN 'new' ELSE 'repeat' END AS kind FROM ({ALL_PAGES_SQL}) ap
-"""
-
-_NUMBERED = f"""
-SELECT *, CAST(sum(new_page) OVER (PARTITION BY user_id, ga_session_id ORDER BY event_ts, event_counter
-                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS page_num
-FROM ({ALL_PAGES_SQL}) ap
-"""
-
-NUMBER_PAGE_VISITS_SQL = f"""
-SELECT user_id, ga_session_id, event_ts, event_counter, page_location, new_page, page_num FROM ({_NUMBERED}) n
-"""
-
-_VISIT_FIRST = "OVER (PARTITION BY user_id, ga_session_id, page_num ORDER BY event_ts, event_counter)"
-_VISIT_LAST = "OVER (PARTITION BY user_id, ga_session_id, page_num ORDER BY event_ts DESC, event_counter DESC)"
-
-EVENTS_MAPPED_SQL = f"""
-SELECT user_id, ga_session_id, event_ts, event, page_type, page_location, page_referrer, event_counter, page_num,
-  first_value(date_ist) {_VISIT_FIRST} AS date_ist,
-  first_value(event) {_VISIT_FIRST} AS first_event,
-  first_value(event_ts) {_VISIT_FIRST} AS first_event_ts,
-  first_value(page_referrer) {_VISIT_FIRST} AS first_page_ref,
-  first_value(new_page) {_VISIT_FIRST} AS new_page,
-  first_value(landing_page) {_VISIT_FIRST} AS landing_page,
-  first_value(event_ts) {_VISIT_LAST} AS last_event_ts,
-  first_value(next_page) {_VISIT_LAST} AS next_page_location,
-  first_value(exit_page) {_VISIT_LAST} AS exit_page
-FROM ({_NUMBERED}) n
-"""
-
-UNIQUE_PAGES_SQL = f"""
-SELECT date_ist, user_id, ga_session_id, event, event_counter, event_ts AS page_load_ts, page_type,
-  page_location, first_page_ref AS page_referrer, page_num AS unique_page_num, next_page_location,
-  last_event_ts, new_page, landing_page, exit_page
-FROM (SELECT *, row_number() {_VISIT_FIRST} AS rn FROM ({EVENTS_MAPPED_SQL}) m) x
-WHERE rn = 1
-"""
-
 STRIP_URL_SQL = f"""
 SELECT event_timestamp, user_pseudo_id, event_name, page_location,
   {STRIP_SQL_TEMPLATE.format(u="page_location")} AS page_location_clean,
@@ -91,17 +39,17 @@ SELECT event_timestamp, user_pseudo_id, event_name, page_location,
 FROM (SELECT *, {param_sql("page_location", "string_value")} AS page_location FROM raw_events) r
 """
 
-TIME_ON_PAGE_SQL = f"""
+TIME_ON_PAGE_SQL = """
 SELECT user_id, ga_session_id, unique_page_num, page_location, page_load_ts,
   coalesce(lead(page_load_ts) OVER (PARTITION BY user_id, ga_session_id ORDER BY unique_page_num),
            last_event_ts) - page_load_ts AS time_on_page_micros
-FROM ({UNIQUE_PAGES_SQL}) u
+FROM unique_pages
 """
 
-PAGE_TRANSITIONS_SQL = f"""
-WITH u AS ({UNIQUE_PAGES_SQL})
+PAGE_TRANSITIONS_SQL = """
+WITH u AS (FROM unique_pages)
 SELECT a.page_type AS from_page_type, b.page_type AS to_page_type, count(*) AS transitions,
-  count(DISTINCT {{'u': a.user_id, 's': a.ga_session_id}}) AS sessions
+  count(DISTINCT {'u': a.user_id, 's': a.ga_session_id}) AS sessions
 FROM u a JOIN u b
   ON a.user_id IS NOT DISTINCT FROM b.user_id AND a.ga_session_id IS NOT DISTINCT FROM b.ga_session_id
   AND b.unique_page_num = a.unique_page_num + 1

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from shopflow.plans.models_sql import ALLOWED_SQL, CHANNEL_SQL_TEMPLATE, EVENTS_ALL_SQL, SESSIONS_SQL, local_date_sql
-from shopflow.plans.pages_sql import ALL_PAGES_SQL, UNIQUE_PAGES_SQL, _canon
+from shopflow.plans.pages_sql import _canon
 from shopflow.plans.users_sql import BUILD_USERS_SQL, CLASSIFY_USERS_SQL
 
 PRODUCT_FUNNEL_SQL = f"""
@@ -121,7 +121,7 @@ WITH buyers AS (SELECT DISTINCT user_id, ga_session_id FROM ({SESSIONS_SQL}) s W
 SELECT u.page_location, count(*) AS landings, count(*) FILTER (WHERE u.exit_page = 1) AS bounces,
   count(*) FILTER (WHERE u.exit_page = 1) / count(*) AS bounce_rate,
   count(DISTINCT (u.user_id, u.ga_session_id)) FILTER (WHERE b.user_id IS NOT NULL) AS purchasing_sessions
-FROM ({UNIQUE_PAGES_SQL}) u
+FROM unique_pages u
 LEFT JOIN buyers b ON u.user_id = b.user_id AND u.ga_session_id = b.ga_session_id
 WHERE u.landing_page = 1
 GROUP BY u.page_location
@@ -131,7 +131,7 @@ TOP_LANDING_PAGES_DAILY_SQL = f"""
 SELECT date_ist, CAST(rank AS INTEGER) AS rank, page_location, landings FROM (
   SELECT date_ist, page_location, landings,
     row_number() OVER (PARTITION BY date_ist ORDER BY landings DESC, page_location ASC) AS rank
-  FROM (SELECT date_ist, page_location, count(*) AS landings FROM ({UNIQUE_PAGES_SQL}) u
+  FROM (SELECT date_ist, page_location, count(*) AS landings FROM unique_pages u
         WHERE landing_page = 1 AND page_location IS NOT NULL GROUP BY 1, 2) c) r
 WHERE rank <= 10
 """
@@ -140,7 +140,7 @@ PAGE_TYPE_EXIT_RATES_SQL = f"""
 SELECT page_type, count(*) AS visits, count(*) FILTER (WHERE exit_page = 1) AS exits,
   count(*) FILTER (WHERE exit_page = 1) / count(*) AS exit_rate,
   count(*) FILTER (WHERE landing_page = 1) AS landings
-FROM ({UNIQUE_PAGES_SQL}) u GROUP BY page_type
+FROM unique_pages u GROUP BY page_type
 """
 
 MIDNIGHT_SPANNING_SESSIONS_SQL = f"""
@@ -169,7 +169,7 @@ FROM (
     CASE WHEN page_referrer_og IS NULL OR strpos(page_referrer_og, '://') = 0 THEN '(none)'
          ELSE lower(regexp_extract(substr(page_referrer_og, strpos(page_referrer_og, '://') + 3), '^[^/?#]*', 0))
     END AS host
-  FROM ({ALL_PAGES_SQL}) ap WHERE landing_page = 1) h
+  FROM all_pages ap WHERE landing_page = 1) h
 GROUP BY host
 """
 
@@ -185,7 +185,7 @@ WITH p AS (
     concat_ws(' > ', max(CASE WHEN unique_page_num = 1 THEN page_type END),
                      max(CASE WHEN unique_page_num = 2 THEN page_type END),
                      max(CASE WHEN unique_page_num = 3 THEN page_type END)) AS entry_path
-  FROM ({UNIQUE_PAGES_SQL}) u WHERE unique_page_num <= 3
+  FROM unique_pages u WHERE unique_page_num <= 3
   GROUP BY user_id, ga_session_id)
 SELECT s.session_type, p.entry_path, count(*) AS sessions,
   count(*) FILTER (WHERE s.session_with_purchase = 1) AS purchasing_sessions

@@ -13,8 +13,8 @@ from pyspark.sql import types as T
 TABLES = ("raw_events", "intraday_lines", "session_store")
 
 
-def duckdb_rows(sql: str, data_dir: str, columns: list[str]) -> list[tuple]:
-    """Run `sql` in DuckDB with the folder's tables as views; return the given columns."""
+def duckdb_rows(sql: str, data_dir: str, columns: list[str], tables: dict[str, str] | None = None) -> list[tuple]:
+    """Run `sql` in DuckDB with the folder's tables, and stored `tables` by name, as views; return the given columns."""
     import duckdb
 
     con = duckdb.connect()
@@ -22,6 +22,8 @@ def duckdb_rows(sql: str, data_dir: str, columns: list[str]) -> list[tuple]:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name, path in (tables or {}).items():
+        con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/*.parquet')")
     rel = con.sql(f"SELECT {', '.join(_quote(c) for c in columns)} FROM ({sql}) q")
     return rel.fetchall()
 
@@ -54,11 +56,11 @@ def flat_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if not isinstance(f.dataType, nested)]
 
 
-def compare(df: DataFrame, sql: str, data_dir: str, columns: list[str] | None = None) -> dict:
+def compare(df: DataFrame, sql: str, data_dir: str, columns: list[str] | None = None, tables: dict[str, str] | None = None) -> dict:
     """Multiset comparison of a Spark result and a DuckDB result on the given columns."""
     columns = columns or flat_columns(df)
     left = Counter(tuple(_norm(v) for v in r) for r in df.select(*columns).collect())
-    right = Counter(tuple(_norm(v) for v in r) for r in duckdb_rows(sql, data_dir, columns))
+    right = Counter(tuple(_norm(v) for v in r) for r in duckdb_rows(sql, data_dir, columns, tables))
     only_spark = left - right
     only_sql = right - left
     return {

@@ -22,13 +22,10 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         # A non-UTC session zone: results must not depend on it.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shopflow-test-ckpt-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="shopflow-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 

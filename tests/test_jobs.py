@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from shopflow.operators import graph
+from shopflow.operators import graph, reports
+from shopflow.operators import merge as mg
 from shopflow.operators import propensity as pp
 from shopflow.operators import sessions as ss
-from shopflow.plans import incremental, models, nightly
+from shopflow.plans import incremental, models, nightly, quality
 from shopflow.plans.models import events_frame
+from shopflow.schemas import SESSION, SESSION_COLUMNS
+from shopflow.sources.tables import replace_table
 
 
 def _rows(df):
@@ -23,8 +27,46 @@ def test_upsert_rerun_leaves_store_unchanged(spark, tiny, workdir):
     first = _rows(incremental.upsert_sessions_store(spark, tiny, store_path=store))
     second = _rows(incremental.upsert_sessions_store(spark, tiny, store_path=store))
     assert first == second
-    keys = [(r[0], r[1]) for r in first]
-    assert len(keys) >= len(set(keys))
+
+
+def test_store_is_whole_after_a_stopped_first_write(spark, tiny, workdir):
+    store = f"{workdir}/store"
+    want = _rows(incremental.upsert_sessions_store(spark, tiny, store_path=f"{workdir}/whole"))
+    # A stop during the first write leaves a folder without the marker of a finished one.
+    os.makedirs(f"{store}/_temporary/0")
+    assert _rows(incremental.upsert_sessions_store(spark, tiny, store_path=store)) == want
+
+
+def test_date_left_by_its_only_session_is_emptied(spark, tiny, workdir):
+    table = f"{workdir}/store"
+    rows = spark.read.parquet(f"{tiny}/session_store.parquet").select(*SESSION_COLUMNS).dropDuplicates(mg.SESSION_KEY).limit(3)
+    dates = [dt.date(2025, 9, d) for d in (1, 1, 2)]
+    stored = spark.createDataFrame([r.asDict() | {"date_ist": d} for r, d in zip(rows.collect(), dates, strict=True)], rows.schema)
+    stored.write.partitionBy("date_ist").parquet(table)
+    moved = stored.where(F.col("date_ist") == dates[2]).withColumn("date_ist", F.lit(dt.date(2025, 9, 5)))
+    for _ in range(2):
+        store = spark.read.schema(SESSION).parquet(table).select(*SESSION_COLUMNS)
+        replace_table(spark, mg.touched_partitions(store, moved), table, ["date_ist"], mg.touched_dates(store, moved))
+        got = spark.read.schema(SESSION).parquet(table).select("user_id", "ga_session_id", "date_ist")
+        assert sorted(r.date_ist.day for r in got.collect()) == [1, 1, 5]
+
+
+def test_refresh_reads_only_the_days_it_needs(spark, tiny):
+    plan = incremental.recent_events(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    pushed = [line.split("PushedFilters:")[1] for line in plan.splitlines() if "PushedFilters:" in line]
+    # Both reads, of the rows and of their count per slice, take the time range to the files.
+    assert len(pushed) == 2 and all("LessThan(event" in p for p in pushed)
+
+
+def test_validation_passes_usable_rows_on(spark, tiny, workdir):
+    quality.validate_raw_events(spark, tiny, quarantine=f"{workdir}/q", usable=f"{workdir}/u")
+    parts = [spark.read.parquet(f"{workdir}/{t}").count() for t in "qu"]
+    assert min(parts) > 0 and sum(parts) == spark.read.parquet(f"{tiny}/raw_events.parquet").count()
+
+
+def test_small_days_count_users_exactly(spark):
+    days = spark.range(200 * 99).select((F.col("id") % 200).alias("date_ist"), F.concat(F.lit("u"), F.col("id")).alias("user_id"))
+    assert reports.approx_daily_users(days).where("users_approx <> 99").count() == 0
 
 
 def test_events_rerun_replaces_dates(spark, tiny, workdir):
@@ -41,6 +83,19 @@ def test_nightly_restart_skips_finished_steps(spark, tiny, workdir):
     first = _rows(nightly.nightly_refresh(spark, tiny, root=f"{workdir}/n").select("step", "rows"))
     again = _rows(nightly.nightly_refresh(spark, tiny, root=f"{workdir}/n").select("step", "rows"))
     assert first == again and len(first) == 5
+    users = spark.read.parquet(f"{workdir}/n/users")
+    assert users.count() == users.select("user_id").distinct().count()
+
+
+def test_nightly_run_matches_a_rebuild_of_its_days(spark, tiny, workdir):
+    for day in ("2025-09-15", "2025-09-16"):
+        nightly.nightly_refresh(spark, tiny, as_of=day, root=f"{workdir}/steps")
+    nightly.nightly_refresh(spark, tiny, as_of="2025-09-16", root=f"{workdir}/once")
+    # Hits without a session id have no session to number visits through.
+    for table, named in (("events_all", "true"), ("events_mapped", "ga_session_id is not null")):
+        columns = [c for c, t in spark.read.parquet(f"{workdir}/once/{table}").dtypes if "<" not in t]
+        steps, once = (_rows(spark.read.parquet(f"{workdir}/{r}/{table}").where(f"date_ist >= '2025-09-13' and {named}").select(columns)) for r in ("steps", "once"))
+        assert steps == once
 
 
 def test_rank_matches_dense_fixed_point(spark):

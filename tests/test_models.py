@@ -54,6 +54,21 @@ def test_revisit_and_null_url_visits(spark):
     assert [r.exit_page for r in gaps] == [1, 0, 1]
 
 
+def test_visits_worked_out_by_hand(spark):
+    """Two hits on A, one on B, and A again: three visits, the last of which ends the session."""
+    events = ev.events_all(raw(spark, [event(T0 + i, url=u) for i, u in enumerate([A, A, B, A])]))
+    visits = pg.unique_pages(events)
+    got = visits.select("unique_page_num", "page_location", "page_load_ts", "last_event_ts", "next_page_location", "landing_page", "exit_page")
+    want = [(1, A, T0, T0 + 1, B, 1, 0), (2, B, T0 + 2, T0 + 2, A, 0, 0), (3, A, T0 + 3, T0 + 3, None, 0, 1)]
+    assert sorted(map(tuple, got.collect())) == want
+    mapped = pg.events_mapped(events)
+    rows = pg.order_timeline(mapped).select("event_ts", "page_num", "first_event_ts", "last_event_ts").collect()
+    assert list(map(tuple, rows)) == [(T0, 1, T0, T0 + 1), (T0 + 1, 1, T0, T0 + 1), (T0 + 2, 2, T0 + 2, T0 + 2), (T0 + 3, 3, T0 + 3, T0 + 3)]
+    kinds = pg.split_page_events(pg.all_pages(events)).orderBy("event_ts").select("kind").collect()
+    assert [r.kind for r in kinds] == ["new", "repeat", "new", "new"]
+    assert [r.unique_page_num for r in pg.order_visits(visits).collect()] == [1, 2, 3]
+
+
 def test_visit_entry_keeps_null_referrer(spark):
     rows = [event(T0, url=A), event(T0 + 1, url=A, referrer=B)]
     mapped = pg.events_mapped(ev.events_all(raw(spark, rows))).collect()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from shopflow.plans.intraday_sql import FIRST_DELIVERIES_SQL, SESSIONS_WITH_INTRADAY_SQL
 from shopflow.plans.models import sessions_frame, sessions_with_intraday
 from shopflow.plans.reports_sql import EVENT_COUNTS_SQL
+from shopflow.schemas import INTRADAY_LINE
 from shopflow.streaming.counts import stream_event_counts
 from shopflow.streaming.intraday import ingest_intraday_stream
 from shopflow.streaming.sessions import stream_sessions_available_now
@@ -59,6 +61,22 @@ def test_ingest_matches_python_parse_and_rerun_adds_nothing(spark, tiny, workdir
     assert 0 < quarantined < total
 
 
+def test_ingest_keeps_the_earliest_delivery_in_any_order(spark, workdir):
+    # Made-up payloads: one delivered twice, and three with text after the object.
+    good = '{"event_name":"page_view","event_timestamp":"1759000000000000"}'
+    bad = [good + "}", good + ' {"a":1}', good + " junk}"]
+    at = [dt.datetime(2025, 9, 29, h) for h in range(6)]
+    later, earlier = [(1, "t", at[5], good)], [(2, "t", at[1], good), *((3 + k, "t", at[2], p) for k, p in enumerate(bad))]
+    for files in (1, 2):
+        folder = f"{workdir}/{files}"
+        for k, rows in enumerate((later, earlier)):
+            spark.createDataFrame(rows, INTRADAY_LINE).coalesce(1).write.mode("append").parquet(f"{folder}/intraday_lines.parquet")
+        kw = dict(events_table=f"{folder}/ev", quarantine_table=f"{folder}/q", checkpoint=f"{folder}/ck")
+        got = ingest_intraday_stream(spark, folder, files_per_batch=files, **kw)
+        assert [r.line_id for r in got.collect()] == [2]
+        assert {r.line_id for r in spark.read.parquet(f"{folder}/q").collect()} == {3, 4, 5}
+
+
 def test_sessions_stream_equals_batch_build(spark, tiny, workdir):
     source = _shard(spark, tiny, workdir)
     kw = dict(sessions_table=f"{workdir}/s", store=f"{workdir}/e", checkpoint=f"{workdir}/ck")
