@@ -21,6 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.plans.common import reuse
+from shopflow.sources.tables import scratch_root
+
 MIN_WORDS = 20
 MAX_REPEATED = 0.30
 WINDOW = 8
@@ -87,9 +90,9 @@ def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
 
 
 def _count(texts: pa.Array) -> pa.Array:
-    rows = [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
-    out = np.zeros((len(COUNTS), len(rows)), np.int64)
-    for i, text in enumerate(rows):
+    out = np.zeros((len(COUNTS), len(texts)), np.int64)
+    for i, value in enumerate(texts.cast(pa.binary())):
+        text = value.as_py() or b""
         kind = _CLASS[np.frombuffer(text, np.uint8)]
         words, lines = text.split(), text.split(b"\n")
         chars = np.bincount(kind, minlength=32)
@@ -101,7 +104,8 @@ def _count(texts: pa.Array) -> pa.Array:
 
 def text_counts(text: Column) -> Column:
     """Struct of the `COUNTS` of a text column, all long."""
-    return F.arrow_udf(_count, ", ".join(f"{c} long" for c in COUNTS))(text)
+    # Marked so that Spark counts once and carries the counts, not the call, into later conditions.
+    return F.arrow_udf(_count, ", ".join(f"{c} long" for c in COUNTS)).asNondeterministic()(text)
 
 
 def base_failed(counts: Column) -> Column:
@@ -120,31 +124,28 @@ def limits(measured: DataFrame) -> DataFrame:
     `measured` has lang, source and counts. Sketches are built per group where the rows are and
     merged upwards, so a group that holds most of the corpus costs no more than any other.
     """
-    passed = measured.where(~base_failed(F.col("counts")))
-    sketches = passed.groupBy("lang", "source").agg(
-        *(F.kll_sketch_agg_double(_ratio(F.col("counts"), m)).alias(m.name) for m in MEASURES), F.count("*").alias("n")
-    )
+    spark = measured.sparkSession
+    scratch_root(spark)
+    passed = ~base_failed(F.col("counts"))
+    sketched = [F.kll_sketch_agg_double(F.when(passed, _ratio(F.col("counts"), m))).alias(m.name) for m in MEASURES]
+    sketches = measured.groupBy("lang", "source").agg(*sketched, F.count_if(passed).alias("n")).checkpoint()
     merged = [F.kll_merge_agg_double(m.name).alias(m.name) for m in MEASURES] + [F.sum("n").alias("n")]
     by_lang = sketches.groupBy("lang").agg(*merged)
     overall = sketches.agg(*merged)
-    groups = measured.select("lang", "source").distinct().alias("g")
     own, lang, every = sketches.alias("own"), by_lang.alias("lang"), overall.alias("every")
-    joined = (
-        groups.join(own, F.col("g.lang").eqNullSafe(F.col("own.lang")) & F.col("g.source").eqNullSafe(F.col("own.source")), "left")
-        .join(lang, F.col("g.lang").eqNullSafe(F.col("lang.lang")), "left")
-        .join(every, F.lit(True), "left")  # one row
-    )
+    joined = own.join(lang, F.col("own.lang").eqNullSafe(F.col("lang.lang"))).join(every)  # one row
     columns = []
     for m in MEASURES:
         sketch = (
             F.when(F.col("own.n") >= MIN_GROUP, F.col(f"own.{m.name}"))
             .when(F.col("lang.n") >= MIN_GROUP, F.col(f"lang.{m.name}"))
-            .otherwise(F.col(f"every.{m.name}"))
+            .when(F.col("every.n") > 0, F.col(f"every.{m.name}"))
         )
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
         room = F.greatest(high - low, F.lit(m.spread)) * m.reach
         columns += [(low - room).alias(f"{m.name}_low"), (high + room).alias(f"{m.name}_high")]
-    return joined.select("g.lang", "g.source", *columns)
+    # Stored, so that Spark knows the size and needn't shuffle texts to join a small table.
+    return reuse(spark, joined.select("own.lang", "own.source", *columns), "quality-limits")
 
 
 def judged(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
