@@ -63,7 +63,7 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in each document: counts by kind, the spans, and a digest of those found by pattern alone."""
     found = read(spark, data_dir, "documents").select("doc_id", personal_data.personal_data(F.col("text")).alias("found"))
     kinds = personal_data.BASE_KINDS
-    count = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
+    count = [F.size(F.array_remove(F.transform("found", lambda s: F.when(s["kind"] == k, k).otherwise("")), "")).cast("long").alias(f"n_{k}") for k in kinds]
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     base = F.filter("found", lambda s: s["kind"].isin(*kinds))
     return found.select("doc_id", *count, F.sha2(listed(base), 256).alias("base_sha256"), listed("found").alias("spans"))
