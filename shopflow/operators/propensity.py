@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.config import DEFAULT_CONFIG, ModelConfig
-from shopflow.functions import classify_page, local_date
+from shopflow.functions import classify_page
 
 KEY = ["user_id", "ga_session_id"]
 COUNTED = ("page_view", "view_item", "add_to_cart", "begin_checkout", "scroll", "user_engagement")

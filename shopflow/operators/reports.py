@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.config import DEFAULT_CONFIG, ModelConfig
-from shopflow.functions import canonical_url, classify_channel, strip_url, url_host
+from shopflow.functions import canonical_url, classify_channel, url_host
 from shopflow.operators import ordered
 
 

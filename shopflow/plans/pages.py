@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopflow.config import DEFAULT_CONFIG, ModelConfig
 from shopflow.operators import events as ev
