@@ -23,13 +23,16 @@ from pyspark.sql import functions as F
 
 Q = 8
 WINDOW = 160
-MAX_EDITS = 0.08
+MAX_EDITS = 0.10
 BLOCK_BYTES = 8_000_000
 # Bytes of documents whose grams are looked up at once.
 SLICE_BYTES = 2_000_000
+# Pairs of window and text aligned together.
+ALIGNED = 2048
 MATCHES = "array<struct<item_id:long,n_windows:int,edits:int>>"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = 22
+_NO_BYTE = np.uint8(255)  # never part of UTF-8, so it matches nothing
 
 
 def normal(text: str | None) -> bytes:
@@ -47,6 +50,7 @@ class Index:
 
     windows: list[bytes]
     items: list[int | None]
+    size: np.ndarray
     edits: np.ndarray
     least: np.ndarray  # shared grams that a match cannot go below
     gram: np.ndarray  # sorted; with its window and offset beside
@@ -72,29 +76,31 @@ class Index:
         offset = np.concatenate([*map(np.arange, map(len, each)), np.empty(0, np.int64)]).astype(np.int64)
         known = np.zeros(1 << _FILTER_BITS, bool)
         known[_hash(gram)] = True
-        return cls(windows, owner, edits, size - Q + 1 - Q * edits, gram[order], window[order], offset[order], known)
+        return cls(windows, owner, size, edits, size - Q + 1 - Q * edits, gram[order], window[order], offset[order], known)
 
 
 def _hash(gram: np.ndarray) -> np.ndarray:
     return (gram * _MIX) >> np.uint64(64 - _FILTER_BITS)
 
 
-def edits_needed(window: bytes, region: bytes, most: int) -> int:
-    """Fewest edits that turn `window` into some part of `region`, or `most` + 1 where more are needed."""
-    if window in region:
-        return 0
-    target, steps = np.frombuffer(region, np.uint8), np.arange(len(region) + 1)
-    row = np.zeros(len(region) + 1, np.int64)  # a match may begin anywhere
-    for byte in window:
-        kept = np.concatenate([[row[0] + 1], np.minimum(row[:-1] + (target != byte), row[1:] + 1)])
-        row = np.minimum.accumulate(kept - steps) + steps
-        if row.min() > most:
-            return most + 1
-    return min(int(row.min()), most + 1)
+def edits_in_band(windows: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Fewest edits that turn each column of `windows` into a part of the same column of `texts`.
 
+    Only alignments within the band are tried: a window's byte i meets the text's bytes from i on,
+    as many as the text is longer than the window, and one more.
+    """
+    width = len(texts) - len(windows) + 1
+    steps = np.arange(width, dtype=np.int16)[:, None]
+    row = np.zeros((width, windows.shape[1]), np.int16)  # a match may begin anywhere
+    for i, byte in enumerate(windows):
+        kept = row + (texts[i : i + width] != byte)
+        np.minimum(kept[:-1], row[1:] + 1, out=kept[:-1])
+        row = np.minimum.accumulate(kept - steps, axis=0) + steps
+    return row.min(axis=0)
 
-def _candidates(index: Index, data: np.ndarray) -> set[tuple[int, int]]:
-    """(window, first diagonal of a band) wherever a band shares enough grams with the window."""
+
+def _candidates(index: Index, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Windows, and first diagonals of bands, wherever a band shares enough grams with the window."""
     gram = grams(data)
     at = np.flatnonzero(index.known[_hash(gram)])
     first, last = np.searchsorted(index.gram, gram[at], "left"), np.searchsorted(index.gram, gram[at], "right")
@@ -115,7 +121,8 @@ def _candidates(index: Index, data: np.ndarray) -> set[tuple[int, int]]:
     key = np.concatenate([window << 32 | band, window << 32 | np.maximum(band - 1, 0)])
     found, count = np.unique(key, return_counts=True)
     enough = found[count >= index.least[found >> 32]]
-    return {(int(k >> 32), int(k & 0xFFFFFFFF) * int(index.edits[k >> 32] + 1) - WINDOW) for k in enough}
+    window = enough >> 32
+    return window, (enough & 0xFFFFFFFF) * (index.edits[window] + 1) - WINDOW
 
 
 def _search(index: Index, texts: list[bytes]) -> list[dict[int, list[int]]]:
@@ -123,15 +130,25 @@ def _search(index: Index, texts: list[bytes]) -> list[dict[int, list[int]]]:
     found: list[dict[int, dict[int, int]]] = [defaultdict(dict) for _ in texts]
     data = np.frombuffer(b"\n".join(texts), np.uint8)
     begins = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
-    for window, diagonal in _candidates(index, data):
-        text, most = index.windows[window], int(index.edits[window])
-        low, high = max(diagonal - most, 0), diagonal + 2 * (most + 1) + len(text) + most
-        # A band may touch more than one short text.
-        for k in range(np.searchsorted(begins, low, "right") - 1, min(np.searchsorted(begins, high, "left"), len(texts))):
-            region = texts[k][max(low - int(begins[k]), 0) : max(high - int(begins[k]), 0)]
-            if len(region) >= len(text) - most and (edits := edits_needed(text, region, most)) <= most:
-                by_window = found[k][index.items[window]]
-                by_window[window] = min(edits, by_window.get(window, edits))
+    window, diagonal = _candidates(index, data)
+    size, width = index.size[window], 2 * (index.edits[window] + 1)
+    # A band may touch more than one short text.
+    first = np.maximum(np.searchsorted(begins, diagonal, "right") - 1, 0)
+    last = np.minimum(np.searchsorted(begins, diagonal + size + width - 1, "left"), len(texts))
+    of = np.repeat(np.arange(len(window)), last - first)
+    text = np.arange(len(of)) - np.repeat(np.cumsum(last - first) - last, last - first)
+    for n in np.unique(size[of]):
+        same = np.flatnonzero(size[of] == n)
+        for at in np.array_split(same, 1 + len(same) // ALIGNED):
+            w, k = window[of[at]], text[at]
+            place = diagonal[of[at]] + np.arange(n + width[of[at[0]]] - 1)[:, None]
+            own = (place >= begins[k]) & (place < begins[k + 1] - 1)
+            part = np.where(own, data[np.clip(place, 0, len(data) - 1)], _NO_BYTE)
+            whole = np.frombuffer(b"".join(index.windows[x] for x in w), np.uint8).reshape(len(w), n).T
+            edits = edits_in_band(whole, part)
+            for x, y, e in zip(*(v[edits <= index.edits[w]].tolist() for v in (w, k, edits)), strict=True):
+                by_window = found[y][index.items[x]]
+                by_window[x] = min(e, by_window.get(x, e))
     return [{item: list(w.values()) for item, w in by_item.items()} for by_item in found]
 
 

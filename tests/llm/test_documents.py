@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import random
 import re
 from collections import Counter
 
@@ -120,6 +121,38 @@ def test_benchmark_passages_survive_edits(spark, docs):
     assert decontamination.without_benchmark(docs, bench.limit(0)).count() == docs.count()
 
 
+def test_benchmark_search_equals_comparing_everything():
+    def fewest_edits(window, text):
+        row = [0] * (len(text) + 1)
+        for byte in window:
+            after = [row[0] + 1]
+            for k, other in enumerate(text):
+                after.append(min(row[k] + (byte != other), row[k + 1] + 1, after[k] + 1))
+            row = after
+        return min(row)
+
+    pick = random.Random(5)
+    items = [(k, prose(900 + k, n)) for k, n in enumerate((3, 6, 12, 40))]
+    texts = [b"", b"river"]
+    for _, item in items:
+        for share in (0.02, 0.06, 0.09, 0.1, 0.12, 0.2):
+            changed = list(item)
+            for _ in range(int(len(item) * share)):
+                at = pick.randrange(len(changed))
+                changed[at : at + 1] = pick.choice(("", "q", changed[at] + "z"))
+            texts += [decontamination.normal("".join(changed)), decontamination.normal(prose(pick.randrange(99), 9) + " " + "".join(changed))]
+    index = decontamination.Index.of(items)
+    expected = []
+    for text in texts:
+        close = {}
+        for item, window, most in zip(index.items, index.windows, index.edits.tolist(), strict=True):
+            if (edits := fewest_edits(window, text)) <= most:
+                close.setdefault(item, []).append(edits)
+        expected.append({k: sorted(v) for k, v in close.items()})
+    assert [{k: sorted(v) for k, v in x.items()} for x in decontamination._search(index, texts)] == expected
+    assert 0 < sum(map(bool, expected)) < len(texts)
+
+
 def test_copies_follow_the_weights(spark, docs):
     rows = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("0123456789").alias("text"), F.when(F.col("id") % 3 > 0, "big").otherwise("small").alias("source"))
     mix = source_mixing.mix_sources(rows, {"big": 1, "small": 3})
