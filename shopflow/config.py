@@ -93,6 +93,16 @@ EVENT_TIEBREAK = (
     "geo.city",
 )
 
+# The traffic sources that the export carries, as paths of their source, medium and campaign name:
+# where the user first came from, the session's last click, and what the hit itself reported.
+TRAFFIC_SOURCES = {
+    "first_touch": ("traffic_source.source", "traffic_source.medium", "traffic_source.name"),
+    "last_click": tuple(
+        f"session_traffic_source_last_click.manual_campaign.{f}" for f in ("source", "medium", "campaign_name")
+    ),
+    "collected": tuple(f"collected_traffic_source.manual_{f}" for f in ("source", "medium", "campaign_name")),
+}
+
 # Slot priority for numeric parameters: the event model and the session model differ.
 EVENT_VALUE_SLOTS = ("int_value", "float_value", "double_value")
 SESSION_VALUE_SLOTS = ("int_value", "double_value", "float_value")
@@ -117,6 +127,8 @@ class ModelConfig:
     event_tiebreak: tuple[str, ...] = EVENT_TIEBREAK
     event_value_slots: tuple[str, ...] = EVENT_VALUE_SLOTS
     session_value_slots: tuple[str, ...] = SESSION_VALUE_SLOTS
+    # Which of TRAFFIC_SOURCES fills the sessions' traffic_source, traffic_medium and traffic_name.
+    traffic: str = "first_touch"
     # Funnel steps reported per session: (flag column, value column, event name).
     funnel: tuple[tuple[str, str | None, str], ...] = field(
         default=(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.config import DEFAULT_CONFIG, ModelConfig
+from shopflow.config import DEFAULT_CONFIG, TRAFFIC_SOURCES, ModelConfig
 from shopflow.functions import classify_channel, classify_page, flag_referrer, local_date, param_number, param_value
 from shopflow.operators import ordered
 from shopflow.schemas import EVENTS_ALL_COLUMNS, PASSTHROUGH_COLUMNS
@@ -218,15 +218,14 @@ CONTEXT_FIELDS = (
     ("geo_country", "geo.country"),
     ("geo_region", "geo.region"),
     ("geo_city", "geo.city"),
-    ("traffic_name", "traffic_source.name"),
-    ("traffic_medium", "traffic_source.medium"),
-    ("traffic_source", "traffic_source.source"),
 )
 
 
-def context_columns() -> list[F.Column]:
+def context_columns(cfg: ModelConfig = DEFAULT_CONFIG) -> list[F.Column]:
     """The nine device, geo and acquisition fields as flat columns."""
-    return [F.col(path).alias(name) for name, path in CONTEXT_FIELDS]
+    source, medium, name = TRAFFIC_SOURCES[cfg.traffic]
+    traffic = (("traffic_name", name), ("traffic_medium", medium), ("traffic_source", source))
+    return [F.col(path).alias(column) for column, path in (*CONTEXT_FIELDS, *traffic)]
 
 
 def flatten_context(raw: DataFrame) -> DataFrame:
@@ -247,7 +246,7 @@ def pivot_event_details(events: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) ->
         "event",
         "event_counter",
         "event_ts",
-        *context_columns(),
+        *context_columns(cfg),
         param_value(p, "source", "string_value").alias("ep_source"),
         param_value(p, "medium", "string_value").alias("ep_medium"),
         param_value(p, "campaign", "string_value").alias("ep_campaign"),

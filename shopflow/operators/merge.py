@@ -142,6 +142,27 @@ def upserted(store: DataFrame, delta: DataFrame) -> DataFrame:
     return kept.select(*SESSION_COLUMNS).unionByName(chosen)
 
 
+def repaired_sessions(store: DataFrame, rebuilt: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """One row per session that is stored, or was rebuilt with a date from `start` to `end`.
+
+    Ends, flags and values are the greatest of the session's rows. All else comes from its earliest
+    row, a stored one before the rebuilt one. Repairing a repaired table changes nothing.
+    """
+    rows = store.select(*SESSION_COLUMNS, F.lit(False).alias("_rebuilt")).unionByName(
+        rebuilt.select(*SESSION_COLUMNS, F.lit(True).alias("_rebuilt"))
+    )
+    greatest = ("session_end_ts", *SESSION_FLAG_COLUMNS, *SESSION_VALUE_COLUMNS)
+    order = F.struct(F.col("session_start_ts").alias("_start"), "_rebuilt", (-F.col("session_end_ts")).alias("_end"), *SESSION_COLUMNS)
+    merged = rows.groupBy(*SESSION_KEY).agg(
+        F.min(order).alias("first"),
+        F.struct(*(F.max(c).alias(c) for c in greatest)).alias("most"),
+        F.max(~F.col("_rebuilt") | F.col("date_ist").between(F.lit(start), F.lit(end))).alias("covered"),
+    )
+    duration = F.col("most.session_end_ts") - F.col("first.session_start_ts")
+    columns = [F.col(f"most.{c}" if c in greatest else f"first.{c}").alias(c) for c in SESSION_COLUMNS[:-1]]
+    return merged.where("covered").select(*columns, duration.alias("session_duration_micros"))
+
+
 def touched_dates(store: DataFrame, delta: DataFrame) -> DataFrame:
     """Dates whose partitions the upsert changes: those of the delta and those its keys were stored under."""
     moved = store.join(delta.select(*SESSION_KEY).distinct(), SESSION_KEY, "left_semi").select("date_ist")

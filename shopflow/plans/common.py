@@ -47,7 +47,7 @@ def reuse(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 # Nested pass-through columns of the event model that no page, session or user model
 # reads; stored copies shared between those models leave them out.
-UNSHARED_EVENT_COLUMNS = ("items", "ecommerce", "session_traffic_source_last_click", "collected_traffic_source")
+UNSHARED_EVENT_COLUMNS = ("items", "ecommerce")
 
 
 def reuse_events(spark: SparkSession, events: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shopflow.plans.models_sql import EVENTS_ALL_SQL, sessions_sql
+from shopflow.plans.models_sql import EVENTS_ALL_SQL, SESSIONS_SQL, sessions_sql
 from shopflow.schemas import SESSION_COLUMNS
 
 LOOKBACK_SESSIONS_SQL = """
@@ -91,3 +91,21 @@ WHERE NOT EXISTS (SELECT 1 FROM delta d WHERE d.user_id = s.user_id AND d.ga_ses
 UNION ALL
 SELECT * FROM delta
 """
+
+_GREATEST = [c for c in SESSION_COLUMNS if c == "session_end_ts" or c.startswith("session_with_") or c.endswith("_value")]
+
+REPAIR_SESSION_STORE_SQL = f"""
+WITH r AS (
+  SELECT {", ".join(SESSION_COLUMNS)}, 0 AS rebuilt FROM session_store
+  UNION ALL SELECT {", ".join(SESSION_COLUMNS)}, 1 FROM ({SESSIONS_SQL}) s),
+m AS (
+  SELECT user_id, ga_session_id, {", ".join(f"max({c}) AS {c}" for c in _GREATEST)}
+  FROM r GROUP BY 1, 2
+  HAVING min(rebuilt) = 0 OR bool_or(date_ist BETWEEN DATE '2025-08-29' AND DATE '2025-09-12')),
+f AS (
+  SELECT * FROM r QUALIFY row_number() OVER (
+    PARTITION BY user_id, ga_session_id ORDER BY session_start_ts, rebuilt, session_end_ts DESC, {_ALL_ASC}) = 1)
+SELECT {", ".join(f"m.{c}" if c in _GREATEST else f"f.{c}" for c in SESSION_COLUMNS[:-1])},
+  m.session_end_ts - f.session_start_ts AS session_duration_micros
+FROM m JOIN f USING (user_id, ga_session_id)
+"""

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shopflow.operators import attribution as at
 from shopflow.operators import events as ev
+from shopflow.operators import journeys as jn
 from shopflow.operators import pages as pg
 from shopflow.operators import reports as rp
 from shopflow.operators import sessions as ss
@@ -109,3 +113,22 @@ def purchase_attribution(spark: SparkSession, data_dir: str, lookback_days: int
     # The carry-forward reads the sessions twice (rows and per-slice summary); store them once.
     sessions = reuse(spark, sessions_frame(spark, data_dir), "sessions")
     return rp.purchase_attribution(sessions, lookback_days)
+
+
+def attributed_revenue_by_campaign(spark: SparkSession, data_dir: str, lookback_days: int = 30) -> DataFrame:
+    sessions = reuse(spark, sessions_frame(spark, data_dir), "sessions")
+    return at.attributed_revenue_by_campaign(sessions, lookback_days)
+
+
+def traffic_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return at.traffic_source_comparison(flat_events(spark, data_dir))
+
+
+def funnel_step_conversion(spark: SparkSession, data_dir: str, steps: Sequence[str] = jn.FUNNEL_STEPS) -> DataFrame:
+    """Per channel, how many sessions pass each of `steps` in order, and how long each step takes."""
+    progress = jn.funnel_progress(flat_events(spark, data_dir), sessions_frame(spark, data_dir), steps)
+    return jn.funnel_step_conversion(reuse(spark, progress, "funnel"))
+
+
+def search_term_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jn.search_term_performance(flat_events(spark, data_dir))

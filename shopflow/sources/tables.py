@@ -86,6 +86,26 @@ def replace_table(
     return spark.read.parquet(path)
 
 
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest finished version of a table that `add_version` writes; None without one."""
+    jvm = spark.sparkContext._jvm
+    marks = jvm.org.apache.hadoop.fs.Path(f"{path}/version-*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return max((f.getPath().getParent().toString() for f in found or ()), default=None)
+
+
+def add_version(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+    """Write `df` as the newest version of the table at `path`, beside the earlier ones.
+
+    Readers see it once it is finished: a stop at any point leaves the version before it whole.
+    """
+    newest = newest_version(df.sparkSession, path)
+    number = 1 + (int(newest.rsplit("version-", 1)[1].split("-")[0]) if newest else 0)
+    folder = f"{path}/version-{number:09d}-{uuid.uuid4().hex[:12]}"
+    write_model(df, folder, partition_by, "error")
+    return folder
+
+
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the current job (never a caller's path)."""
     jvm = spark.sparkContext._jvm
