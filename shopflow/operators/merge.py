@@ -48,14 +48,18 @@ def recent_events(events: DataFrame, as_of: dt.date, cfg: ModelConfig = DEFAULT_
     return events.where(F.col("date_ist").between(F.lit(lo), F.lit(hi)))
 
 
+def day_start(day: dt.date, cfg: ModelConfig = DEFAULT_CONFIG) -> int:
+    """Local midnight at the start of `day`, in epoch microseconds."""
+    return int(dt.datetime.combine(day, dt.time(), ZoneInfo(cfg.zone)).timestamp()) * 1_000_000
+
+
 def rows_of_days(raw: DataFrame, first: dt.date, last: dt.date, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Export rows hit on the local days `first` .. `last`, by a time range that reaches the scan.
 
     Event numbers restart each local day, so a model over whole days equals the same days of a
     model over everything.
     """
-    zone = ZoneInfo(cfg.zone)
-    begin, end = (int(dt.datetime.combine(d, dt.time(), zone).timestamp()) * 1_000_000 for d in (first, last + dt.timedelta(days=1)))
+    begin, end = day_start(first, cfg), day_start(last + dt.timedelta(days=1), cfg)
     return raw.where((F.col("event_timestamp") >= begin) & (F.col("event_timestamp") < end))
 
 

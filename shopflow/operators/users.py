@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.schemas import SESSION_COLUMNS
+
 # Start of the export history (2025-09-01 00:00 Asia/Kolkata) in epoch microseconds.
 HISTORY_START = 1756665000000000
 
@@ -73,3 +75,18 @@ def classify_users(rollup: DataFrame, history_start: int = HISTORY_START) -> Dat
     return rollup.where(F.col("user_id").isNotNull()).select(
         "user_id", "first_touch_ts", "first_visit_event_flag", label.alias("user_class")
     )
+
+
+def new_users(batch: DataFrame, known: DataFrame, sessions: DataFrame, history_start: int) -> DataFrame:
+    """Users of a batch of events without a row in `known`, described by their first stored session.
+
+    The first session is the one with the smallest id. Where its key is stored more than once, the
+    row that ends last counts. Users without a stored session are left out.
+    """
+    described = classify_users(user_rollup(batch), history_start).join(known.select("user_id"), "user_id", "left_anti")
+    order = F.struct("ga_session_id", (-F.col("session_end_ts")).alias("_end"), *(c for c in SESSION_COLUMNS if c != "ga_session_id"))
+    first = sessions.groupBy("user_id").agg(F.min(order).alias("first"))
+    return described.join(first, "user_id").select(
+        *described.columns,
+        *(f"first.{c}" for c in ("ga_session_id", "traffic_source", "traffic_medium", "traffic_name", "device_category")),
+    )

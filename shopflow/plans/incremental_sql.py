@@ -109,3 +109,20 @@ SELECT {", ".join(f"m.{c}" if c in _GREATEST else f"f.{c}" for c in SESSION_COLU
   m.session_end_ts - f.session_start_ts AS session_duration_micros
 FROM m JOIN f USING (user_id, ga_session_id)
 """
+
+REFRESH_USERS_INCREMENTAL_SQL = f"""
+WITH batch AS (
+  SELECT user_id, min(user_first_touch_timestamp) AS first_touch_ts,
+    CAST(count(*) FILTER (event = 'first_visit') > 0 AS BIGINT) AS first_visit_event_flag
+  FROM ({RECENT_EVENTS_SQL}) e WHERE user_id IS NOT NULL GROUP BY user_id),
+first_session AS (
+  SELECT * FROM ({UPSERT_SESSIONS_STORE_SQL}) s
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY ga_session_id, session_end_ts DESC, {_ALL_ASC}) = 1)
+SELECT user_id, first_touch_ts, first_visit_event_flag,
+  CASE WHEN epoch_us(TIMESTAMP '2025-09-11 18:30:00') > first_touch_ts THEN 'returning'
+       WHEN first_visit_event_flag = 1 THEN 'new'
+       WHEN first_touch_ts IS NULL THEN 'unknown' ELSE 'new_inferred' END AS user_class,
+  ga_session_id, traffic_source, traffic_medium, traffic_name, device_category
+FROM batch JOIN first_session USING (user_id)
+WHERE user_id NOT IN (SELECT user_id FROM session_store WHERE date_ist < DATE '2025-09-12')
+"""

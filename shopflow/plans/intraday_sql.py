@@ -49,3 +49,18 @@ SESSIONS_WITH_INTRADAY_SQL = sessions_sql(
         f"UNION ALL SELECT {', '.join(RAW_COLUMNS)} FROM ({FIRST_DELIVERIES_SQL}) fd)"
     )
 )
+
+# Carts are paired with every purchase of their user here, which small tables allow.
+ABANDONED_CARTS_SQL = f"""
+WITH e AS MATERIALIZED (
+  SELECT event_name, user_pseudo_id AS user_id, event_timestamp AS ts, items,
+    list_max([p.value.int_value FOR p IN event_params IF p.key = 'ga_session_id']) AS ga_session_id
+  FROM ({FIRST_DELIVERIES_SQL}) d),
+carts AS (
+  SELECT user_id, ga_session_id, max(ts) AS cart_ts, max(ts) + 3600000000 AS due_ts,
+    list_sort(list_distinct(flatten(list([i.item_id FOR i IN coalesce(items, [])])))) AS item_ids
+  FROM e WHERE event_name = 'add_to_cart' AND user_id IS NOT NULL AND ga_session_id IS NOT NULL GROUP BY ALL)
+SELECT user_id, ga_session_id, cart_ts, due_ts, item_ids, array_to_string(item_ids, ',') AS items FROM carts c
+WHERE due_ts <= (SELECT max(ts) FROM e) AND NOT EXISTS (
+  SELECT 1 FROM e WHERE event_name = 'purchase' AND e.user_id = c.user_id AND ts BETWEEN cart_ts AND due_ts)
+"""

@@ -82,7 +82,7 @@ def replace_table(
     for row in emptied:
         folder = "/".join(f"{c}={row[c]}" for c in partition_by)
         spark.createDataFrame([], contents.drop(*partition_by).schema).write.mode("overwrite").parquet(f"{path}/{folder}")
-    _remove_own_folder(spark, stage)
+    remove_own_folder(spark, stage)
     return spark.read.parquet(path)
 
 
@@ -106,7 +106,7 @@ def add_version(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> s
     return folder
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
+def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the current job (never a caller's path)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -29,6 +29,16 @@ def test_upsert_rerun_leaves_store_unchanged(spark, tiny, workdir):
     assert first == second
 
 
+def test_new_users_are_added_once(spark, tiny, workdir):
+    kw = dict(table=f"{workdir}/users", store_path=f"{workdir}/store")
+    first = _rows(incremental.refresh_users_incremental(spark, tiny, **kw))
+    assert first and _rows(incremental.refresh_users_incremental(spark, tiny, **kw)) == first
+    incremental.refresh_users_incremental(spark, tiny, "2025-09-16", **kw)
+    users = spark.read.parquet(f"{workdir}/users")
+    assert users.where("added_on = '2025-09-15'").count() == len(first) < users.count()
+    assert users.count() == users.select("user_id").distinct().count()
+
+
 def test_store_is_whole_after_a_stopped_first_write(spark, tiny, workdir):
     store = f"{workdir}/store"
     want = _rows(incremental.upsert_sessions_store(spark, tiny, store_path=f"{workdir}/whole"))

@@ -9,10 +9,12 @@ import os
 import duckdb
 from pyspark.sql import functions as F
 
-from shopflow.plans.intraday_sql import FIRST_DELIVERIES_SQL, SESSIONS_WITH_INTRADAY_SQL
+from shopflow.plans.intraday_sql import ABANDONED_CARTS_SQL, FIRST_DELIVERIES_SQL, SESSIONS_WITH_INTRADAY_SQL
 from shopflow.plans.models import sessions_frame, sessions_with_intraday
 from shopflow.plans.reports_sql import EVENT_COUNTS_SQL
 from shopflow.schemas import INTRADAY_LINE
+from shopflow.sources.tables import newest_version
+from shopflow.streaming.carts import stream_abandoned_carts
 from shopflow.streaming.counts import stream_event_counts
 from shopflow.streaming.intraday import ingest_intraday_stream
 from shopflow.streaming.sessions import stream_sessions_available_now
@@ -105,3 +107,37 @@ def test_ingest_matches_sql(spark, small, workdir):
 def test_sessions_with_intraday_matches_sql(spark, small):
     result = compare(sessions_with_intraday(spark, small), SESSIONS_WITH_INTRADAY_SQL, small)
     assert result["equal"], result
+
+
+def test_abandoned_carts_match_sql(spark, small, workdir):
+    carts = stream_abandoned_carts(spark, small, root=f"{workdir}/carts")
+    assert carts.count() > 0
+    listed = carts.withColumn("items", F.concat_ws(",", "item_ids"))
+    result = compare(listed, ABANDONED_CARTS_SQL, small)
+    assert result["equal"], result
+
+
+def test_late_hits_withdraw_and_correct_listed_carts(spark, workdir):
+    # Made-up hits, in minutes after a full hour: carts of three users, then what arrives late.
+    start, minute = 1_759_000_000_000_000, 60_000_000
+
+    def line(number, user, name, at, item=None, session="7"):
+        hit = {"event_name": name, "event_timestamp": str(start + at * minute), "user_pseudo_id": user}
+        hit["event_params"] = [{"key": "ga_session_id", "value": {"int_value": session}}]
+        return number, "t", dt.datetime(2025, 9, 29), json.dumps(hit | ({"items": [{"item_id": item}]} if item else {}))
+
+    def deliver(*lines):
+        spark.createDataFrame(lines, INTRADAY_LINE).coalesce(1).write.mode("append").parquet(f"{workdir}/intraday_lines.parquet")
+        got = _carts(stream_abandoned_carts(spark, workdir, root=f"{workdir}/carts"))
+        assert _carts(spark.read.parquet(newest_version(spark, f"{workdir}/carts/carts"))) == got
+        return got
+
+    def _carts(df):
+        return {r.user_id: ((r.cart_ts - start) // minute, r.item_ids) for r in df.collect()}
+
+    first = [line(1, "a", "add_to_cart", 0, "x"), line(2, "b", "add_to_cart", 1), line(3, "c", "add_to_cart", 2, "z")]
+    assert deliver(*first, line(4, "d", "page_view", 61)) == {"a": (0, ["x"]), "b": (1, [])}
+    # Bought at the last moment of the wait in another session; one more product; a purchase too late to count.
+    late = [line(5, "b", "purchase", 61, session="8"), line(6, "a", "add_to_cart", 1, "w"), line(7, "c", "purchase", 63)]
+    assert deliver(*late) == {"a": (1, ["w", "x"]), "c": (2, ["z"])}
+    assert deliver(first[0]) == {"a": (1, ["w", "x"]), "c": (2, ["z"])}
