@@ -75,20 +75,34 @@ def first_event_per_session(details: DataFrame) -> DataFrame:
     )
 
 
+def _funnel_columns(cfg: ModelConfig) -> list[str]:
+    return [column for flag, value, _ in cfg.funnel for column in (flag, value) if column]
+
+
+def session_columns(cfg: ModelConfig = DEFAULT_CONFIG) -> list[str]:
+    """The session model's columns: the funnel steps of `cfg` stand between end and duration."""
+    upto_end = SESSION_COLUMNS[: SESSION_COLUMNS.index("session_end_ts") + 1]
+    return [*upto_end, *_funnel_columns(cfg), "session_duration_micros"]
+
+
+# Column order of the default steps in the funnel report; other steps follow.
+FUNNEL_ORDER = (
+    "session_with_item_view",
+    "session_with_adds_to_cart",
+    "session_with_checkouts",
+    "session_with_purchase",
+    "add_to_cart_value",
+    "checkout_value",
+    "purchase_value",
+)
+
+
 def session_funnel(details: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per session: last event time, funnel-step flags and the largest value at each step."""
     agg = _keyed(details).groupBy(*SESSION_KEY).agg(*_funnel_aggregates(cfg))
-    return agg.select(
-        *SESSION_KEY,
-        "session_max_ts",
-        "session_with_item_view",
-        "session_with_adds_to_cart",
-        "session_with_checkouts",
-        "session_with_purchase",
-        "add_to_cart_value",
-        "checkout_value",
-        "purchase_value",
-    )
+    steps = _funnel_columns(cfg)
+    ordered = [c for c in FUNNEL_ORDER if c in steps] + [c for c in steps if c not in FUNNEL_ORDER]
+    return agg.select(*SESSION_KEY, "session_max_ts", *ordered)
 
 
 def sessions_from_details(details: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -116,17 +130,11 @@ def sessions_from_details(details: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG)
         F.col("first.ep_campaign").alias("ep_campaign"),
         F.col("first.ep_campaign_id").alias("ep_campaign_id"),
         F.col("session_max_ts").alias("session_end_ts"),
-        "session_with_item_view",
-        "session_with_purchase",
-        "purchase_value",
-        "session_with_adds_to_cart",
-        "add_to_cart_value",
-        "session_with_checkouts",
-        "checkout_value",
+        *_funnel_columns(cfg),
         (F.col("session_max_ts") - start).alias("session_duration_micros"),
-    ).select(*SESSION_COLUMNS)
+    )
 
 
 def sessions(events: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The session model over event-model rows (29 columns, one row per session key)."""
+    """The session model over event-model rows: one row per session key, with `session_columns`."""
     return sessions_from_details(pivot_event_details(events, cfg), cfg)

@@ -43,13 +43,3 @@ def reuse(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = new_scratch_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-# Nested pass-through columns of the event model that no page, session or user model
-# reads; stored copies shared between those models leave them out.
-UNSHARED_EVENT_COLUMNS = ("items", "ecommerce")
-
-
-def reuse_events(spark: SparkSession, events: DataFrame) -> DataFrame:
-    """Store the event model once for the page, session and user models built on it."""
-    return reuse(spark, events.drop(*UNSHARED_EVENT_COLUMNS), "events_all")

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shopflow.operators import graph
 from shopflow.operators import pages as pg
 from shopflow.operators import propensity as pp
-from shopflow.operators import sessions as ss
-from shopflow.plans.common import reuse, reuse_events
-from shopflow.plans.models import events_frame
+from shopflow.plans.common import reuse
+from shopflow.plans.models import events_frame, flat_events, sessions_frame
 
 
 def page_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +23,8 @@ def session_purchase_propensity(
     spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2025, 9, 22), window_seconds: int = 120
 ) -> DataFrame:
     """Purchase probability per session from its first minutes, trained on earlier sessions."""
-    events = reuse_events(spark, events_frame(spark, data_dir))
-    features = reuse(spark, pp.early_features(events, ss.sessions(events), window_seconds), "propensity_features")
+    sessions = reuse(spark, sessions_frame(spark, data_dir), "sessions")
+    features = reuse(spark, pp.early_features(flat_events(spark, data_dir), sessions, window_seconds), "propensity_features")
     scored, auc = pp.purchase_propensity(features, cutoff)
     logging.getLogger("shopflow").info("purchase propensity held-out AUC: %s", auc)
     return scored

@@ -9,7 +9,7 @@ from shopflow.config import DEFAULT_CONFIG, ModelConfig
 from shopflow.operators import events as ev
 from shopflow.operators import sessions as ss
 from shopflow.plans.common import job_table, raw_events
-from shopflow.schemas import EVENTS_ALL_COLUMNS, SESSION_COLUMNS
+from shopflow.schemas import EVENTS_ALL_COLUMNS
 from shopflow.sources.export import read_event_shards
 from shopflow.sources.tables import overwrite_partitions, table_path
 
@@ -69,10 +69,13 @@ def backfill_events_range(
 def build_sessions(
     spark: SparkSession, data_dir: str, table: str | None = None, cfg: ModelConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Build the session model from the whole export and store it partitioned by local date."""
+    """Build the session model from the whole export and store it partitioned by local date.
+
+    A configuration with other funnel steps needs a table of its own.
+    """
     table = table or job_table(spark, data_dir, "sessions")
     overwrite_partitions(sessions_frame(spark, data_dir, cfg), table, ["date_ist"])
-    return _stored(spark, table, SESSION_COLUMNS)
+    return _stored(spark, table, ss.session_columns(cfg))
 
 
 def filter_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,8 @@ from shopflow.operators import events as ev
 from shopflow.operators import journeys as jn
 from shopflow.operators import pages as pg
 from shopflow.operators import reports as rp
-from shopflow.operators import sessions as ss
 from shopflow.operators import users as us
-from shopflow.plans.common import reuse, reuse_events
+from shopflow.plans.common import reuse
 from shopflow.plans.models import events_frame, flat_events, sessions_frame
 
 
@@ -38,8 +37,7 @@ def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_acquisition_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = reuse_events(spark, events_frame(spark, data_dir))
-    return rp.user_acquisition_channels(us.users(events, ss.sessions(events)))
+    return rp.user_acquisition_channels(us.users(flat_events(spark, data_dir), sessions_frame(spark, data_dir)))
 
 
 def cohort_retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,14 +62,12 @@ def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_vs_returning_daily(spark: SparkSession, data_dir: str, history_start: int = us.HISTORY_START) -> DataFrame:
-    events = reuse_events(spark, events_frame(spark, data_dir))
-    classes = us.classify_users(us.user_rollup(events), history_start)
-    return rp.new_vs_returning_daily(ss.sessions(events), classes)
+    classes = us.classify_users(us.user_rollup(flat_events(spark, data_dir)), history_start)
+    return rp.new_vs_returning_daily(sessions_frame(spark, data_dir), classes)
 
 
 def landing_page_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = reuse_events(spark, events_frame(spark, data_dir))
-    return rp.landing_page_performance(pg.unique_pages(events), ss.sessions(events))
+    return rp.landing_page_performance(pg.unique_pages(events_frame(spark, data_dir)), sessions_frame(spark, data_dir))
 
 
 def top_landing_pages_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +100,7 @@ def approx_session_duration_quantiles(spark: SparkSession, data_dir: str) -> Dat
 
 def session_entry_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel, the page-type paths of sessions' first three visits, with purchases."""
-    events = reuse_events(spark, events_frame(spark, data_dir))
-    return rp.session_entry_paths(pg.unique_pages(events), ss.sessions(events))
+    return rp.session_entry_paths(pg.unique_pages(events_frame(spark, data_dir)), sessions_frame(spark, data_dir))
 
 
 def purchase_attribution(spark: SparkSession, data_dir: str, lookback_days: int = 30) -> DataFrame:

@@ -5,22 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.config import DEFAULT_CONFIG, ModelConfig
-from shopflow.operators import sessions as ss
 from shopflow.operators import users as us
-from shopflow.plans.common import reuse_events
-from shopflow.plans.models import events_frame, flat_events
-
-
-def _events_and_sessions(spark: SparkSession, data_dir: str, cfg: ModelConfig):
-    """The event model, stored once, and the sessions built from it."""
-    events = reuse_events(spark, events_frame(spark, data_dir, cfg))
-    return events, ss.sessions(events, cfg)
+from shopflow.plans.models import flat_events, sessions_frame
 
 
 def build_users(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per user with first touch, first-visit flag and first-session acquisition."""
-    events, sessions = _events_and_sessions(spark, data_dir, cfg)
-    return us.users(events, sessions)
+    return us.users(flat_events(spark, data_dir, cfg), sessions_frame(spark, data_dir, cfg))
 
 
 def user_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +19,7 @@ def user_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_first_session(spark: SparkSession, data_dir: str) -> DataFrame:
-    events, sessions = _events_and_sessions(spark, data_dir, DEFAULT_CONFIG)
-    return us.attach_first_session(us.user_rollup(events), sessions)
+    return us.attach_first_session(us.user_rollup(flat_events(spark, data_dir)), sessions_frame(spark, data_dir))
 
 
 def classify_users(

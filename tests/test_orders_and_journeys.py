@@ -88,3 +88,13 @@ def test_repair_keeps_the_last_whole_table(spark, tiny, workdir):
     assert once.count() == once.select("user_id", "ga_session_id").distinct().count() > 0
     assert once.exceptAll(again).count() == again.exceptAll(once).count() == 0
     assert once.where(F.col("session_duration_micros") < 0).count() == 0
+
+
+def test_funnel_steps_are_a_setting(spark):
+    steps = (("session_with_search", "search_value", "search"), ("session_with_purchase", None, "purchase"))
+    cfg = dataclasses.replace(DEFAULT_CONFIG, funnel=steps)
+    rows = [event(START), event(START + 1, name="search", extra=[param("value", integer=3)])]
+    got = ss.sessions(flat(spark, rows), cfg)
+    assert got.columns == ss.session_columns(cfg) and "session_with_item_view" not in got.columns
+    row = got.first()
+    assert (row.session_with_search, row.search_value, row.session_with_purchase) == (1, 3.0, 0)
