@@ -1,7 +1,7 @@
 """Purchase propensity: score a session's chance of purchase from its first minutes.
 
 Features come from the events in the first `window_seconds` after the session start
-(counts of page views, product views, cart adds, checkouts, distinct pages, engaged time)
+(which steps towards an order it took, and how many events, pages and engaged seconds it had)
 plus the session's channel, device, landing page type and start hour. A logistic
 regression (Spark ML, trained distributedly) learns from sessions dated before the
 cut-off and scores every session; the held-out later sessions measure how well it ranks.
@@ -23,7 +23,9 @@ from shopflow.config import DEFAULT_CONFIG, ModelConfig
 from shopflow.functions import classify_page
 
 KEY = ["user_id", "ga_session_id"]
-COUNTED = ("page_view", "view_item", "add_to_cart", "begin_checkout", "scroll", "user_engagement")
+STEPS = ("view_item", "search", "add_to_cart", "view_cart", "begin_checkout", "add_shipping_info", "add_payment_info")
+# Amounts vary over orders of magnitude (crawlers, idle tabs), so the model takes their logarithm.
+AMOUNTS = ("n_events", "n_pages", "engaged_seconds")
 CATEGORIES = ("session_type", "device_category", "landing_type")
 
 
@@ -38,11 +40,12 @@ def early_features(
         .where(F.col("event") != "purchase")  # what is to be predicted
         .groupBy(*KEY)
         .agg(
+            *[F.max((F.col("event") == e).cast("double")).alias(f"did_{e}") for e in STEPS],
             F.count(F.lit(1)).alias("n_events"),
-            *[F.count(F.when(F.col("event") == e, F.lit(1))).alias(f"n_{e}") for e in COUNTED],
             F.count_distinct("page_location").alias("n_pages"),
-            F.sum(F.coalesce(F.col("engagement_time_msec"), F.lit(0))).alias("engaged_msec"),
+            (F.sum(F.coalesce(F.col("engagement_time_msec"), F.lit(0))) / 1000).alias("engaged_seconds"),
         )
+        .withColumns({c: F.log1p(F.greatest(F.col(c), F.lit(0))) for c in AMOUNTS})
     )
     start_hour = F.hour(
         F.convert_timezone(
@@ -68,7 +71,7 @@ def _pipeline() -> Pipeline:
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in CATEGORIES], outputCols=[f"{c}_oh" for c in CATEGORIES], handleInvalid="keep"
     )
-    numeric = ["n_events", *[f"n_{e}" for e in COUNTED], "n_pages", "engaged_msec", "start_hour"]
+    numeric = [*AMOUNTS, *[f"did_{e}" for e in STEPS], "start_hour"]
     assembler = VectorAssembler(inputCols=numeric + [f"{c}_oh" for c in CATEGORIES], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01, standardization=True)
     return Pipeline(stages=[*indexers, encoder, assembler, model])

@@ -8,7 +8,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from shopflow.operators import graph, reports
+from shopflow.operators import graph, pages, reports
 from shopflow.operators import merge as mg
 from shopflow.operators import propensity as pp
 from shopflow.operators import sessions as ss
@@ -79,6 +79,21 @@ def test_small_days_count_users_exactly(spark):
     assert reports.approx_daily_users(days).where("users_approx <> 99").count() == 0
 
 
+def test_duration_quantiles_are_near_the_exact_ranks(spark):
+    day = spark.range(100_000).select(F.lit(1).alias("date_ist"), (F.col("id") * 7919 % 100_000).alias("session_duration_micros"))
+    got = reports.approx_session_duration_quantiles(day).first()
+    assert got.sessions == 100_000
+    assert all(abs(value - share * 100_000) <= 20 for value, share in ((got.p50, 0.5), (got.p90, 0.9), (got.p99, 0.99)))
+
+
+def test_timelines_are_sorted_with_nulls_first(spark):
+    rows = [("b", 2, 1), ("a", 1, 9), (None, 5, 5), ("a", 1, 3), ("a", None, 7)]
+    hits = spark.createDataFrame(rows, "user_id string, ga_session_id long, event_ts long")
+    assert [r.event_ts for r in pages.order_timeline(hits).collect()] == [5, 3, 7, 9, 1]
+    visits = hits.withColumnRenamed("event_ts", "page_load_ts")
+    assert [r.page_load_ts for r in pages.order_visits(visits).collect()] == [5, 7, 3, 9, 1]
+
+
 def test_events_rerun_replaces_dates(spark, tiny, workdir):
     table = f"{workdir}/events"
     n1 = models.build_events_all(spark, tiny, table=table).count()
@@ -138,4 +153,4 @@ def test_propensity_scores_every_session(spark, small):
     assert scored.count() == sessions.count()
     bounds = scored.agg(F.min("purchase_probability"), F.max("purchase_probability")).first()
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
-    assert auc is None or auc > 0.5
+    assert auc > 0.55
