@@ -105,11 +105,10 @@ def _candidates(index: Index, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     at = np.flatnonzero(index.known[_hash(gram)])
     first, last = np.searchsorted(index.gram, gram[at], "left"), np.searchsorted(index.gram, gram[at], "right")
     at, first, last = (x[last > first] for x in (at, first, last))
-    # Only places with enough shared grams within a window's reach can hold a match.
+    # Only places with enough shared grams within a window's reach, before and after together, can be part of a match.
     reach, least = WINDOW + int(index.edits.max()), int(index.least.min())
     after, before = np.searchsorted(at, at + reach), np.searchsorted(at, at - reach)
-    own = np.arange(len(at))
-    dense = (after - own >= least) | (own - before + 1 >= least) | (after - before >= 2 * least - 1)
+    dense = after - before >= least
     at, first, last = at[dense], first[dense], last[dense]
     times = last - first
     entry = np.repeat(first - np.concatenate([[0], np.cumsum(times)[:-1]]) if len(times) else first, times) + np.arange(times.sum())

@@ -153,6 +153,17 @@ def test_benchmark_search_equals_comparing_everything():
     assert 0 < sum(map(bool, expected)) < len(texts)
 
 
+def test_benchmark_search_finds_evenly_spread_edits():
+    # As many edits as allowed, as far apart as they can be: no match shares fewer grams.
+    for size in (60, 100, 150):
+        item = decontamination.normal(prose(950, 40))[:size].decode().replace(" ", "_")
+        index = decontamination.Index.of([(1, item)])
+        most = int(index.edits[0])
+        places = {decontamination.Q + k * (decontamination.Q + 1) for k in range(most)}
+        changed = "".join("#" if k in places else c for k, c in enumerate(item))
+        assert decontamination._search(index, [changed.encode()]) == [{1: [most]}]
+
+
 def test_copies_follow_the_weights(spark, docs):
     rows = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("0123456789").alias("text"), F.when(F.col("id") % 3 > 0, "big").otherwise("small").alias("source"))
     mix = source_mixing.mix_sources(rows, {"big": 1, "small": 3})
