@@ -8,11 +8,11 @@ codes the training texts. Contexts never seen leave the choice to the shorter on
 A text is scored as its words, A-Z lower-cased, with one space between them and a line feed as
 the end. The word-count model scores the same words by add-one estimates.
 
-The tree is built by aggregation from the corpus's byte grams. Its nodes are then added up into
-`SLOTS` slots by hash, so the model that goes to every task has a fixed size whatever the
-corpus; nodes that share a slot share their estimate. Of the word counts the tasks get only
-words that make up at least one in `COMMON` words, of which there can't be more than `COMMON`;
-all others are joined.
+The tree is built by aggregation from the corpus's byte grams and stays a set of tables, one for
+each length of context, which grow with the corpus. Joining them from the shortest context to the
+longest gives the code length of every distinct gram. Tasks get the code lengths of grams that
+make up at least one in `COMMON_GRAMS`, and the counts of words that make up at least one in
+`COMMON` words, so there can't be more than that many of either; all others are joined.
 
 Null texts count as empty: their only token is the end. Equal rows are scored each for itself.
 """
@@ -21,25 +21,25 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.sources.tables import scratch_root
 
 DEPTH = 4
-SLOTS = 1 << 22
 COMMON = 1 << 19
+COMMON_GRAMS = 1 << 22
 END = b"\n"
 # Bytes of text that a task handles at once, and distinct grams it holds before passing them on.
 SLICE_BYTES = 2_000_000
 HELD_GRAMS = 4_000_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_CACHE_BITS = 21
+_FREE = np.uint64(0xFFFFFFFFFFFFFFFF)  # more than any gram
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]]]]:
@@ -77,14 +77,16 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts, first)
 
 
-def gram_counts(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """(gram, n): each run of `depth` + 1 bytes in the texts and how often it occurs."""
+def gram_counts(docs: DataFrame, training: Column, depth: int = DEPTH) -> DataFrame:
+    """(gram, n, total): each run of `depth` + 1 bytes, how often it occurs where `training` holds, and in all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         emit = lambda: pa.RecordBatch.from_arrays([pa.array(x) for x in _summed(*(np.concatenate(y) for y in zip(*held, strict=True)))], ["gram", "n"])
-        for _, words in _slices(batches):
-            keys = np.sort(_grams(words, depth)[0]).view(np.int64)
+        for batch, words in _slices(batches):
+            keys, begins = _grams(words, depth)
+            learned = np.repeat(batch["learned"].to_numpy(zero_copy_only=False), np.diff(np.append(begins, len(keys))))
+            keys = np.sort(keys << np.uint64(1) | learned).view(np.int64)
             first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
             held.append((keys[first], np.diff(np.append(first, len(keys)))))
             size += len(first)
@@ -94,7 +96,9 @@ def gram_counts(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
         if held:
             yield emit()
 
-    return docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    counted = docs.select("text", F.coalesce(training, F.lit(False)).alias("learned")).mapInArrow(count, "gram long, n long")
+    learned = F.when(F.col("gram") % 2 == 1, F.col("n")).otherwise(0)
+    return counted.groupBy(F.shiftright("gram", 1).alias("gram")).agg(F.sum(learned).alias("n"), F.sum("n").alias("total"))
 
 
 def _log_gamma(x: Column) -> Column:
@@ -104,22 +108,26 @@ def _log_gamma(x: Column) -> Column:
     return series - F.log(x * (x + 1) * (x + 2)) - F.log((x + 3) * (x + 4) * (x + 5))
 
 
-def tree(grams: DataFrame, depth: int = DEPTH) -> list[DataFrame]:
-    """Per depth (deepest first): context, node, counts of 0 and 1, and `trust` in the node's own estimate.
+def _choices(grams: DataFrame) -> DataFrame:
+    """The eight choices that make up each gram's last byte: its columns, context, node and the `bit` chosen.
 
     A node is what is known of the byte so far: 1, then its leading bits.
     """
-    byte, bit = F.col("gram").bitwiseAND(F.lit(255)).cast("int"), F.col("k")
-    seen = grams.select("gram", "n", F.explode(F.array(*map(F.lit, range(8)))).alias("k"))
+    byte, k = F.col("gram").bitwiseAND(F.lit(255)).cast("int"), F.col("k")
     # Spark's shift functions take fixed distances only.
     shifted = lambda by: F.floor(byte / F.pow(F.lit(2), by)).cast("int")
-    seen = seen.select(
-        F.shiftright("gram", 8).alias("context"),
-        (F.pow(F.lit(2), bit).cast("int") + shifted(8 - bit)).alias("node"),
-        F.when(shifted(7 - bit) % 2 == 0, F.col("n")).otherwise(0).alias("zeros"),
-        F.when(shifted(7 - bit) % 2 == 1, F.col("n")).otherwise(0).alias("ones"),
-        F.lit(0.0).alias("code"),
-    )
+    each = grams.select("*", F.explode(F.array(*map(F.lit, range(8)))).alias("k"))
+    node = (F.pow(F.lit(2), k).cast("int") + shifted(8 - k)).alias("node")
+    return each.select(*grams.columns, F.shiftright("gram", 8).alias("context"), node, (shifted(7 - k) % 2).alias("bit"))
+
+
+def tree(grams: DataFrame, depth: int = DEPTH) -> list[DataFrame]:
+    """Per depth (deepest first): context, node, counts of 0 and 1, and `trust` in the node's own estimate.
+
+    Grams that training lacks (`n` is 0) have their nodes too, with counts of zero where nothing was seen.
+    """
+    zeros, ones = (F.when(F.col("bit") == b, F.col("n")).otherwise(0) for b in (0, 1))
+    seen = _choices(grams.select("gram", "n")).select("context", "node", zeros.alias("zeros"), ones.alias("ones"), F.lit(0.0).alias("code"))
     levels = []
     for d in range(depth, -1, -1):
         context = F.col("context").bitwiseAND(F.lit((1 << 8 * d) - 1)).alias("context")
@@ -128,73 +136,62 @@ def tree(grams: DataFrame, depth: int = DEPTH) -> list[DataFrame]:
         gap = F.greatest(F.least(F.col("below") - F.col("own"), F.lit(500.0)), F.lit(-500.0))
         trust = F.lit(1.0) if d == depth else 1 / (1 + F.exp(gap))
         code = F.col("own") if d == depth else F.col("own") - F.log(F.lit(2.0)) + F.log1p(F.exp(gap))
+        code = F.when(F.col("zeros") + F.col("ones") > 0, code).otherwise(0.0)
         seen = summed.withColumn("own", own).select("context", "node", "zeros", "ones", trust.alias("trust"), code.alias("code")).checkpoint()
         levels.append(seen)
     return levels
 
 
-def slot(depth: int, context: np.ndarray, node: np.ndarray) -> np.ndarray:
-    key = (context.astype(np.uint64) << np.uint64(8) | node.astype(np.uint64)) + np.uint64((depth + 1) * 0x51B54A32D192ED03 & 0x7FFFFFFFFFFFFFFF)
-    key = (key ^ key >> np.uint64(31)) * _ODD
-    return (key ^ key >> np.uint64(29)) * _ODD >> np.uint64(64 - (SLOTS - 1).bit_length())
-
-
-def fit(docs: DataFrame, depth: int = DEPTH) -> np.ndarray:
-    """The model: for each slot the chance of a 1 and the trust in it (zero where nothing was seen)."""
-    levels = tree(gram_counts(docs, depth).checkpoint(), depth)
-
-    def placed(level: DataFrame, d: int) -> DataFrame:
-        place = F.arrow_udf(lambda c, n: pa.array(slot(d, c.to_numpy(), n.to_numpy()).astype(np.int32)), "int")
-        return level.select(place("context", "node").alias("slot"), "zeros", "ones", (F.col("trust") * (F.col("zeros") + F.col("ones"))).alias("trusted"))
-
-    nodes = reduce(DataFrame.union, (placed(x, depth - k) for k, x in enumerate(levels)))
-    total = F.sum("zeros") + F.sum("ones")
-    rows = nodes.groupBy("slot").agg(((F.sum("ones") + 0.5) / (total + 1)).cast("float").alias("one"), (F.sum("trusted") / total).cast("float").alias("trust")).toArrow()
-    model = np.zeros((2, SLOTS), np.float32)
-    at = rows["slot"].to_numpy()
-    model[0, at], model[1, at] = rows["one"].to_numpy(), np.maximum(rows["trust"].to_numpy(), 1e-7)
-    return model
-
-
-def log2_chances(model: np.ndarray, grams: np.ndarray, depth: int = DEPTH) -> np.ndarray:
-    """log2 of the chance of each gram's last byte after the bytes before it."""
-    total = np.zeros(len(grams))
-    byte, context = grams & np.uint64(255), grams >> np.uint64(8)
-    for k in range(8):
-        node = np.uint64(1 << k) | byte >> np.uint64(8 - k)
-        chance, known = np.full(len(grams), 0.5), np.zeros(len(grams), bool)
-        for d in range(depth, -1, -1):
-            at = slot(d, context & np.uint64((1 << 8 * d) - 1), node)
-            one, trust = model[0, at], model[1, at]
-            mixed = np.where(known, trust * one + (1 - trust) * chance, one)
-            chance = np.where(trust > 0, mixed, chance)
-            known |= trust > 0
-        total += np.log2(np.where(byte >> np.uint64(7 - k) & np.uint64(1), chance, 1 - chance))
-    return total
-
-
-class Coder:
-    """`log2_chances` with a memory for grams met before."""
-
-    def __init__(self, model: np.ndarray, depth: int):
-        self.model, self.depth = model, depth
-        self.gram = np.full(1 << _CACHE_BITS, -1, np.int64).view(np.uint64)
-        self.value = np.zeros(1 << _CACHE_BITS)
+def gram_bits(grams: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """The grams (gram, n and any others) with `bits`, the code length of the last byte after the bytes before it."""
+    n = F.col("zeros") + F.col("ones")
+    own = (F.col("ones") + 0.5) / (n + 1)
+    # The chance of a 1 is `fixed` by the shorter contexts but for a share `left` to this one and the longer.
+    above = None
+    for d, level in enumerate(reversed(tree(grams, depth))):
+        if above is None:
+            level = level.select("*", F.lit(0.0).alias("fixed"), F.lit(1.0).alias("left"), F.lit(0.5).alias("chance"))
+        else:
+            shorter = F.col("context").bitwiseAND(F.lit((1 << 8 * (d - 1)) - 1))
+            level = level.withColumn("shorter", shorter).join(above.withColumnRenamed("context", "shorter"), ["shorter", "node"])
+        above = level.select(
+            "context",
+            "node",
+            (F.col("fixed") + F.col("left") * F.col("trust") * own).alias("fixed"),
+            (F.col("left") * (1 - F.col("trust"))).alias("left"),
+            F.when(n > 0, F.col("fixed") + F.col("left") * own).otherwise(F.col("chance")).alias("chance"),
+        )
+    chosen = F.when(F.col("bit") == 1, F.col("chance")).otherwise(1 - F.col("chance"))
+    rated = _choices(grams).join(above.select("context", "node", "chance"), ["context", "node"])
+    return rated.groupBy(*grams.columns).agg((-F.sum(F.log2(chosen))).alias("bits"))
+
+
+class Table:
+    """Values by gram, found by hash. Grams that meet in a place take the next free ones."""
+
+    def __init__(self, grams: np.ndarray, values: np.ndarray):
+        size = max(len(grams) * 3 // 2, 1).bit_length()
+        self.shift = np.uint64(64 - size)
+        at = self._place(grams)
+        order, step = np.argsort(at), np.arange(len(grams))
+        place = np.maximum.accumulate(at[order] - step) + step
+        self.gram = np.full(max(1 << size, place.max(initial=0) + 1) + 1, _FREE)
+        self.value = np.full(len(self.gram), np.nan)
+        self.gram[place], self.value[place] = grams[order], values[order]
+
+    def _place(self, grams: np.ndarray) -> np.ndarray:
+        return (grams * _ODD >> self.shift).astype(np.int64)
 
     def __call__(self, grams: np.ndarray) -> np.ndarray:
-        at = grams * _ODD >> np.uint64(64 - _CACHE_BITS)
-        new = self.gram[at] != grams
-        if not new.any():
-            return self.value[at]
-        fresh = np.unique(grams[new])
-        value = log2_chances(self.model, fresh, self.depth)
-        place, last = np.unique(fresh * _ODD >> np.uint64(64 - _CACHE_BITS), return_index=True)
-        known = self.value[at]
-        self.gram[place], self.value[place] = fresh[last], value[last]
-        # Of grams that share a place one is remembered; the others are looked up among the new ones.
-        out, shut = np.where(new, self.value[at], known), new & (self.gram[at] != grams)
-        out[shut] = value[np.searchsorted(fresh, grams[shut])]
-        return out
+        """The grams' values; not a number for those without."""
+        at = self._place(grams)
+        held = self.gram[at]
+        wrong = np.flatnonzero((held != grams) & (held != _FREE))
+        while len(wrong):
+            at[wrong] += 1
+            held = self.gram[at[wrong]]
+            wrong = wrong[(held != grams[wrong]) & (held != _FREE)]
+        return self.value[at]
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -222,19 +219,28 @@ def score(docs: DataFrame, training: Column, depth: int = DEPTH) -> DataFrame:
     counts = word_counts(learned).checkpoint()
     n, v = (x or 0 for x in counts.agg(F.sum("c"), F.count("*")).first())
     common = {bytes(w): c for w, c in counts.where(F.col("c") * COMMON >= n).collect()}
-    shared = spark.sparkContext.broadcast((fit(learned, depth), common))
+    grams = gram_bits(gram_counts(docs, training, depth).checkpoint(), depth).checkpoint()
+    often = F.col("total") * COMMON_GRAMS >= (grams.agg(F.sum("total")).first()[0] or 0)
+    held = grams.where(often).select("gram", "bits").toArrow()
+    shared = spark.sparkContext.broadcast((Table(held["gram"].to_numpy().astype(np.uint64), held["bits"].to_numpy()), common))
     names = ["key", "doc_id", "word", "n", "n_tokens", "n_known", "n_bytes", "base", "bits"]
     types = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
     floor = n + v + 1
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known_words = shared.value
+        known_grams, known_words = shared.value
         rates = {w: (c, float(np.log10((c + 1) / floor))) for w, c in known_words.items()}
-        coder = Coder(model, depth)
         for batch, texts in _slices(batches):
             grams, begins = _grams(texts, depth)
-            bits = -np.add.reduceat(coder(grams), begins)
+            bits = known_grams(grams)
             sizes = np.diff(np.append(begins, len(grams)))
+            unknown = np.flatnonzero(np.isnan(bits))
+            if len(unknown):
+                # A gram is told from words by its leading space.
+                name = pc.binary_join_element_wise("", pa.array(grams[unknown].astype(np.int64)).cast(pa.string()), " ").cast(pa.binary())
+                given = {"key": np.repeat(batch["key"].to_numpy(), sizes)[unknown], "word": name, "n": np.ones(len(unknown), np.int64)}
+                yield pa.RecordBatch.from_arrays([pa.array(given[c], t) if c in given else pa.nulls(len(unknown), t) for c, t in zip(names, types, strict=True)], names)
+            bits = np.add.reduceat(np.nan_to_num(bits), begins)
             own, rest = [], ([], [], [])
             for key, doc_id, words, size, code in zip(batch["key"].to_pylist(), batch["doc_id"].to_pylist(), texts, sizes.tolist(), bits.tolist(), strict=True):
                 known, base = 0, 0.0
@@ -255,13 +261,18 @@ def score(docs: DataFrame, training: Column, depth: int = DEPTH) -> DataFrame:
 
     schema = "key long, doc_id long, word binary, n long, n_tokens long, n_known long, n_bytes long, base double, bits double"
     rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(rate, schema)
+    rare = grams.where(~often).select(F.concat(F.lit(" "), F.col("gram").cast("string")).cast("binary").alias("word"), F.lit(None).cast("long").alias("c"), F.col("bits").alias("code"))
     c = F.coalesce("c", F.lit(0))
-    rated = rows.join(counts, "word", "left").select(
-        *names[:2], *names[4:7], "bits", F.when(c > 0, F.col("n")).otherwise(0).alias("rare_known"), F.coalesce("base", F.col("n") * F.log10((c + 1) / F.lit(floor))).alias("base")
+    rated = rows.join(counts.select("word", "c", F.lit(None).cast("double").alias("code")).union(rare), "word", "left").select(
+        *names[:2],
+        *names[4:7],
+        F.coalesce("bits", "code").alias("bits"),
+        F.when(c > 0, F.col("n")).otherwise(0).alias("rare_known"),
+        F.when(F.col("code").isNull(), F.coalesce("base", F.col("n") * F.log10((c + 1) / F.lit(floor)))).alias("base"),
     )
     # Equal rows meet here: their sums are shared out again.
-    per = rated.groupBy("key").agg(F.count("n_tokens").alias("rows"), *(F.max(x).alias(x) for x in ("doc_id", "n_tokens", "n_known", "n_bytes", "bits")), F.sum("rare_known").alias("rare"), F.sum("base").alias("base"))
-    each = per.withColumn("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("rows"))))
+    per = rated.groupBy("key").agg(F.count("n_tokens").alias("rows"), *(F.max(x).alias(x) for x in ("doc_id", "n_tokens", "n_known", "n_bytes")), F.sum("rare_known").alias("rare"), F.sum("base").alias("base"), F.sum("bits").alias("all_bits"))
+    each = per.withColumn("bits", F.col("all_bits") / F.col("rows")).withColumn("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("rows"))))
     return each.select(
         "doc_id",
         "n_tokens",

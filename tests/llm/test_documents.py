@@ -191,15 +191,61 @@ def test_scores_match_plain_counts(spark, docs, folder, monkeypatch):
         w = tokens(texts[r.doc_id])
         assert (r.n_tokens, r.n_known) == (len(w), sum(x in count for x in w))
         assert math.isclose(r.base_score, sum(math.log10((count[x] + 1) / (n + v + 1)) for x in w), rel_tol=1e-9)
-    # Seen contexts give chances that sum to one, and known prose costs less than noise.
-    model = context_tree.fit(docs)
-    after = np.array([int.from_bytes(b"the ", "big") << 8 | b for b in range(256)], np.uint64)
-    assert math.isclose(float(np.sum(2 ** context_tree.log2_chances(model, after))), 1, rel_tol=1e-5)
-    assert np.allclose(context_tree.Coder(model, context_tree.DEPTH)(np.tile(after, 2)), np.tile(context_tree.log2_chances(model, after), 2))
+    # Chances sum to one, also with bytes never seen after these, and known prose costs less than noise.
+    after = spark.createDataFrame([(int.from_bytes(b"the ", "big") << 8 | b, 0, 0) for b in range(256)], "gram long, n long, total long")
+    grams = context_tree.gram_counts(docs, F.lit(True)).union(after).groupBy("gram").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    bits = context_tree.gram_bits(grams).join(after.select("gram"), "gram").select("bits").toArrow()["bits"].to_numpy()
+    assert len(bits) == 256 and math.isclose(float(np.sum(2**-bits)), 1, rel_tol=1e-9)
     cost = {r.doc_id: r.bits_per_byte for r in rows}
     assert cost[5] < 3 < cost[28]
 
 
+@pytest.mark.parametrize("common", [1, 1000, 1 << 22])
+def test_context_tree_equals_plain_weighting(spark, monkeypatch, common):
+    """Every context keeps counts of its own, however many there are, whether its grams are joined or sent along."""
+    monkeypatch.setattr(context_tree, "COMMON_GRAMS", common)
+    pick = random.Random(3)
+    # Made-up noise has many contexts; the last texts are not learned from.
+    texts = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=20_000)), prose(1, 300), prose(2, 50), "QUIET hills #!?", "", "".join(pick.choices("abcdxyz", k=300))]
+    depth = context_tree.DEPTH
+    steps = lambda t: [(data[i : i + depth], data[i + depth]) for data in [b"\n" * depth + t.lower().encode() + b"\n"] for i in range(len(data) - depth)]
+    path = lambda byte: [(1 << k | byte >> 8 - k, byte >> 7 - k & 1) for k in range(8)]
+    counts = [{} for _ in range(depth + 1)]
+    for context, byte in (x for t in texts[:3] for x in steps(t)):
+        for node, bit in path(byte):
+            for d in range(depth + 1):
+                counts[d].setdefault((context[depth - d :], node), [0, 0])[bit] += 1
+    trust, below = [{} for _ in counts], {}
+    for d in range(depth, -1, -1):
+        above = Counter()
+        for (context, node), (a, b) in counts[d].items():
+            own = math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+            gap = max(min(below[context, node] - own, 500), -500) if d < depth else -math.inf
+            trust[d][context, node] = 1 / (1 + math.exp(gap))
+            above[context[1:], node] += own + (math.log1p(math.exp(gap)) - math.log(2) if d < depth else 0)
+        below = above
+
+    def bits(context, byte):
+        total = 0
+        for node, bit in path(byte):
+            chance = None
+            for d in range(depth, -1, -1):
+                at = context[depth - d :], node
+                if at in counts[d]:
+                    a, b = counts[d][at]
+                    own = (b + 0.5) / (a + b + 1)
+                    chance = own if chance is None else trust[d][at] * own + (1 - trust[d][at]) * chance
+            chance = 0.5 if chance is None else chance
+            total -= math.log2(chance if bit else 1 - chance)
+        return total
+
+    given = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.bits_per_byte for r in context_tree.score(given, F.col("doc_id") < 3).collect()}
+    for k, t in enumerate(texts):
+        each = [bits(*x) for x in steps(t)]
+        assert math.isclose(got[k], sum(each) / len(each), rel_tol=1e-6)
+
+
 def test_sections_add_up_to_whole_texts(spark):
     # Made-up texts: words and line feeds that tokens may join, accents, and long runs.
     texts = ["one\n\n\ntwo three\n", "é\nà la carte", "\n", "x" * 5000 + "\n" + " " * 5000, "", None]
