@@ -42,10 +42,38 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+_IBAN_START = re.compile(r"\b[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9]{4})")
 _NATIONAL = re.compile(r"(?<![\w+.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![\w-])")
 _DIGIT = re.compile(r"[0-9]")
 
+# Characters of an account number by country; for other countries every length is tried.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO",
+        16: "BE",
+        18: "DK FI FK FO GL NL SD",
+        19: "MK SI",
+        20: "AT BA EE KZ LT LU MN XK",
+        21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA",
+        23: "AE GI IL IQ OM SO TL",
+        24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST",
+        26: "IS TR",
+        27: "BI DJ FR GR IT MC MR SM",
+        28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA",
+        30: "JO KW MU YE",
+        31: "MT SC",
+        32: "LC",
+        33: "RU",
+    }.items()
+    for country in countries.split()
+}
+# The rest of an account number by its length: groups of four and what is left over.
+_IBAN_REST = {n: re.compile(rf"(?: ?[A-Z0-9]{{4}}){{{(n - 4) // 4}}}" + (rf" ?[A-Z0-9]{{{n % 4}}}" if n % 4 else "") + r"\b") for n in range(34, 14, -1)}
+
 
 def luhn(digits: str) -> bool:
     """Whether the last digit is the Luhn check digit of the others."""
@@ -71,6 +99,21 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", start)
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers whose check digits hold, each cut to its own length, as words or numbers may follow."""
+    done = 0
+    for m in _IBAN_START.finditer(text):
+        if m.start() < done:
+            continue
+        own = IBAN_LENGTHS.get(m[0][:2])
+        for n in [own] if own else _IBAN_REST:
+            rest = _IBAN_REST[n].match(text, m.end())
+            if rest and mod97((m[0] + rest[0]).replace(" ", "")):
+                done = rest.end()
+                yield m.start(), done
+                break
+
+
 def _digits(text: str) -> str:
     return "".join(_DIGIT.findall(text))
 
@@ -88,9 +131,7 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
     for m in _PHONE.finditer(text):
         if 10 <= len(_digits(m[0])) <= 15:
             yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        if 15 <= len(account := m[0].replace(" ", "")) <= 34 and mod97(account):
-            yield "iban", *m.span()
+    yield from (("iban", *span) for span in _accounts(text))
     for m in _NATIONAL.finditer(text):
         yield "national_phone", *m.span()
 

@@ -102,6 +102,11 @@ def test_personal_data(spark, folder):
     assert personal_data.redact("é me@x.org!") == "é <EMAIL>!"
     assert [s[0] for s in personal_data.spans("IBAN GB82 WEST 1234 5698 7654 32")] == ["iban"]
     assert personal_data.spans("GB82 WEST 1234 5698 7654 33") == []
+    accounts = ("ES91 2100 0418 4502 0005 1332", "BE68539007547034", "AT61 1904 3002 3457 3201", "GB82 WEST 1234 5698 7654 32")
+    for account in accounts:
+        for before, after in (("", " BIC CAIXESBB"), ("REF AB12 3456 ", " 2024 EUR"), ("", " " + accounts[0])):
+            text = f"IBAN {before}{account}{after}"
+            assert [text[a:b] for k, a, b, _ in personal_data.spans(text) if k == "iban"] == [account, *[x for x in accounts if x in after]]
     pattern = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
     for odd in ("@", "a@b", "a@b.c@d.e", "a@@b.c", "x@y.z.@q.r", "a@b..c d@e.f"):
         assert list(personal_data._emails(odd)) == [m.span() for m in re.finditer(pattern, odd)]
