@@ -1,6 +1,7 @@
 """Finding benchmark passages in documents, also with some characters changed.
 
-Benchmark items are cut into overlapping windows. A window of n bytes with at most e edits keeps
+Benchmark items are cut into overlapping windows, long ones for items copied with edits and short
+ones for excerpts: an unchanged excerpt of `WINDOW` * 3 / 4 bytes holds a whole short window. A window of n bytes with at most e edits keeps
 at least n - Q + 1 - Q * e of its Q-byte grams (the q-gram lemma), and all of them lie within e
 neighbouring diagonals: differences between the gram's place in the document and in the window.
 Shared grams are therefore counted in overlapping bands of diagonals. Bands that reach the bound
@@ -63,10 +64,11 @@ class Index:
         windows, owner = [], []
         for item, text in items:
             whole = normal(text)
-            starts = {*range(0, max(len(whole) - WINDOW, 0), WINDOW // 2), max(len(whole) - WINDOW, 0)}
-            if len(whole) >= Q:
-                windows += [whole[s : s + WINDOW] for s in sorted(starts)]
-                owner += [item] * len(starts)
+            for width in (WINDOW, WINDOW // 2) if len(whole) >= WINDOW * 3 // 4 else (WINDOW,):
+                starts = {*range(0, max(len(whole) - width, 0), width // 2), max(len(whole) - width, 0)}
+                if len(whole) >= Q:
+                    windows += [whole[s : s + width] for s in sorted(starts)]
+                    owner += [item] * len(starts)
         size = np.array([len(w) for w in windows], np.int64)
         edits = np.minimum((size * MAX_EDITS).astype(np.int64), (size - Q) // Q)
         each = [grams(np.frombuffer(w, np.uint8)) for w in windows]

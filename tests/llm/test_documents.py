@@ -166,7 +166,15 @@ def test_benchmark_search_finds_evenly_spread_edits():
         most = int(index.edits[0])
         places = {decontamination.Q + k * (decontamination.Q + 1) for k in range(most)}
         changed = "".join("#" if k in places else c for k, c in enumerate(item))
-        assert decontamination._search(index, [changed.encode()]) == [{1: [most]}]
+        assert most in decontamination._search(index, [changed.encode()])[0].get(1, [])  # the whole item
+
+
+def test_benchmark_search_finds_excerpts():
+    for n in (25, 40, 90):
+        item = decontamination.normal(prose(960 + n, n))
+        index, size = decontamination.Index.of([(1, item.decode())]), decontamination.WINDOW * 3 // 4
+        texts = [b"## " + item[k : k + size] + b" ##" for k in range(len(item) - size + 1)]
+        assert len(texts) > 1 and all(x[1].count(0) for x in decontamination._search(index, texts))
 
 
 def test_copies_follow_the_weights(spark, docs):
