@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import context_tree, decontamination, near_duplicates, personal_data, quality_classifier, quality_rules, source_mixing, token_counts, url_filters
+from shopflow.llm import context_tree, decontamination, near_duplicates, personal_data, quality_classifier, quality_rules, repeated_passages, source_mixing, token_counts, url_filters
 from shopflow.sources.tables import scratch_root, table_path
 
 
@@ -77,3 +77,11 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and the smallest id among its near-duplicates."""
     return near_duplicates.near_duplicates(read(spark, data_dir, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's size, how much of it repeats earlier text, and a digest of the rest."""
+    cut = repeated_passages.without_repeats(read(spark, data_dir, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["stop"] - r["start"])
+    kept = cut.select("doc_id", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept")
+    return kept.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
