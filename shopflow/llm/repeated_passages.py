@@ -206,7 +206,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     found = new_scratch_dir(spark, "repeated-phrases")
     _judged(texts.select("doc", "same", "text").mapInArrow(_phrases, ROWS)).write.parquet(found)
     phrases = spark.read.parquet(found)
-    shared = texts.select("doc", "same", "text").join(_spans(phrases.where(F.col("kind") == SHARED)), ["doc", "same"])
+    # With the same columns as below, so that texts are shuffled once for both joins.
+    shared = texts.join(_spans(phrases.where(F.col("kind") == SHARED)), ["doc", "same"])
     suffixes = _judged(shared.mapInArrow(_suffixes, ROWS))
     repeated = phrases.union(suffixes).where(F.col("kind") == REPEATED)
 
