@@ -9,6 +9,7 @@ delta to the stored table by key, so reruns never add repeated rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
@@ -63,6 +64,20 @@ def rows_of_days(raw: DataFrame, first: dt.date, last: dt.date, cfg: ModelConfig
     return raw.where((F.col("event_timestamp") >= begin) & (F.col("event_timestamp") < end))
 
 
+def rows_of_dates(raw: DataFrame, days: Sequence[dt.date | None], cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Export rows hit on any of the given local days (None: without a time), by time ranges that reach the scan."""
+    time, chosen = F.col("event_timestamp"), F.lit(False)
+    runs: list[list[dt.date]] = []
+    for day in sorted({d for d in days if d}):
+        if runs and day - runs[-1][-1] == dt.timedelta(days=1):
+            runs[-1].append(day)
+        else:
+            runs.append([day])
+    for run in runs:
+        chosen |= (time >= day_start(run[0], cfg)) & (time < day_start(run[-1] + dt.timedelta(days=1), cfg))
+    return raw.where(chosen | time.isNull() if None in days else chosen)
+
+
 def unseen_sessions(fresh: DataFrame, lookback: DataFrame) -> DataFrame:
     """Fresh sessions with no look-back row of the same key."""
     return fresh.join(lookback.select(*SESSION_KEY), SESSION_KEY, "left_anti")

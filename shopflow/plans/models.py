@@ -1,4 +1,8 @@
-"""Model jobs: events, pages, visits, sessions and users over a data folder's export."""
+"""Model jobs: events, pages, visits, sessions and users over a data folder's export.
+
+The events and sessions models are stored with the version of the export and the configuration they
+were built from. Jobs that need them read the stored table while it is current, and build the model otherwise.
+"""
 
 from __future__ import annotations
 
@@ -11,12 +15,24 @@ from shopflow.operators import sessions as ss
 from shopflow.plans.common import job_table, raw_events
 from shopflow.schemas import EVENTS_ALL_COLUMNS
 from shopflow.sources.export import read_event_shards
-from shopflow.sources.tables import overwrite_partitions, table_path
+from shopflow.sources.stored import covers, input_version, read_stored, replace_partitions
+from shopflow.sources.tables import table_path
+
+
+def _built_from(spark: SparkSession, data_dir: str, cfg: ModelConfig) -> dict:
+    return {"export": input_version(spark, table_path(data_dir, "raw_events")), "config": repr(cfg)}
+
+
+def _current(spark: SparkSession, data_dir: str, name: str, cfg: ModelConfig) -> DataFrame | None:
+    """The stored model, if it was built from the export as it is now."""
+    table = job_table(spark, data_dir, name)
+    return read_stored(spark, table) if covers(spark, table) == _built_from(spark, data_dir, cfg) else None
 
 
 def events_frame(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The event model over the whole export, not stored."""
-    return ev.events_all(raw_events(spark, data_dir), cfg)
+    """The event model over the whole export: as stored while that is current, else built anew."""
+    stored = _current(spark, data_dir, "events_all", cfg)
+    return ev.events_all(raw_events(spark, data_dir), cfg) if stored is None else stored
 
 
 def flat_events(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -25,12 +41,9 @@ def flat_events(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT_C
 
 
 def sessions_frame(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The session model over the whole export, not stored."""
-    return ss.sessions(events_frame(spark, data_dir, cfg), cfg)
-
-
-def _stored(spark: SparkSession, table: str, columns) -> DataFrame:
-    return spark.read.parquet(table).withColumn("date_ist", F.col("date_ist").cast("date")).select(*columns)
+    """The session model over the whole export: as stored while that is current, else built anew."""
+    stored = _current(spark, data_dir, "sessions", cfg)
+    return ss.sessions(events_frame(spark, data_dir, cfg), cfg) if stored is None else stored
 
 
 def build_events_all(
@@ -38,11 +51,11 @@ def build_events_all(
 ) -> DataFrame:
     """Build the event model from the whole export and store it partitioned by local date.
 
-    A rerun replaces the dates it writes instead of appending to them.
+    A rerun replaces the whole table instead of appending to it.
     """
     table = table or job_table(spark, data_dir, "events_all")
-    overwrite_partitions(events_frame(spark, data_dir, cfg), table, ["date_ist"])
-    return _stored(spark, table, EVENTS_ALL_COLUMNS)
+    events = ev.events_all(raw_events(spark, data_dir), cfg)
+    return replace_partitions(events, table, ["date_ist"], built_from=_built_from(spark, data_dir, cfg), whole=True).select(*EVENTS_ALL_COLUMNS)
 
 
 def backfill_events_range(
@@ -60,10 +73,10 @@ def backfill_events_range(
     """
     table = table or job_table(spark, data_dir, "events_backfill")
     rebuilt = ev.events_all(read_event_shards(spark, table_path(data_dir, "raw_events"), start, end), cfg)
-    overwrite_partitions(rebuilt, table, ["date_ist"])
+    stored = replace_partitions(rebuilt, table, ["date_ist"], built_from={"shards": f"{start}-{end}"})
     # The produced dates lie within a few days of the shard range; the list is tiny.
     dates = [r[0] for r in rebuilt.select("date_ist").distinct().collect()]
-    return _stored(spark, table, EVENTS_ALL_COLUMNS).where(F.col("date_ist").isin(dates))
+    return stored.select(*EVENTS_ALL_COLUMNS).where(F.col("date_ist").isin(dates))
 
 
 def build_sessions(
@@ -74,8 +87,8 @@ def build_sessions(
     A configuration with other funnel steps needs a table of its own.
     """
     table = table or job_table(spark, data_dir, "sessions")
-    overwrite_partitions(sessions_frame(spark, data_dir, cfg), table, ["date_ist"])
-    return _stored(spark, table, ss.session_columns(cfg))
+    sessions = ss.sessions(events_frame(spark, data_dir, cfg), cfg)
+    return replace_partitions(sessions, table, ["date_ist"], built_from=_built_from(spark, data_dir, cfg), whole=True).select(*ss.session_columns(cfg))
 
 
 def filter_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,11 @@ from shopflow.functions import local_date
 from shopflow.operators import events as ev
 from shopflow.operators import merge as mg
 from shopflow.operators import pages as pg
-from shopflow.plans.common import job_table, raw_events, reuse
-from shopflow.plans.models import events_frame, flat_events
-from shopflow.sources.tables import exists, replace_table, write_model
+from shopflow.plans.common import job_table, raw_events
+from shopflow.plans.models import events_frame
+from shopflow.plans.session_index import session_index
+from shopflow.sources.stored import read_stored, replace_partitions, version
+from shopflow.sources.tables import write_model
 
 
 def build_all_pages(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -47,29 +49,27 @@ def refresh_pages_incremental(
     """Rebuild the visits of all sessions that start on the local dates `start` to `end`, and return them.
 
     Sessions are taken whole, whatever midnight they cross, and their earlier visits in the stored
-    table, which is partitioned by the session's first date, are replaced. Whole rows are read only
-    from `start` to the last day that these sessions reach; session starts come from a narrow scan.
+    table, which is partitioned by the session's first date, are replaced. Rows are read only from
+    `start` to the last day that these sessions reach; session starts come from an index beside the
+    table, which takes in what was delivered since the last refresh.
     """
     table = table or job_table(spark, data_dir, "visits")
     key = mg.SESSION_KEY
-    spans = flat_events(spark, data_dir, cfg).dropna(subset=key).groupBy(*key).agg(F.min("event_ts").alias("first"), F.max("event_ts").alias("last"))
-    spans = spans.withColumn("session_date", local_date("first", cfg.zone)).where(F.col("session_date").between(F.lit(start), F.lit(end)))
-    chosen = reuse(spark, spans, "session-spans")
-    until = chosen.agg(F.max(local_date("last", cfg.zone))).first()[0] or end
+    chosen = session_index(spark, data_dir, f"{table}/sessions", cfg=cfg).where(F.col("session_date").between(F.lit(start), F.lit(end)))
+    until = chosen.agg(F.max(local_date("last_ts", cfg.zone))).first()[0] or end
     events = ev.events_all(mg.rows_of_days(raw_events(spark, data_dir), start, until, cfg), cfg)
     visits = pg.unique_pages(events.join(chosen.select(*key), key, "left_semi"), cfg)
     fresh = visits.join(chosen.select(*key, "session_date"), key).select(*visits.columns, "session_date")
-    if exists(spark, f"{table}/_SUCCESS"):
-        stored = spark.read.schema(fresh.schema).parquet(table)
+    touched = None
+    if version(spark, table):
+        stored = read_stored(spark, table)
         # Late events can give a session another first date than the one it is stored under.
         moved = stored.join(chosen.select(*key), key, "left_semi").select("session_date")
         inside = F.col("session_date").between(F.lit(start), F.lit(end))
         touched = moved.unionByName(stored.where(inside).select("session_date")).distinct()
         kept = stored.where(~inside).join(touched, "session_date", "left_semi").join(chosen.select(*key), key, "left_anti")
-        replace_table(spark, fresh.unionByName(kept), table, ["session_date"], touched)
-    else:
-        write_model(fresh, table, ["session_date"])
-    refreshed = spark.read.schema(fresh.schema).parquet(table)
+        fresh = fresh.unionByName(kept)
+    refreshed = replace_partitions(fresh, table, ["session_date"], touched)
     return refreshed.where(F.col("session_date").between(F.lit(start), F.lit(end))).select(*visits.columns)
 
 

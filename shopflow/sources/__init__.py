@@ -1,10 +1,10 @@
 """Readers and writers: export shards, stored models and the sessions store."""
 
-from shopflow.sources.export import read_raw_events, read_event_shards, read_session_store, read_model
+from shopflow.sources.export import read_raw_events, read_event_shards, read_session_store
+from shopflow.sources.stored import read_stored, replace_partitions
 from shopflow.sources.tables import (
     write_model,
     overwrite_partitions,
-    replace_table,
     scratch_root,
     new_scratch_dir,
 )
@@ -13,10 +13,10 @@ __all__ = [
     "read_raw_events",
     "read_event_shards",
     "read_session_store",
-    "read_model",
+    "read_stored",
+    "replace_partitions",
     "write_model",
     "overwrite_partitions",
-    "replace_table",
     "scratch_root",
     "new_scratch_dir",
 ]

@@ -8,12 +8,12 @@ layout and into a pushed Parquet filter on a flat file.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.schemas import RAW_EVENT, SESSION
+from shopflow.sources.stored import read_stored, version
 
 
 def read_raw_events(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -40,17 +40,11 @@ def read_session_store(
 ) -> DataFrame:
     """Stored sessions, optionally only those dated `date_from`..`date_to` (inclusive).
 
-    The date test prunes `date_ist` partitions of a partitioned store.
+    `path` is a stored table or a plain Parquet one. The date test prunes `date_ist` partitions.
     """
-    df = spark.read.schema(SESSION).parquet(path)
+    df = read_stored(spark, path) if version(spark, path) else spark.read.schema(SESSION).parquet(path)
     if date_from is not None:
         df = df.where(F.col("date_ist") >= F.lit(date_from))
     if date_to is not None:
         df = df.where(F.col("date_ist") <= F.lit(date_to))
     return df.select(*SESSION.fieldNames())
-
-
-def read_model(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """A stored model table, keeping only `columns` so the scan reads nothing else."""
-    df = spark.read.parquet(path)
-    return df.select(*columns) if columns else df

@@ -1,4 +1,4 @@
-"""Writing model tables: partition-replacing writes, staged replacement and scratch folders.
+"""Writing model tables: partition-replacing writes, whole versions and scratch folders.
 
 Stored tables live under the shared folder named by `spark.checkpoint.dir`, which every
 executor can reach, unless the caller passes explicit paths.
@@ -63,29 +63,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
-def replace_table(
-    spark: SparkSession, staged: DataFrame, path: str, partition_by: Sequence[str], touched: DataFrame | None = None
-) -> DataFrame:
-    """Write `staged` to a staging folder, then replace the touched partitions of `path`.
-
-    `staged` must hold the complete new contents of every partition it touches. Staging
-    first means the old table is never read while it is being replaced, and a stop during
-    the final copy is repaired by rerunning the job, which rewrites the same partitions.
-    `touched` lists all partition values that change: those without staged rows become empty.
-    """
-    stage = f"{path}.__staging__/{uuid.uuid4().hex[:12]}"
-    write_model(staged, stage, partition_by)
-    contents = spark.read.schema(staged.schema).parquet(stage)
-    # Partition values only: a few dates.
-    emptied = [] if touched is None else touched.join(contents, list(partition_by), "left_anti").dropna().collect()
-    overwrite_partitions(contents, path, partition_by)
-    for row in emptied:
-        folder = "/".join(f"{c}={row[c]}" for c in partition_by)
-        spark.createDataFrame([], contents.drop(*partition_by).schema).write.mode("overwrite").parquet(f"{path}/{folder}")
-    remove_own_folder(spark, stage)
-    return spark.read.parquet(path)
-
-
 def newest_version(spark: SparkSession, path: str) -> str | None:
     """Folder of the newest finished version of a table that `add_version` writes; None without one."""
     jvm = spark.sparkContext._jvm

@@ -14,8 +14,8 @@ from shopflow.operators import propensity as pp
 from shopflow.operators import sessions as ss
 from shopflow.plans import incremental, models, nightly, quality
 from shopflow.plans.models import events_frame
-from shopflow.schemas import SESSION, SESSION_COLUMNS
-from shopflow.sources.tables import replace_table
+from shopflow.schemas import SESSION_COLUMNS
+from shopflow.sources.stored import read_stored, replace_partitions, version
 
 
 def _rows(df):
@@ -34,7 +34,7 @@ def test_new_users_are_added_once(spark, tiny, workdir):
     first = _rows(incremental.refresh_users_incremental(spark, tiny, **kw))
     assert first and _rows(incremental.refresh_users_incremental(spark, tiny, **kw)) == first
     incremental.refresh_users_incremental(spark, tiny, "2025-09-16", **kw)
-    users = spark.read.parquet(f"{workdir}/users")
+    users = read_stored(spark, f"{workdir}/users")
     assert users.where("added_on = '2025-09-15'").count() == len(first) < users.count()
     assert users.count() == users.select("user_id").distinct().count()
 
@@ -52,12 +52,12 @@ def test_date_left_by_its_only_session_is_emptied(spark, tiny, workdir):
     rows = spark.read.parquet(f"{tiny}/session_store.parquet").select(*SESSION_COLUMNS).dropDuplicates(mg.SESSION_KEY).limit(3)
     dates = [dt.date(2025, 9, d) for d in (1, 1, 2)]
     stored = spark.createDataFrame([r.asDict() | {"date_ist": d} for r, d in zip(rows.collect(), dates, strict=True)], rows.schema)
-    stored.write.partitionBy("date_ist").parquet(table)
+    replace_partitions(stored, table, ["date_ist"])
     moved = stored.where(F.col("date_ist") == dates[2]).withColumn("date_ist", F.lit(dt.date(2025, 9, 5)))
     for _ in range(2):
-        store = spark.read.schema(SESSION).parquet(table).select(*SESSION_COLUMNS)
-        replace_table(spark, mg.touched_partitions(store, moved), table, ["date_ist"], mg.touched_dates(store, moved))
-        got = spark.read.schema(SESSION).parquet(table).select("user_id", "ga_session_id", "date_ist")
+        store = read_stored(spark, table)
+        replace_partitions(mg.touched_partitions(store, moved), table, ["date_ist"], mg.touched_dates(store, moved))
+        got = read_stored(spark, table, ["user_id", "ga_session_id", "date_ist"])
         assert sorted(r.date_ist.day for r in got.collect()) == [1, 1, 5]
 
 
@@ -99,16 +99,33 @@ def test_events_rerun_replaces_dates(spark, tiny, workdir):
     n1 = models.build_events_all(spark, tiny, table=table).count()
     n2 = models.build_events_all(spark, tiny, table=table).count()
     assert n1 == n2
+    before = read_stored(spark, table)
     part = models.backfill_events_range(spark, tiny, "20250905", "20250906", table=table)
     assert part.count() > 0
-    assert spark.read.parquet(table).count() >= part.count()
+    dates = [r[0] for r in part.select("date_ist").distinct().collect()]
+    others = ~F.col("date_ist").isin(dates)
+    assert read_stored(spark, table).where(others).count() == before.where(others).count() > 0
+    assert {f for f in read_stored(spark, table).inputFiles() if "2025-09-10" in f} <= set(before.inputFiles())
+
+
+def test_reports_read_stored_models_only_while_current(spark, tiny, workdir):
+    raw = spark.read.parquet(f"{tiny}/raw_events.parquet")
+    raw.where("event_date < '20250920'").write.parquet(f"{workdir}/raw_events.parquet")
+    built = _rows(models.events_frame(spark, workdir).select("event_ts", "event_counter", "date_ist"))
+    assert not any("date_ist=" in f for f in models.events_frame(spark, workdir).inputFiles())
+    models.build_events_all(spark, workdir)
+    assert all("date_ist=" in f for f in models.events_frame(spark, workdir).inputFiles())
+    assert _rows(models.events_frame(spark, workdir).select("event_ts", "event_counter", "date_ist")) == built
+    raw.where("event_date = '20250920'").write.mode("append").parquet(f"{workdir}/raw_events.parquet")
+    assert models.events_frame(spark, workdir).count() > len(built)
 
 
 def test_nightly_restart_skips_finished_steps(spark, tiny, workdir):
     first = _rows(nightly.nightly_refresh(spark, tiny, root=f"{workdir}/n").select("step", "rows"))
     again = _rows(nightly.nightly_refresh(spark, tiny, root=f"{workdir}/n").select("step", "rows"))
-    assert first == again and len(first) == 5
-    users = spark.read.parquet(f"{workdir}/n/users")
+    assert first == again and len(first) == 7
+    assert version(spark, f"{workdir}/n/session_store") == 2
+    users = read_stored(spark, f"{workdir}/n/users")
     assert users.count() == users.select("user_id").distinct().count()
 
 
@@ -116,10 +133,8 @@ def test_nightly_run_matches_a_rebuild_of_its_days(spark, tiny, workdir):
     for day in ("2025-09-15", "2025-09-16"):
         nightly.nightly_refresh(spark, tiny, as_of=day, root=f"{workdir}/steps")
     nightly.nightly_refresh(spark, tiny, as_of="2025-09-16", root=f"{workdir}/once")
-    # Hits without a session id have no session to number visits through.
-    for table, named in (("events_all", "true"), ("events_mapped", "ga_session_id is not null")):
-        columns = [c for c, t in spark.read.parquet(f"{workdir}/once/{table}").dtypes if "<" not in t]
-        steps, once = (_rows(spark.read.parquet(f"{workdir}/{r}/{table}").where(f"date_ist >= '2025-09-13' and {named}").select(columns)) for r in ("steps", "once"))
+    for table in ("events_all", "events_mapped", "users"):
+        steps, once = (_rows(read_stored(spark, f"{workdir}/{r}/{table}")) for r in ("steps", "once"))
         assert steps == once
 
 

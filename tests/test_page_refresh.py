@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions import local_date
 from shopflow.plans import models, pages
+from shopflow.sources.stored import read_stored
 
 
 def test_refreshed_visits_equal_the_full_build(spark, small, workdir):
@@ -19,7 +20,7 @@ def test_refreshed_visits_equal_the_full_build(spark, small, workdir):
     # Adjoining ranges, one of them twice.
     for first, last in ((0, 1), (2, 3), (2, 3)):
         pages.refresh_pages_incremental(spark, small, days[first], days[last], table)
-    stored = spark.read.parquet(table).drop("session_date")
+    stored = read_stored(spark, table).drop("session_date")
     assert sorted(stored.select(sorted(stored.columns)).collect(), key=str) == expected
     # Some of these sessions go on after the last day.
     assert any(r.date_ist > days[3] for r in expected)
