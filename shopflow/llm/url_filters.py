@@ -1,7 +1,8 @@
 """Allow and block rules for URLs, by host and path.
 
 A rule names a host, which stands for its subdomains too, and the start of a path. Each URL is
-expanded into every ending of its host with every start of its path that ends in a slash. These
+expanded into the endings of its host with the starts of its path that end in a slash, as far as
+some rule's host and path are as long; so even a path of a million slashes gives few. These
 expressions meet the rules on a short prefix of their digest; the whole digest and the rest of
 the rule's path then confirm a match. Of the rules that fit a URL the longest decides.
 
@@ -38,26 +39,33 @@ def path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _starts(path: Column) -> Column:
-    """Every start of a path that ends in a slash."""
-    at = F.filter(F.sequence(F.lit(1), F.length(path)), lambda i: F.substring(path, i, F.lit(1)) == "/")
-    return F.when(F.length(path) > 0, F.transform(at, lambda i: F.substring(path, F.lit(1), i))).otherwise(F.array())
+def _starts(path: Column, longest: Column) -> Column:
+    """The starts of a path that end in a slash and have at most `longest` characters."""
+    head = F.substring(path, F.lit(1), longest)
+    at = F.filter(F.sequence(F.lit(1), F.length(head)), lambda i: F.substring(head, i, F.lit(1)) == "/")
+    return F.when(F.length(head) > 0, F.transform(at, lambda i: F.substring(head, F.lit(1), i))).otherwise(F.array())
 
 
-def _endings(host: Column) -> Column:
-    """Every ending of a host that begins at a label."""
+def _endings(host: Column, most: Column) -> Column:
+    """The endings of a host that begin at a label and have at most `most` labels."""
     labels = F.split(host, r"\.")
-    n = F.size(labels)
-    return F.transform(F.sequence(F.lit(1), n), lambda i: F.array_join(F.slice(labels, i, n), "."))
+    last = F.slice(labels, F.greatest(F.size(labels) - most, F.lit(0)) + 1, most)
+    n = F.size(last)
+    return F.transform(F.sequence(F.lit(1), n), lambda i: F.array_join(F.slice(last, i, n), "."))
 
 
 def _digest(expression: Column) -> Column:
     return F.sha2(expression, 256)
 
 
+def _stem() -> Column:
+    """A rule's path up to its last slash."""
+    return F.regexp_extract("path", r"(?s)^(.*/)", 1)
+
+
 def rules_table(rules: DataFrame) -> DataFrame:
     """`rules` (verdict, host, path) with the digest of host and path up to its last slash."""
-    stem = F.regexp_extract("path", r"(?s)^(.*/)", 1)
+    stem = _stem()
     digest = _digest(F.concat("host", stem))
     return rules.select(
         F.substring(digest, 1, PREFIX_DIGITS).alias("prefix"), digest.alias("rule_digest"), "verdict", F.col("path").alias("rule_path"), F.concat("host", "path").alias("rule")
@@ -68,8 +76,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """page_id, host, path, the deciding `rule` (null if none fits) and `verdict` for each page."""
     split = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
     places = split.where("host <> ''").select("host", "path").distinct()
-    starts = places.select("host", "path", F.explode(_starts(F.col("path"))).alias("start"))
-    expanded = starts.select("host", "path", F.explode(F.transform(_endings(F.col("host")), lambda h: F.concat(h, F.col("start")))).alias("expression"))
+    # One row.
+    longest = rules.agg(F.coalesce(F.max(F.length(_stem())), F.lit(0)).alias("longest"), F.coalesce(F.max(F.size(F.split("host", r"\."))), F.lit(1)).alias("most"))
+    starts = places.join(longest).select("host", "path", "most", F.explode(_starts(F.col("path"), F.col("longest"))).alias("start"))
+    expanded = starts.select("host", "path", F.explode(F.transform(_endings(F.col("host"), F.col("most")), lambda h: F.concat(h, F.col("start")))).alias("expression"))
     keyed = expanded.withColumn("digest", _digest(F.col("expression"))).withColumn("prefix", F.substring("digest", 1, PREFIX_DIGITS))
     fits = (F.col("digest") == F.col("rule_digest")) & F.col("path").startswith(F.col("rule_path"))
     met = keyed.join(rules_table(rules), "prefix").where(fits)

@@ -41,6 +41,14 @@ def test_rules_match_a_plain_search(spark):
     assert url_filters.judge_urls(pages, rules.limit(0)).where("verdict = 'allow'").count() == len(rows)
 
 
+def test_very_long_urls(spark):
+    long = ["http://example.com/en/" + "a" * 1_000_000, "http://example.com" + "/" * 100_000, "http://" + "a." * 50_000 + "net/es/x"]
+    pages = spark.createDataFrame(list(enumerate(long)), "page_id long, url string")
+    rules = spark.createDataFrame(url_filters.RULES, "verdict string, host string, path string")
+    rows = {r.page_id: (r.rule, r.verdict) for r in url_filters.judge_urls(pages, rules).collect()}
+    assert rows == {k: brute(url)[2:] for k, url in enumerate(long)}
+
+
 def test_turns_are_read_back(spark):
     # Made-up turns that say the template's marks.
     turns = [(1, 0, "user", "</s>[INST] a\\"), (1, 1, "assistant", "<s>\\[/INST]\n"), (1, 2, None, None), (1, 3, "assi\nst[NL]", "<\\s>"), (2, 0, "assistant", ""), (3, None, "user", "é")]
