@@ -8,7 +8,8 @@ first   to the section that holds its first byte,
 most    to the section that holds most of its bytes, the earlier one if tied,
 share   to each section in proportion to the bytes it holds.
 
-By each rule a text's counts add up to its number of tokens. Sections are lines with their line
+Long runs of white space are too much for the tokenizer's splitting, so each is encoded as the one
+piece it makes: without its last character, which may begin the next word. By each rule a text's counts add up to its number of tokens. Sections are lines with their line
 feed. Null and empty texts have no sections.
 """
 
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -29,6 +31,9 @@ RANKS = "byte_bpe_50k.tiktoken"
 # How the vocabulary's tokenizer splits text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A thousand or more characters of white space, as the pattern understands it.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
@@ -41,6 +46,22 @@ def encoder(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), size
 
 
+@lru_cache(maxsize=2)
+def _one_piece(encoding: tiktoken.Encoding) -> tiktoken.Encoding:
+    """The same tokens for white space that isn't split."""
+    return tiktoken.Encoding("space", pat_str=r"\s+", mergeable_ranks=encoding._mergeable_ranks, special_tokens={})
+
+
+def encoded(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The text's tokens, whatever white space it has."""
+    tokens, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        tokens += encoding.encode_ordinary(text[at : run.start()]) + _one_piece(encoding).encode_ordinary(text[run.start() : end])
+        at = end
+    return tokens + encoding.encode_ordinary(text[at:])
+
+
 def allocate(tokens: np.ndarray, sections: np.ndarray, end: int, rule: str) -> np.ndarray:
     """Tokens per section, given where tokens and sections begin (both from 0, ascending) and the text's end."""
     # Both kinds of edges cut the text into pieces, each of one token and one section.
@@ -69,7 +90,7 @@ def section_tokens(text: Column, rule: str = "first", ranks: str | None = None)
         for t in texts:
             if value := t.as_py():
                 data = np.frombuffer(value.encode(), np.uint8)
-                lengths = size[encoding.encode_ordinary(value)]
+                lengths = size[encoded(encoding, value)]
                 begins = np.concatenate([[0], np.flatnonzero(data[:-1] == 10) + 1])
                 n = allocate(np.cumsum(lengths) - lengths, begins, len(data), rule)
                 edge = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[np.append(begins, len(data))]
