@@ -6,8 +6,8 @@ mean by inverting it at a number made from the document's hash, so a rerun, or a
 again, draws the same. Copies then go to partitions and places by hash: a global shuffle.
 
 Null sources form a source of their own. Empty and null texts have no size, but are drawn at
-their source's mean like any other; a source of only such texts is kept once. Equal rows draw
-the same count, each for itself.
+their source's mean like any other. A source of only such texts is kept once, unless given weights
+leave it out. Equal rows draw the same count, each for itself. Texts may be of any length.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.plans.common import reuse
+
 # Without given weights a source weighs its size to this power: small sources gain, large ones yield.
 TEMPER = 0.7
 SEED = 17
@@ -38,10 +40,13 @@ def copies_table(docs: DataFrame, weights: Mapping[str, float] | None = None, te
         weight = F.coalesce(F.element_at(F.create_map(*given), F.coalesce("source", F.lit(""))), F.lit(0.0))
     weighed = sizes.withColumn("weight", weight)
     total = weighed.agg(F.sum("size").alias("all_size"), F.sum("weight").alias("all_weight"))
-    mean = F.when(F.col("size") > 0, F.col("weight") / F.col("all_weight") * F.col("all_size") / F.col("size")).otherwise(1.0)
+    # Null: no size to reach, but one copy of each.
+    mean = F.when(F.col("size") > 0, F.col("weight") / F.col("all_weight") * F.col("all_size") / F.col("size"))
+    if weights is not None:
+        mean = F.when(F.col("weight") == 0, 0.0).otherwise(mean)
     means = weighed.join(total).select("source", mean.alias("mean"))
     # Beyond ten deviations and thirty more, the chance is below what a double can show.
-    steps = F.sequence(F.lit(0), (F.col("mean") + 10 * F.sqrt("mean") + 30).cast("int"))
+    steps = F.sequence(F.lit(0), F.coalesce(F.col("mean") + 10 * F.sqrt("mean") + 30, F.lit(0)).cast("int"))
     rows = means.select("source", "mean", F.explode(steps).alias("k"))
     # ln(k!) by Stirling's series from 10 upwards, exactly below.
     x = F.col("k") + 1.0
@@ -51,12 +56,13 @@ def copies_table(docs: DataFrame, weights: Mapping[str, float] | None = None, te
     listed = rows.groupBy("source", "mean").agg(F.array_sort(F.collect_list(F.struct("k", chance.alias("p")))).alias("chances"))
     # Running sums, as (sums so far).
     upto = F.aggregate("chances", F.array(F.lit(0.0)), lambda a, c: F.array_append(a, F.element_at(a, -1) + c["p"]))
-    return listed.select("source", "mean", F.slice(upto, 2, 1 << 30).alias("upto"))
+    return listed.select("source", "mean", F.when(F.col("mean").isNull(), F.array(F.lit(0.0))).otherwise(F.slice(upto, 2, 1 << 30)).alias("upto"))
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, temper: float = TEMPER, seed: int = SEED) -> DataFrame:
     """The mix: the columns of `docs` and `copy_number` (from 1), which replaces a column of that name."""
-    table = copies_table(docs, weights, temper)
+    # Stored, so that Spark knows its size and needn't shuffle texts to join a small table.
+    table = reuse(docs.sparkSession, copies_table(docs, weights, temper), "source-copies")
     names = [c for c in docs.columns if c != COPY]
     identity = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
     rows = docs.select(

@@ -187,6 +187,11 @@ def test_copies_follow_the_weights(spark, docs):
         expected = 10_000 * math.exp(-2.25) * 2.25**k / math.factorial(k)
         assert abs(seen - expected) < 5 * math.sqrt(expected) + 5
     assert sorted(map(tuple, mix.collect())) == sorted(map(tuple, source_mixing.mix_sources(rows, {"big": 1, "small": 3}).collect()))
+    # A source without text is kept once, or not at all if the weights leave it out.
+    bare = rows.union(spark.range(30_000, 31_000).select("id", F.lit(""), F.lit("bare")))
+    copies = lambda mix: mix.where("source = 'bare'").groupBy("doc_id").count().groupBy("count").count().collect()
+    assert list(map(tuple, copies(source_mixing.mix_sources(bare)))) == [(1, 1000)]
+    assert copies(source_mixing.mix_sources(bare, {"big": 1, "small": 3})) == []
     assert source_mixing.mix_sources(docs).columns == [*docs.columns, "copy_number"]
     assert source_mixing.mix_sources(docs.limit(0)).count() == 0
 
@@ -272,6 +277,11 @@ def test_sections_add_up_to_whole_texts(spark):
             own = [r for r in got if r.doc_id == k]
             assert "".join((t or "")[r.start : r.end] for r in own) == (t or "")
             assert math.isclose(sum(r.n_tokens for r in own), len(encoding.encode_ordinary(t or "")), abs_tol=1e-6)
+    # Both ways give the same where the tokenizer can still split the text.
+    for space in (" ", "\n", "\t \u3000\x85"):
+        for t in (f"a{space * 1500}b", space * 1500, f"{space * 1500}!", f"x{space * 999}7{space * 2000}"):
+            assert token_counts.encoded(encoding, t) == encoding.encode_ordinary(t)
+    assert len(token_counts.encoded(encoding, " " * 1_000_000 + "end")) > 1
     crossing = lambda rule: token_counts.allocate(np.array([0, 3]), np.array([0, 4]), 9, rule).tolist()
     assert (crossing("first"), crossing("most")) == ([2, 0], [1, 1]) and np.allclose(crossing("share"), [7 / 6, 5 / 6])
 
