@@ -3,8 +3,8 @@
 Fixed rules drop texts that are too short or mostly repeated. The other measures have no
 cut-off that suits every language and site, so each (language, source) group gets its own:
 its quartiles, read from mergeable quantile sketches, widened by `Measure.reach` times the
-distance between them. Groups of fewer than `MIN_GROUP` texts use the merged sketch of their
-language, and failing that the one of all texts.
+distance between them. A group's quartiles are drawn towards those of its language, and these towards
+those of all texts, as if `PRIOR` of its texts were like the wider group: the fewer texts, the more.
 
 Nulls in language or source form groups of their own. A null or empty text has no words and
 fails the fixed rules; equal rows are judged alike, each for itself.
@@ -27,7 +27,7 @@ from shopflow.sources.tables import scratch_root
 MIN_WORDS = 20
 MAX_REPEATED = 0.30
 WINDOW = 8
-MIN_GROUP = 200
+PRIOR = 200
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_upper", "n_marks", "n_lines", "n_dup_lines", "n_repeat_words")
 
@@ -118,6 +118,16 @@ def _ratio(counts: Column, m: Measure) -> Column:
     return counts[m.top] / F.greatest(counts[m.bottom], F.lit(1))
 
 
+def _blended(measure: str, share: float) -> Column:
+    """A quantile of the group `own`, drawn towards those of `lang` and `every`."""
+    value = F.lit(None).cast("double")
+    for level in ("every", "lang", "own"):
+        n = F.col(f"{level}.n")
+        found = F.when(n > 0, F.kll_sketch_get_quantile_double(F.when(n > 0, F.col(f"{level}.{measure}")), F.lit(share)))
+        value = F.coalesce((found * n + value * PRIOR) / (n + PRIOR), found, value)
+    return value
+
+
 def limits(measured: DataFrame) -> DataFrame:
     """Per (lang, source): each measure's lower and upper limit, as `<measure>_low` and `<measure>_high`.
 
@@ -136,12 +146,7 @@ def limits(measured: DataFrame) -> DataFrame:
     joined = own.join(lang, F.col("own.lang").eqNullSafe(F.col("lang.lang"))).join(every)  # one row
     columns = []
     for m in MEASURES:
-        sketch = (
-            F.when(F.col("own.n") >= MIN_GROUP, F.col(f"own.{m.name}"))
-            .when(F.col("lang.n") >= MIN_GROUP, F.col(f"lang.{m.name}"))
-            .when(F.col("every.n") > 0, F.col(f"every.{m.name}"))
-        )
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high = (_blended(m.name, q) for q in (0.25, 0.75))
         room = F.greatest(high - low, F.lit(m.spread)) * m.reach
         columns += [(low - room).alias(f"{m.name}_low"), (high + room).alias(f"{m.name}_high")]
     # Stored, so that Spark knows the size and needn't shuffle texts to join a small table.
