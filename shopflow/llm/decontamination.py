@@ -7,9 +7,12 @@ neighbouring diagonals: differences between the gram's place in the document and
 Shared grams are therefore counted in overlapping bands of diagonals. Bands that reach the bound
 are aligned, within the band, and reported if e edits do suffice.
 
-Texts are compared as UTF-8 with A-Z lower-cased and white space made single spaces. The
-benchmark goes to the tasks in blocks of about `BLOCK_BYTES`, each tested against all documents.
-Null and empty texts match nothing, nor do items of under `Q` bytes.
+Texts are compared as UTF-8 with A-Z lower-cased and white space made single spaces. Tasks get the
+benchmark's texts and test their documents against one block of about `BLOCK_BYTES` after another,
+so they never hold more than one block's index, which takes some 85 times its text.
+
+Null and empty texts match nothing, nor do items of under `Q` bytes; items of under 32 bytes may be
+allowed one edit less than the others' share. Repeated rows are searched each for itself. Texts may be of any length.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 Q = 8
 WINDOW = 160
 MAX_EDITS = 0.10
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 1_000_000
 # Bytes of documents whose grams are looked up at once.
 SLICE_BYTES = 2_000_000
 # Pairs of window and text aligned together.
@@ -153,40 +156,58 @@ def _search(index: Index, texts: list[bytes]) -> list[dict[int, list[int]]]:
     return [{item: list(w.values()) for item, w in by_item.items()} for by_item in found]
 
 
-def passages(text: Column, index: Index) -> Column:
+Items = list[tuple[int | None, str | None]]
+
+
+def passages(text: Column, blocks: list[Items]) -> Column:
     """For a text column, the benchmark items found in it: item_id, windows matched and their fewest edits."""
+    held: dict[int, Index] = {}
+
+    def index(k: int) -> Index:
+        if k not in held:
+            held.clear()
+            held[k] = Index.of(blocks[k])
+        return held[k]
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("n_windows", pa.int32()), ("edits", pa.int32())]))
 
     @F.arrow_udf(MATCHES)
     def matched(column: pa.Array) -> pa.Array:
-        out, waiting, size = [], [], 0
-        for k, t in enumerate(column):
-            waiting.append(normal(t.as_py()))
-            size += len(waiting[-1])
-            if size >= SLICE_BYTES or k == len(column) - 1:
-                out += _search(index, waiting) if index.windows else [{} for _ in waiting]
-                waiting, size = [], 0
-        rows = ([{"item_id": i, "n_windows": len(w), "edits": min(w)} for i, w in x.items()] for x in out)
+        texts = [normal(t.as_py()) for t in column]
+        # Slices of the texts that are searched at once.
+        number = np.cumsum([len(t) for t in texts]) // SLICE_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(texts)]
+        found: list[dict[int, list[int]]] = [defaultdict(list) for _ in texts]
+        for k in range(len(blocks)):
+            for a, b in zip(cuts, cuts[1:], strict=False):
+                if index(k).windows and a < b:
+                    for own, more in zip(found[a:b], _search(index(k), texts[a:b]), strict=True):
+                        for item, edits in more.items():
+                            own[item] += edits
+        rows = ([{"item_id": i, "n_windows": len(w), "edits": min(w)} for i, w in x.items()] for x in found)
         return pa.array(rows, kind)
 
     return matched(text)
 
 
-def blocks(benchmark: DataFrame) -> list[Index]:
-    """The benchmark (item_id, text) as indexes of about `BLOCK_BYTES` of text each."""
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = 1 + size // BLOCK_BYTES
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n))
-    return [Index.of([tuple(r) for r in benchmark.where(part == k).select("item_id", "text").collect()]) for k in range(n)]
+def in_blocks(benchmark: DataFrame) -> list[Items]:
+    """The benchmark (item_id, text) in blocks of about `BLOCK_BYTES` of text."""
+    blocks: list[Items] = [[]]
+    size = 0
+    for item, text in benchmark.select("item_id", "text").toLocalIterator():
+        if size > BLOCK_BYTES:
+            blocks.append([])
+            size = 0
+        blocks[-1].append((item, text))
+        size += len(text or "")
+    return blocks
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, n_windows and edits for each benchmark item found in a document."""
-    found = F.concat(*(passages(F.col("text"), index) for index in blocks(benchmark)))
+    found = passages(F.col("text"), in_blocks(benchmark))
     return docs.select("doc_id", F.explode(found).alias("m")).select("doc_id", "m.*")
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage."""
-    found = F.concat(*(passages(F.col("text"), index) for index in blocks(benchmark)))
-    return docs.where(F.size(found) == 0)
+    return docs.where(F.size(passages(F.col("text"), in_blocks(benchmark))) == 0)

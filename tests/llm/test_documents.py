@@ -114,7 +114,7 @@ def test_personal_data(spark, folder):
     assert {(r.n_email, r.n_card, r.base_sha256, r.spans) for r in rows} == {(0, 0, hashlib.sha256(b"").hexdigest(), "")}
 
 
-def test_benchmark_passages_survive_edits(spark, docs):
+def test_benchmark_passages_survive_edits(spark, docs, monkeypatch):
     item, other = prose(100, 40), prose(200, 40)
     edited = item.replace("river", "rivers", 2).upper()
     rows = [(1, f"{prose(1, 50)}\n{item} {prose(2, 50)}"), (2, prose(3, 50) + " " + edited.replace(" ", "\n ")), (3, prose(4, 400)), (4, None), (5, "")]
@@ -122,6 +122,10 @@ def test_benchmark_passages_survive_edits(spark, docs):
     bench = spark.createDataFrame([(7, item), (8, other), (9, None), (10, "tiny")], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.edits for r in decontamination.benchmark_passages(given, bench).collect()}
     assert set(found) == {(1, 7), (2, 7)} and found[1, 7] == 0
+    with monkeypatch.context() as patch:
+        patch.setattr(decontamination, "BLOCK_BYTES", 10)
+        assert len(decontamination.in_blocks(bench)) > 1
+        assert {(r.doc_id, r.item_id): r.edits for r in decontamination.benchmark_passages(given, bench).collect()} == found
     assert {r.doc_id for r in decontamination.without_benchmark(given, bench).collect()} == {3, 4, 5}
     assert decontamination.without_benchmark(docs, bench.limit(0)).count() == docs.count()
 
