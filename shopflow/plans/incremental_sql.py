@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shopflow.plans.models_sql import EVENTS_ALL_SQL, SESSIONS_SQL, sessions_sql
+from shopflow.plans.models_sql import EVENTS_ALL_SQL
 from shopflow.schemas import SESSION_COLUMNS
 
 LOOKBACK_SESSIONS_SQL = """
@@ -13,10 +13,8 @@ RECENT_EVENTS_SQL = f"""
 SELECT * FROM ({EVENTS_ALL_SQL}) ea WHERE date_ist BETWEEN DATE '2025-09-12' AND DATE '2025-09-14'
 """
 
-FRESH_SESSIONS_SQL = sessions_sql(RECENT_EVENTS_SQL)
-
 UNSEEN_SESSIONS_SQL = f"""
-SELECT f.* FROM ({FRESH_SESSIONS_SQL}) f
+SELECT f.* FROM (SELECT * FROM fresh_sessions) f
 WHERE NOT EXISTS (SELECT 1 FROM ({LOOKBACK_SESSIONS_SQL}) l
                   WHERE l.user_id = f.user_id AND l.ga_session_id = f.ga_session_id)
 """
@@ -42,7 +40,7 @@ def _stitch_column(c: str) -> str:
 
 STITCH_SESSIONS_SQL = f"""
 SELECT {", ".join(_stitch_column(c) for c in SESSION_COLUMNS)}
-FROM ({FRESH_SESSIONS_SQL}) f JOIN ({LOOKBACK_SESSIONS_SQL}) s
+FROM (SELECT * FROM fresh_sessions) f JOIN ({LOOKBACK_SESSIONS_SQL}) s
   ON f.user_id = s.user_id AND f.ga_session_id = s.ga_session_id
 """
 
@@ -66,7 +64,7 @@ def _combine_column(c: str) -> str:
 
 STITCH_SESSIONS_COMBINE_SQL = f"""
 SELECT {", ".join(_combine_column(c) for c in SESSION_COLUMNS)}
-FROM ({FRESH_SESSIONS_SQL}) f JOIN ({LOOKBACK_SESSIONS_SQL}) s
+FROM (SELECT * FROM fresh_sessions) f JOIN ({LOOKBACK_SESSIONS_SQL}) s
   ON f.user_id = s.user_id AND f.ga_session_id = s.ga_session_id
 """
 
@@ -97,7 +95,7 @@ _GREATEST = [c for c in SESSION_COLUMNS if c == "session_end_ts" or c.startswith
 REPAIR_SESSION_STORE_SQL = f"""
 WITH r AS (
   SELECT {", ".join(SESSION_COLUMNS)}, 0 AS rebuilt FROM session_store
-  UNION ALL SELECT {", ".join(SESSION_COLUMNS)}, 1 FROM ({SESSIONS_SQL}) s),
+  UNION ALL SELECT {", ".join(SESSION_COLUMNS)}, 1 FROM (SELECT * FROM sessions) s),
 m AS (
   SELECT user_id, ga_session_id, {", ".join(f"max({c}) AS {c}" for c in _GREATEST)}
   FROM r GROUP BY 1, 2

@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import types as T
 
-from shopflow.plans.models_sql import events_all_sql, sessions_sql
+from shopflow.plans.models_sql import events_all_sql
 from shopflow.schemas import RAW_COLUMNS, RAW_EVENT
 
 
@@ -43,11 +43,9 @@ FROM (SELECT *, row_number() OVER (PARTITION BY payload ORDER BY received_at, li
 WHERE rn = 1
 """
 
-SESSIONS_WITH_INTRADAY_SQL = sessions_sql(
-    events_all_sql(
-        f"(SELECT {', '.join(RAW_COLUMNS)} FROM raw_events "
-        f"UNION ALL SELECT {', '.join(RAW_COLUMNS)} FROM ({FIRST_DELIVERIES_SQL}) fd)"
-    )
+EVENTS_WITH_INTRADAY_SQL = events_all_sql(
+    f"(SELECT {', '.join(RAW_COLUMNS)} FROM raw_events "
+    f"UNION ALL SELECT {', '.join(RAW_COLUMNS)} FROM ({FIRST_DELIVERIES_SQL}) fd)"
 )
 
 # Carts are paired with every purchase of their user here, which small tables allow.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from shopflow.operators.journeys import FUNNEL_STEPS
-from shopflow.plans.models_sql import EVENTS_ALL_SQL, SESSIONS_SQL, number_sql, param_sql
+from shopflow.plans.models_sql import EVENTS_ALL_SQL, number_sql, param_sql
 
 _KNOWN_SQL = f"SELECT * FROM ({EVENTS_ALL_SQL}) e WHERE user_id IS NOT NULL AND ga_session_id IS NOT NULL"
 
@@ -18,7 +18,7 @@ def _step_sql(k: int, step: str) -> str:
 
 
 FUNNEL_STEP_CONVERSION_SQL = f"""
-WITH s AS MATERIALIZED ({SESSIONS_SQL}), h AS MATERIALIZED ({_KNOWN_SQL}),
+WITH s AS MATERIALIZED (SELECT * FROM sessions), h AS MATERIALIZED ({_KNOWN_SQL}),
 {", ".join(_step_sql(k, step) for k, step in enumerate(FUNNEL_STEPS))},
 had AS (SELECT DISTINCT user_id, ga_session_id, event FROM h)
 """ + " UNION ALL ".join(
@@ -52,7 +52,7 @@ FROM followed GROUP BY term
 """
 
 ATTRIBUTED_REVENUE_BY_CAMPAIGN_SQL = f"""
-WITH s AS MATERIALIZED ({SESSIONS_SQL}),
+WITH s AS MATERIALIZED (SELECT * FROM sessions),
 touches AS (
   SELECT p.user_id, p.ga_session_id, coalesce(p.purchase_value, 0) AS worth, t.ep_source, t.ep_medium, t.ep_campaign,
     row_number() OVER (PARTITION BY p.user_id, p.ga_session_id ORDER BY t.session_start_ts DESC, t.ga_session_id DESC) AS from_last,

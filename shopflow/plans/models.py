@@ -148,11 +148,11 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return ss.session_funnel(pivot_event_details(spark, data_dir))
 
 
-def sessions_with_intraday(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Sessions over the daily export plus the intraday deliveries, each payload counted once.
+def events_with_intraday(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Events of the daily export plus the intraday deliveries, each payload counted once.
 
     Intraday lines are parsed with the export schema, invalid lines are skipped and
-    re-deliveries collapse to their first delivery, then both sources feed one session build.
+    re-deliveries collapse to their first delivery, then both sources feed one event model.
     """
     from shopflow.plans.common import intraday_lines
     from shopflow.schemas import RAW_COLUMNS
@@ -161,4 +161,9 @@ def sessions_with_intraday(spark: SparkSession, data_dir: str, cfg: ModelConfig
     parsed = parse_lines(intraday_lines(spark, data_dir))
     intraday = first_deliveries(parsed.where(F.col("reason").isNull())).select(*RAW_COLUMNS)
     combined = raw_events(spark, data_dir).select(*RAW_COLUMNS).unionByName(intraday)
-    return ss.sessions(ev.events_all(combined, cfg), cfg)
+    return ev.events_all(combined, cfg)
+
+
+def sessions_with_intraday(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Sessions over the daily export plus the intraday deliveries."""
+    return ss.sessions(events_with_intraday(spark, data_dir, cfg), cfg)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shopflow.plans.models_sql import EVENTS_ALL_SQL, SESSIONS_SQL, local_date_sql
+from shopflow.plans.models_sql import EVENTS_ALL_SQL, local_date_sql
 
 ORDERS_SQL = f"""
 WITH hits AS (
@@ -21,7 +21,7 @@ SELECT g.user_id, g.tid AS transaction_id, g.order_ts, {local_date_sql("g.order_
 FROM grouped g
 LEFT JOIN products p ON p.user_id IS NOT DISTINCT FROM g.user_id AND p.tid IS NOT DISTINCT FROM g.tid
   AND p.at IS NOT DISTINCT FROM g.at
-LEFT JOIN ({SESSIONS_SQL}) s ON s.user_id = g.user_id AND s.ga_session_id = g.ga_session_id
+LEFT JOIN (SELECT * FROM sessions) s ON s.user_id = g.user_id AND s.ga_session_id = g.ga_session_id
 """
 
 PRODUCTS_BOUGHT_TOGETHER_SQL = f"""

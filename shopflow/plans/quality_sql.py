@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shopflow.plans.models_sql import ALLOWED_SQL, EVENTS_ALL_SQL, SESSIONS_SQL, local_date_sql, param_sql
+from shopflow.plans.models_sql import ALLOWED_SQL, EVENTS_ALL_SQL, local_date_sql, param_sql
 
 DEDUPE_RAW_EVENTS_SQL = "SELECT *, count(*) AS copies FROM raw_events GROUP BY ALL"
 
@@ -74,7 +74,7 @@ FROM session_store s GROUP BY user_id, ga_session_id HAVING count(*) >= 2
 
 STORE_VS_EXPORT_GAPS_SQL = f"""
 WITH st AS (SELECT * FROM session_store WHERE date_ist BETWEEN DATE '2025-09-01' AND DATE '2025-09-12'),
-rb AS (SELECT * FROM ({SESSIONS_SQL}) s WHERE date_ist BETWEEN DATE '2025-09-01' AND DATE '2025-09-12'),
+rb AS (SELECT * FROM (SELECT * FROM sessions) s WHERE date_ist BETWEEN DATE '2025-09-01' AND DATE '2025-09-12'),
 sk AS (SELECT user_id, ga_session_id, count(*) AS n, max(session_end_ts) AS mx FROM st GROUP BY 1, 2)
 SELECT coalesce(sk.user_id, rb.user_id) AS user_id, coalesce(sk.ga_session_id, rb.ga_session_id) AS ga_session_id,
   CASE WHEN rb.user_id IS NULL THEN 'store_only'

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shopflow.plans.models_sql import ALLOWED_SQL, CHANNEL_SQL_TEMPLATE, EVENTS_ALL_SQL, SESSIONS_SQL, local_date_sql
+from shopflow.plans.models_sql import ALLOWED_SQL, CHANNEL_SQL_TEMPLATE, EVENTS_ALL_SQL, local_date_sql
 from shopflow.plans.pages_sql import _canon
 from shopflow.plans.users_sql import BUILD_USERS_SQL, CLASSIFY_USERS_SQL
 
@@ -35,14 +35,14 @@ SELECT device_category, count(*) AS sessions,
   count(*) FILTER (WHERE session_with_adds_to_cart = 1) AS add_to_cart,
   count(*) FILTER (WHERE session_with_checkouts = 1) AS checkout,
   count(*) FILTER (WHERE session_with_purchase = 1) AS purchase
-FROM ({SESSIONS_SQL}) s GROUP BY device_category
+FROM (SELECT * FROM sessions) s GROUP BY device_category
 """
 
 GEO_SALES_SQL = f"""
 SELECT country, region, count(*) AS sessions,
   count(*) FILTER (WHERE session_with_purchase = 1) AS purchasing_sessions,
   CAST(sum(coalesce(purchase_value, 0)) AS DOUBLE) AS revenue
-FROM ({SESSIONS_SQL}) s GROUP BY country, region
+FROM (SELECT * FROM sessions) s GROUP BY country, region
 """
 
 CAMPAIGN_PERFORMANCE_SQL = f"""
@@ -50,7 +50,7 @@ SELECT ep_source, ep_medium, ep_campaign,
   {CHANNEL_SQL_TEMPLATE.format(s="ep_source", m="ep_medium")} AS session_type,
   count(*) AS sessions, count(*) FILTER (WHERE session_with_purchase = 1) AS purchasing_sessions,
   CAST(sum(coalesce(purchase_value, 0)) AS DOUBLE) AS revenue
-FROM ({SESSIONS_SQL}) s GROUP BY ep_source, ep_medium, ep_campaign
+FROM (SELECT * FROM sessions) s GROUP BY ep_source, ep_medium, ep_campaign
 """
 
 USER_ACQUISITION_CHANNELS_SQL = f"""
@@ -60,7 +60,7 @@ FROM ({BUILD_USERS_SQL}) u GROUP BY traffic_source, traffic_medium
 """
 
 COHORT_RETENTION_WEEKLY_SQL = f"""
-WITH s AS ({SESSIONS_SQL}),
+WITH s AS (SELECT * FROM sessions),
 firsts AS (
   SELECT user_id, CAST(date_trunc('week', date_ist) AS DATE) AS cohort_week FROM (
     SELECT user_id, date_ist, row_number() OVER (PARTITION BY user_id ORDER BY session_start_ts, date_ist) AS rn FROM s) x
@@ -88,7 +88,7 @@ WITH b AS (
               WHEN session_duration_micros <= 600000000 THEN '1-10m'
               WHEN session_duration_micros <= 1800000000 THEN '10-30m'
               ELSE '30m+' END AS bucket
-  FROM ({SESSIONS_SQL}) s),
+  FROM (SELECT * FROM sessions) s),
 names AS (SELECT * FROM (VALUES ('0'), ('0-10s'), ('10-60s'), ('1-10m'), ('10-30m'), ('30m+')) v(bucket))
 SELECT n.bucket, count(b.bucket) AS sessions, count(b.bucket) / (SELECT count(*) FROM b) AS share
 FROM names n LEFT JOIN b USING (bucket) GROUP BY n.bucket
@@ -99,7 +99,7 @@ SELECT date_ist, session_type, count(*) AS sessions,
   count(*) FILTER (WHERE session_with_purchase = 1) AS purchasing_sessions,
   count(*) FILTER (WHERE session_with_purchase = 1) / count(*) AS conversion_rate,
   CAST(sum(coalesce(purchase_value, 0)) AS DOUBLE) AS revenue
-FROM ({SESSIONS_SQL}) s GROUP BY date_ist, session_type
+FROM (SELECT * FROM sessions) s GROUP BY date_ist, session_type
 """
 
 DAILY_ACTIVITY_SQL = f"""
@@ -112,12 +112,12 @@ FROM ({EVENTS_ALL_SQL}) ea GROUP BY date_ist
 NEW_VS_RETURNING_DAILY_SQL = f"""
 SELECT s.date_ist, coalesce(c.user_class, 'unknown') AS user_class, count(*) AS sessions,
   count(DISTINCT s.user_id) AS users
-FROM ({SESSIONS_SQL}) s LEFT JOIN ({CLASSIFY_USERS_SQL}) c ON s.user_id = c.user_id
+FROM (SELECT * FROM sessions) s LEFT JOIN ({CLASSIFY_USERS_SQL}) c ON s.user_id = c.user_id
 GROUP BY 1, 2
 """
 
 LANDING_PAGE_PERFORMANCE_SQL = f"""
-WITH buyers AS (SELECT DISTINCT user_id, ga_session_id FROM ({SESSIONS_SQL}) s WHERE session_with_purchase = 1)
+WITH buyers AS (SELECT DISTINCT user_id, ga_session_id FROM (SELECT * FROM sessions) s WHERE session_with_purchase = 1)
 SELECT u.page_location, count(*) AS landings, count(*) FILTER (WHERE u.exit_page = 1) AS bounces,
   count(*) FILTER (WHERE u.exit_page = 1) / count(*) AS bounce_rate,
   count(DISTINCT (u.user_id, u.ga_session_id)) FILTER (WHERE b.user_id IS NOT NULL) AS purchasing_sessions
@@ -159,7 +159,7 @@ SELECT date_ist, session_type, count(*) AS checkout_sessions,
   count(*) FILTER (WHERE session_with_purchase = 0) AS abandoned,
   count(*) FILTER (WHERE session_with_purchase = 0) / count(*) AS abandonment_rate,
   CAST(coalesce(sum(coalesce(checkout_value, 0)) FILTER (WHERE session_with_purchase = 0), 0) AS DOUBLE) AS abandoned_value
-FROM ({SESSIONS_SQL}) s WHERE session_with_checkouts = 1 GROUP BY date_ist, session_type
+FROM (SELECT * FROM sessions) s WHERE session_with_checkouts = 1 GROUP BY date_ist, session_type
 """
 
 REFERRER_HOSTS_SQL = f"""
@@ -189,7 +189,7 @@ WITH p AS (
   GROUP BY user_id, ga_session_id)
 SELECT s.session_type, p.entry_path, count(*) AS sessions,
   count(*) FILTER (WHERE s.session_with_purchase = 1) AS purchasing_sessions
-FROM p JOIN ({SESSIONS_SQL}) s ON p.user_id = s.user_id AND p.ga_session_id = s.ga_session_id
+FROM p JOIN (SELECT * FROM sessions) s ON p.user_id = s.user_id AND p.ga_session_id = s.ga_session_id
 GROUP BY 1, 2
 """
 
@@ -203,7 +203,7 @@ WITH s AS (
                           'source': ep_source, 'medium': ep_medium, 'campaign': ep_campaign}} END IGNORE NULLS)
       OVER (PARTITION BY user_id ORDER BY session_start_ts NULLS FIRST, ga_session_id
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS last_touch
-  FROM ({SESSIONS_SQL}) x),
+  FROM (SELECT * FROM sessions) x),
 c AS (
   SELECT *, CASE WHEN session_start_ts - last_touch.start_ts <= 30 * 86400000000 THEN last_touch END AS credit
   FROM s WHERE session_with_purchase = 1)

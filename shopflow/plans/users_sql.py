@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shopflow.plans.models_sql import EVENTS_ALL_SQL, SESSIONS_SQL
+from shopflow.plans.models_sql import EVENTS_ALL_SQL
 
 USER_ROLLUP_SQL = f"""
 SELECT user_id, count(DISTINCT ga_session_id) AS total_sessions, min(ga_session_id) AS min_session_id,
@@ -15,14 +15,14 @@ GROUP BY user_id
 BUILD_USERS_SQL = f"""
 SELECT r.first_touch_ts, r.first_visit_event_flag, r.user_id, s.ga_session_id, s.traffic_source,
   s.traffic_medium, s.traffic_name, s.device_category
-FROM ({USER_ROLLUP_SQL}) r JOIN ({SESSIONS_SQL}) s
+FROM ({USER_ROLLUP_SQL}) r JOIN (SELECT * FROM sessions) s
   ON r.user_id = s.user_id AND r.min_session_id = s.ga_session_id
 """
 
 ATTACH_FIRST_SESSION_SQL = f"""
 SELECT r.user_id, r.min_session_id, s.traffic_source, s.traffic_medium, s.traffic_name,
   s.device_category, s.session_type
-FROM ({USER_ROLLUP_SQL}) r JOIN ({SESSIONS_SQL}) s
+FROM ({USER_ROLLUP_SQL}) r JOIN (SELECT * FROM sessions) s
   ON r.user_id = s.user_id AND r.min_session_id = s.ga_session_id
 """
 

@@ -101,6 +101,42 @@ def test_sessions_first_event_funnel_and_channel(spark):
     assert row.session_duration_micros == 9
 
 
+def test_session_rows_worked_out_by_hand(spark):
+    """Two sessions of one user across midnight, and one of another user that only looks at products."""
+    midnight = 1757529000000000  # 2025-09-11 00:00 Asia/Kolkata
+    phone = {"category": "mobile", "web_info": {"browser": "Firefox"}}
+    india = {"country": "India", "region": "Kerala", "city": "Kochi"}
+    news = {"name": "(direct)", "medium": "email", "source": "news"}
+    tagged = [param(k, string=v) for k, v in (("source", "news"), ("medium", "email"), ("campaign", "autumn"), ("campaign_id", "7"))]
+    at = dict(device=phone, geo=india, traffic=news)
+    hits = [
+        event(midnight - 10, url=A, name="session_start", extra=tagged, **at),
+        event(midnight - 10, url=A, name="page_view", **at),
+        event(midnight - 4, url=B, name="add_to_cart", extra=[param("value", integer=5)], **at),
+        event(midnight + 6, url=B, name="add_to_cart", extra=[param("value", dbl=3.5)], **at),
+        event(midnight + 9, url=B, name="begin_checkout", **at),
+        event(midnight + 20, session=200, url=B, name="purchase", extra=[param("value", flt=2.0)], **at),
+        event(midnight + 30, user="u2", url=B, name="view_item"),
+        event(midnight + 31, user="u2", url=A, name="view_item"),
+        event(midnight + 99, user="u2", session=None, name="purchase"),
+    ]
+    rows = {(r.user_id, r.ga_session_id): r.asDict() for r in ss.sessions(ev.events_all(raw(spark, hits))).collect()}
+    none = dict.fromkeys(SESSION_COLUMNS)
+    steps = dict(session_with_item_view=0, session_with_purchase=0, session_with_adds_to_cart=0, session_with_checkouts=0)
+    place = dict(device_category="mobile", device_web_info_browser="Firefox", country="India", region="Kerala", city="Kochi", traffic_name="(direct)", traffic_medium="email", traffic_source="news")
+    # The page view sorts before the session start at the same moment, so the tags on the latter don't count.
+    first = none | steps | place | dict(user_id="u1", ga_session_id=100, event_counter=1, event="page_view", session_type="organic", landing_page=A, session_start_ts=midnight - 10, date_ist=dt.date(2025, 9, 10))
+    first |= dict(session_end_ts=midnight + 9, session_duration_micros=19, session_with_adds_to_cart=1, add_to_cart_value=5.0, session_with_checkouts=1)
+    second = none | steps | place | dict(user_id="u1", ga_session_id=200, event_counter=3, event="purchase", session_type="organic", landing_page=B, session_start_ts=midnight + 20, date_ist=dt.date(2025, 9, 11))
+    second |= dict(session_end_ts=midnight + 20, session_duration_micros=0, session_with_purchase=1, purchase_value=2.0)
+    third = none | steps | dict(user_id="u2", ga_session_id=100, event_counter=1, event="view_item", session_type="organic", landing_page=B, session_start_ts=midnight + 30, date_ist=dt.date(2025, 9, 11))
+    third |= dict(session_end_ts=midnight + 31, session_duration_micros=1, session_with_item_view=1)
+    assert rows == {("u1", 100): first, ("u1", 200): second, ("u2", 100): third}
+    funnel = ss.session_funnel(ev.pivot_event_details(ev.events_all(raw(spark, hits)))).where("user_id = 'u1' and ga_session_id = 100").first()
+    assert (funnel.session_max_ts, funnel.session_with_adds_to_cart, funnel.add_to_cart_value) == (midnight + 9, 1, 5.0)
+    assert (funnel.session_with_checkouts, funnel.checkout_value, funnel.session_with_purchase) == (1, None, 0)
+
+
 def _session(spark, **values):
     base = {c: None for c in SESSION_COLUMNS}
     base.update(

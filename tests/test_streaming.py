@@ -9,8 +9,8 @@ import os
 import duckdb
 from pyspark.sql import functions as F
 
-from shopflow.plans.intraday_sql import ABANDONED_CARTS_SQL, FIRST_DELIVERIES_SQL, SESSIONS_WITH_INTRADAY_SQL
-from shopflow.plans.models import sessions_frame, sessions_with_intraday
+from shopflow.plans.intraday_sql import ABANDONED_CARTS_SQL, EVENTS_WITH_INTRADAY_SQL, FIRST_DELIVERIES_SQL
+from shopflow.plans.models import events_with_intraday, sessions_frame
 from shopflow.plans.reports_sql import EVENT_COUNTS_SQL
 from shopflow.schemas import INTRADAY_LINE
 from shopflow.sources.tables import newest_version
@@ -104,8 +104,8 @@ def test_ingest_matches_sql(spark, small, workdir):
     assert result["equal"], result
 
 
-def test_sessions_with_intraday_matches_sql(spark, small):
-    result = compare(sessions_with_intraday(spark, small), SESSIONS_WITH_INTRADAY_SQL, small)
+def test_events_with_intraday_match_sql(spark, small):
+    result = compare(events_with_intraday(spark, small), EVENTS_WITH_INTRADAY_SQL, small)
     assert result["equal"], result
 
 
