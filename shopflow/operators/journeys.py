@@ -20,15 +20,20 @@ def _in_sessions(events: DataFrame) -> DataFrame:
     return events.where(F.col("user_id").isNotNull() & F.col("ga_session_id").isNotNull())
 
 
-def funnel_progress(events: DataFrame, sessions: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
+def funnel_hits(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
+    """What `funnel_progress` needs of the events: the times of each session's steps."""
+    return _in_sessions(events).where(F.col("event").isin(*steps)).select(*SESSION_KEY, "event", "event_ts").distinct()
+
+
+def funnel_progress(hits: DataFrame, sessions: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
     """One row per session and step: had the event at all, reached the step, and its wait.
 
     A step is reached at its earliest event not before the previous step was reached; a missed
     step ends the funnel. Steps are added one join at a time on the session key, so that a
-    session's events are aggregated, never gathered.
+    session's events are aggregated, never gathered. `hits` is the stored output of `funnel_hits`, as
+    each step reads its own part of it.
     """
     rows = sessions.select(*SESSION_KEY, "session_type")
-    hits = _in_sessions(events).where(F.col("event").isin(*steps)).select(*SESSION_KEY, "event", "event_ts").distinct()
     for k, step in enumerate(steps):
         own = hits.where(F.col("event") == step).select(*SESSION_KEY, F.col("event_ts").alias("_hit"))
         known = [c for c in rows.columns if c not in SESSION_KEY]
@@ -112,8 +117,10 @@ def search_term_performance(events: DataFrame) -> DataFrame:
     known = _in_sessions(events)
     term = param_value("event_params", "search_term", "string_value")
     searches = known.where(F.col("event").isin(*SEARCH_EVENTS)).select(*SESSION_KEY, "event_ts", term.alias("given"))
-    searches = searches.where(F.col("given").isNotNull()).withColumn("term", search_term(F.col("given")))
-    first = searches.where(F.col("term").isNotNull()).groupBy("term", *SESSION_KEY).agg(F.min("event_ts").alias("since"))
+    # Spelled after counting, as sessions repeat their searches.
+    given = searches.where(F.col("given").isNotNull()).groupBy("given", *SESSION_KEY).agg(F.min("event_ts").alias("since"))
+    spelled = given.withColumn("term", search_term(F.col("given"))).where(F.col("term").isNotNull())
+    first = spelled.groupBy("term", *SESSION_KEY).agg(F.min("since").alias("since"))
     steps = {"view_sessions": "view_item", "cart_sessions": "add_to_cart", "purchase_sessions": "purchase"}
     last = known.where(F.col("event").isin(*steps.values())).groupBy(*SESSION_KEY).agg(
         *(F.max(F.when(F.col("event") == e, F.col("event_ts"))).alias(f"_{e}") for e in steps.values())

@@ -183,14 +183,18 @@ def repaired_sessions(store: DataFrame, rebuilt: DataFrame, start: dt.date, end:
 
 
 def touched_dates(store: DataFrame, delta: DataFrame) -> DataFrame:
-    """Dates whose partitions the upsert changes: those of the delta and those its keys were stored under."""
-    moved = store.join(delta.select(*SESSION_KEY).distinct(), SESSION_KEY, "left_semi").select("date_ist")
+    """Dates whose partitions the upsert changes: those of the delta and those its keys were stored under.
+
+    A session id is its start in seconds, so a date's files hold a short range of ids, and the delta's
+    range lets the scan skip the files of other dates.
+    """
+    ids = delta.agg(F.min("ga_session_id"), F.max("ga_session_id")).first()
+    moved = store.where(F.col("ga_session_id").between(*map(F.lit, ids))).join(delta.select(*SESSION_KEY).distinct(), SESSION_KEY, "left_semi").select("date_ist")
     return one_row_per_key(delta).select("date_ist").unionByName(moved).distinct()
 
 
-def touched_partitions(store: DataFrame, delta: DataFrame) -> DataFrame:
-    """New contents of every date partition the upsert changes, and of no other partition."""
-    chosen = one_row_per_key(delta)
-    keys = chosen.select(*SESSION_KEY)
-    kept = store.join(touched_dates(store, delta), "date_ist", "left_semi").join(keys, SESSION_KEY, "left_anti")
-    return kept.select(*SESSION_COLUMNS).unionByName(chosen)
+def touched_partitions(store: DataFrame, delta: DataFrame, dates: Sequence[dt.date | None]) -> DataFrame:
+    """New contents of the date partitions `dates` that the upsert changes; no other partition is read."""
+    inside = F.col("date_ist").isin([d for d in dates if d])
+    kept = store.where(inside | F.col("date_ist").isNull() if None in dates else inside)
+    return upserted(kept, delta)

@@ -7,7 +7,7 @@ models' assumptions can be checked before a refresh.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.config import DEFAULT_CONFIG, ModelConfig
@@ -106,18 +106,10 @@ def validate_raw_events(raw: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> Da
     return rows.unionByName(repeats).select("check", F.col("rows").cast("long"))
 
 
-def quarantine_rows(raw: DataFrame) -> DataFrame:
-    """Rows unusable for sessions: no user id or no integer session id."""
-    sid = _session_id_entries()
-    has_sid = F.coalesce(F.exists(sid, lambda p: p["value"]["int_value"].isNotNull()), F.lit(False))
-    return raw.where(F.col("user_pseudo_id").isNull() | ~has_sid)
-
-
-def usable_rows(raw: DataFrame) -> DataFrame:
-    """Rows with a user id and an integer session id."""
-    sid = _session_id_entries()
-    has_sid = F.coalesce(F.exists(sid, lambda p: p["value"]["int_value"].isNotNull()), F.lit(False))
-    return raw.where(F.col("user_pseudo_id").isNotNull() & has_sid)
+def usable() -> Column:
+    """Whether an export row can be part of a session: it has a user id and an integer session id."""
+    has_sid = F.exists(_session_id_entries(), lambda p: p["value"]["int_value"].isNotNull())
+    return F.col("user_pseudo_id").isNotNull() & F.coalesce(has_sid, F.lit(False))
 
 
 def param_key_inventory(raw: DataFrame) -> DataFrame:

@@ -28,15 +28,13 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.late_event_report(raw_events(spark, data_dir))
 
 
-def validate_raw_events(
-    spark: SparkSession, data_dir: str, quarantine: str | None = None, usable: str | None = None
-) -> DataFrame:
-    """Counts per validation check; rows go on to one table, or to a quarantine if unusable for sessions."""
+def validate_raw_events(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Counts per validation check; rows are stored by whether they are `usable` for sessions, in one pass.
+
+    The partition `usable=false` of the table is the quarantine.
+    """
     raw = raw_events(spark, data_dir)
-    quarantine = quarantine or job_table(spark, data_dir, "raw_events_quarantine")
-    usable = usable or job_table(spark, data_dir, "raw_events_usable")
-    write_model(qa.quarantine_rows(raw), quarantine)
-    write_model(qa.usable_rows(raw), usable)
+    write_model(raw.withColumn("usable", qa.usable()), table or job_table(spark, data_dir, "raw_events_validated"), ["usable"])
     return qa.validate_raw_events(raw)
 
 

@@ -121,7 +121,8 @@ def traffic_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_step_conversion(spark: SparkSession, data_dir: str, steps: Sequence[str] = jn.FUNNEL_STEPS) -> DataFrame:
     """Per channel, how many sessions pass each of `steps` in order, and how long each step takes."""
-    progress = jn.funnel_progress(flat_events(spark, data_dir), sessions_frame(spark, data_dir), steps)
+    hits = reuse(spark, jn.funnel_hits(flat_events(spark, data_dir), steps), "funnel-hits")
+    progress = jn.funnel_progress(hits, sessions_frame(spark, data_dir), steps)
     return jn.funnel_step_conversion(reuse(spark, progress, "funnel"))
 
 

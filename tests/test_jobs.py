@@ -29,6 +29,18 @@ def test_upsert_rerun_leaves_store_unchanged(spark, tiny, workdir):
     assert first == second
 
 
+def test_upsert_reads_only_the_dates_it_changes(spark, tiny, workdir):
+    store = f"{workdir}/store"
+    incremental.ensure_store(spark, tiny, store)
+    stored = read_stored(spark, store)
+    delta = stored.where("date_ist = '2025-09-11'")
+    dates = [r[0] for r in mg.touched_dates(stored, delta).collect()]
+    assert dates == [dt.date(2025, 9, 11)]
+    plan = mg.touched_partitions(stored, delta, dates)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "PartitionFilters:" in line]
+    assert scans and all("date_ist" in line.split("PartitionFilters:")[1].split("PushedFilters:")[0] for line in scans)
+
+
 def test_new_users_are_added_once(spark, tiny, workdir):
     kw = dict(table=f"{workdir}/users", store_path=f"{workdir}/store")
     first = _rows(incremental.refresh_users_incremental(spark, tiny, **kw))
@@ -55,8 +67,7 @@ def test_date_left_by_its_only_session_is_emptied(spark, tiny, workdir):
     replace_partitions(stored, table, ["date_ist"])
     moved = stored.where(F.col("date_ist") == dates[2]).withColumn("date_ist", F.lit(dt.date(2025, 9, 5)))
     for _ in range(2):
-        store = read_stored(spark, table)
-        replace_partitions(mg.touched_partitions(store, moved), table, ["date_ist"], mg.touched_dates(store, moved))
+        incremental.apply_delta(spark, moved, table)
         got = read_stored(spark, table, ["user_id", "ga_session_id", "date_ist"])
         assert sorted(r.date_ist.day for r in got.collect()) == [1, 1, 5]
 
@@ -69,8 +80,8 @@ def test_refresh_reads_only_the_days_it_needs(spark, tiny):
 
 
 def test_validation_passes_usable_rows_on(spark, tiny, workdir):
-    quality.validate_raw_events(spark, tiny, quarantine=f"{workdir}/q", usable=f"{workdir}/u")
-    parts = [spark.read.parquet(f"{workdir}/{t}").count() for t in "qu"]
+    quality.validate_raw_events(spark, tiny, f"{workdir}/v")
+    parts = [spark.read.parquet(f"{workdir}/v/usable={t}").count() for t in ("true", "false")]
     assert min(parts) > 0 and sum(parts) == spark.read.parquet(f"{tiny}/raw_events.parquet").count()
 
 

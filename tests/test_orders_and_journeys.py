@@ -44,7 +44,7 @@ def test_funnel_takes_any_steps_in_order(spark):
     names = {1: ("scroll", "search", "purchase"), 2: ("search", "scroll"), 3: ("scroll", "scroll", "search")}
     rows = [event(START + k * MINUTE, name, session=s) for s, listed in names.items() for k, name in enumerate(listed)]
     events = flat(spark, rows)
-    progress = journeys.funnel_progress(events, ss.sessions(events), ["scroll", "search", "purchase", "click"])
+    progress = journeys.funnel_progress(journeys.funnel_hits(events, ["scroll", "search", "purchase", "click"]), ss.sessions(events), ["scroll", "search", "purchase", "click"])
     found = {r.step: (r.with_event, r.reached, r.step_rate, r.median_micros) for r in journeys.funnel_step_conversion(progress).collect()}
     assert found == {
         "scroll": (3, 3, 1.0, None),
