@@ -7,12 +7,15 @@ models' assumptions can be checked before a refresh.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.config import DEFAULT_CONFIG, ModelConfig
 from shopflow.functions import local_date, param_value
 from shopflow.operators.events import shard_date
+from shopflow.operators.merge import rows_of_days
 from shopflow.schemas import RAW_COLUMNS, SESSION_COLUMNS
 
 
@@ -225,3 +228,23 @@ def store_vs_export_gaps(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
         F.coalesce(F.col("stored_rows"), F.lit(0)).cast("long").alias("stored_rows"),
         (F.col("rebuilt_end") - F.col("max_stored_end")).alias("end_gap_micros"),
     )
+
+
+def tracking_alerts(raw: DataFrame, start: dt.date, end: dt.date, factor: float = 2, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Rows per event name and local day from `start` to `end`, next to the median of the seven days before.
+
+    'drop' or 'jump' marks a day that is off by more than `factor` and by more than chance gives rare events.
+    Names come from the rows, so a renamed tag falls silent under one name and appears under the other.
+    """
+    rows = rows_of_days(raw, start - dt.timedelta(days=7), end, cfg)
+    daily = rows.groupBy("event_name", local_date("event_timestamp", cfg.zone).alias("day")).agg(F.count("*").alias("n"))
+    # A name has one entry a day at most.
+    counts = daily.groupBy("event_name").agg(F.map_from_entries(F.collect_list(F.struct("day", "n"))).alias("by_day"))
+    on = lambda day: F.coalesce(F.try_element_at("by_day", day), F.lit(0).cast("long"))
+    dated = counts.select("event_name", "by_day", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date_ist"))
+    before = F.array_sort(F.transform(F.sequence(F.lit(1), F.lit(7)), lambda k: on(F.date_sub("date_ist", k))))
+    measured = dated.select("date_ist", "event_name", on(F.col("date_ist")).alias("events"), F.element_at(before, 4).alias("expected"))
+    events, expected = F.col("events"), F.col("expected")
+    by_chance = (events - expected) * (events - expected) <= 9 * F.greatest(expected, F.lit(1))
+    status = F.when(by_chance, "normal").when(events * factor < expected, "drop").when(events > expected * factor, "jump").otherwise("normal")
+    return measured.withColumn("status", status)

@@ -8,7 +8,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.functions import param_value
+from shopflow.operators import events as ev
 from shopflow.operators import quality as qa
+from shopflow.operators import session_ids as si
 from shopflow.plans.common import job_table, raw_events, session_store
 from shopflow.plans.models import flat_events, sessions_frame
 from shopflow.sources.tables import write_model
@@ -65,3 +68,27 @@ def store_vs_export_gaps(
     stored = session_store(spark, data_dir).where(in_range)
     rebuilt = sessions_frame(spark, data_dir).where(in_range)
     return qa.store_vs_export_gaps(stored, rebuilt)
+
+
+def tracking_alerts(
+    spark: SparkSession, data_dir: str, start: dt.date = dt.date(2025, 9, 8), end: dt.date = dt.date(2025, 9, 28), factor: float = 2
+) -> DataFrame:
+    """Days on which a tracked event fell silent or jumped."""
+    return qa.tracking_alerts(raw_events(spark, data_dir), start, end, factor)
+
+
+def restore_session_ids(spark: SparkSession, data_dir: str, timeout_minutes: int = 30, table: str | None = None) -> DataFrame:
+    """Store the allow-listed export rows with missing session ids restored, and return one row for each of those.
+
+    The stored rows have the columns of the export, so the models can be built from them.
+    """
+    table = table or job_table(spark, data_dir, "raw_events_restored")
+    write_model(si.restore_session_ids(ev.filter_events(raw_events(spark, data_dir)), timeout_minutes), table)
+    restored = spark.read.parquet(table).where("restored_from is not null")
+    return restored.select(
+        F.col("user_pseudo_id").alias("user_id"),
+        F.col("event_name").alias("event"),
+        F.col("event_timestamp").alias("event_ts"),
+        param_value("event_params", si.KEY, "int_value").alias("ga_session_id"),
+        "restored_from",
+    )
