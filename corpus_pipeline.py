@@ -1,7 +1,7 @@
 """From raw documents to a training mix, stage by stage.
 
 Each stage takes (spark, docs, data_dir) and works on what the stage before it kept. Between
-stages the documents are stored, so a stage that fails can be run again from there.
+stages the documents are stored, so a run that was stopped can go on from there.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm import decontamination, near_duplicates, personal_data, quality_rules, source_mixing
-from shopflow.sources.tables import new_scratch_dir, table_path
+from shopflow.sources.tables import add_version, new_scratch_dir, newest_version, table_path
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,11 +47,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each stage's result for the next."""
+def run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, storing each stage's result for the next.
+
+    Results lie under `root`, by default a new folder. Stages that finished there before are not run again.
+    """
+    root = root or new_scratch_dir(spark, "corpus")
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     for name, stage in STAGES:
-        path = new_scratch_dir(spark, name.replace(" ", "-"))
-        stage(spark, docs, data_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        path = f"{root}/{name.replace(' ', '-')}"
+        docs = spark.read.parquet(newest_version(spark, path) or add_version(stage(spark, docs, data_dir), path))
     return docs
