@@ -6,7 +6,7 @@ therefore run each window per *slice* of a group (a time bucket of the ordering
 timestamp) and repair the slice edges from a small per-slice summary:
 
 * row numbers add the row counts of the earlier slices,
-* running sums add the totals of the earlier slices,
+* run numbers add the runs of the earlier slices,
 * previous/next values at a slice edge come from the neighbouring slices' last/first rows,
 * the latest marked row carries over from the last earlier slice that has one.
 
@@ -73,23 +73,6 @@ def row_numbers(df: DataFrame, order: Sequence[str], name: str, counted: DataFra
     )
 
 
-def running_sums(df: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add `name`: sum of `value` over the group's rows up to and including this one."""
-    frame = _in_slice(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = df.withColumn("_local", F.sum(value).over(frame))
-    totals = df.groupBy(GROUP, SLICE).agg(F.sum(value).alias("_total"))
-    offsets = totals.select(
-        GROUP,
-        SLICE,
-        F.coalesce(F.sum("_total").over(_before_slice()), F.lit(0)).alias("_offset"),
-    )
-    return (
-        local.join(offsets, [GROUP, SLICE])
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_local", "_offset")
-    )
-
-
 def neighbours(
     df: DataFrame, order: Sequence[str], value: str, prev_name: str, next_name: str
 ) -> DataFrame:
@@ -124,6 +107,47 @@ def neighbours(
     )
 
 
+def number_runs(
+    df: DataFrame, order: Sequence[str], value: str, prev_name: str, next_name: str, name: str
+) -> DataFrame:
+    """As `neighbours`, and add `name`: the number of the row's run of equal values in its group.
+
+    A run ends where the value changes; NULL equals nothing, so each NULL is a run of its own. One summary per
+    slice (its first and last value and the changes between) gives both, so `df` is read twice.
+    The ordering must be unique within a group.
+    """
+    w = _in_slice(order)
+    same = lambda a, b: F.coalesce(F.col(a) == F.col(b), F.lit(False))
+    local = (
+        df.withColumn(prev_name, F.lag(value).over(w))
+        .withColumn(next_name, F.lead(value).over(w))
+        .withColumn("_at", F.row_number().over(w))
+        .withColumn("_tail", F.lead(F.lit(True)).over(w).isNull())
+        .withColumn("_change", ((F.col("_at") > 1) & ~same(value, prev_name)).cast("long"))
+    )
+    ends = local.groupBy(GROUP, SLICE).agg(
+        F.min_by(value, "_at").alias("_first"), F.max_by(value, "_at").alias("_last"), F.sum("_change").alias("_changes")
+    )
+    across = Window.partitionBy(GROUP).orderBy(SLICE)
+    links = (
+        ends.withColumn("_before", F.lag("_last").over(across))
+        .withColumn("_after", F.lead("_first").over(across))
+        # Whether the slice's first row begins a run.
+        .withColumn("_opens", (~same("_before", "_first")).cast("long"))
+        .withColumn("_offset", F.sum(F.col("_opens") + F.col("_changes")).over(across) - F.col("_changes"))
+        .select(GROUP, SLICE, "_before", "_after", "_offset")
+    )
+    frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        local.withColumn("_run", F.sum("_change").over(frame))
+        .join(links, [GROUP, SLICE])
+        .withColumn(prev_name, F.when(F.col("_at") == 1, F.col("_before")).otherwise(F.col(prev_name)))
+        .withColumn(next_name, F.when(F.col("_tail"), F.col("_after")).otherwise(F.col(next_name)))
+        .withColumn(name, F.col("_offset") + F.col("_run"))
+        .drop("_at", "_tail", "_change", "_before", "_after", "_offset", "_run")
+    )
+
+
 def carry_marked(
     df: DataFrame, order: Sequence[str], carries: Sequence[tuple[str, str, str, bool]]
 ) -> DataFrame:

@@ -107,19 +107,22 @@ def strip_urls(raw_urls: DataFrame) -> DataFrame:
 
 
 def _sliced_pages(events: DataFrame, cfg: ModelConfig) -> DataFrame:
-    """Clean URLs with neighbours and flags, still tagged with session slices.
+    """Clean URLs tagged with session slices.
 
     The narrow clean-URL rows are shuffled once on (session, slice) and checkpointed to
     the shared checkpoint folder. The checkpoint keeps that hash partitioning, so every
     later window, slice summary and join on the same key reads it without another
     shuffle, and the event model upstream is computed once instead of once per branch.
     """
-    sliced = (
+    return (
         ordered.with_slices(canonicalize_urls(events), SESSION_KEY, "event_ts", cfg.slice_micros)
         .repartition(ordered.GROUP, ordered.SLICE)
         .checkpoint()
     )
-    linked = ordered.neighbours(sliced, PAGE_ORDER, "page_location", "prev_page", "next_page")
+
+
+def _with_flags(linked: DataFrame) -> DataFrame:
+    """Page-change, landing and exit flags from the neighbouring pages."""
     prev, nxt = F.col("prev_page"), F.col("next_page")
     return (
         linked.withColumn(
@@ -133,7 +136,8 @@ def _sliced_pages(events: DataFrame, cfg: ModelConfig) -> DataFrame:
 
 def all_pages(events: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every event with its clean URL, neighbouring pages and page-change/landing/exit flags."""
-    return _sliced_pages(events, cfg).select(*ALL_PAGES_COLUMNS)
+    linked = ordered.neighbours(_sliced_pages(events, cfg), PAGE_ORDER, "page_location", "prev_page", "next_page")
+    return _with_flags(linked).select(*ALL_PAGES_COLUMNS)
 
 
 def split_page_events(pages: DataFrame) -> DataFrame:
@@ -144,8 +148,9 @@ def split_page_events(pages: DataFrame) -> DataFrame:
 
 
 def _numbered_pages(events: DataFrame, cfg: ModelConfig) -> DataFrame:
+    """Page rows with flags and `page_num`; a page visit is a run of one clean URL."""
     pages = _sliced_pages(events, cfg)
-    return ordered.running_sums(pages, PAGE_ORDER, "new_page", "page_num")
+    return _with_flags(ordered.number_runs(pages, PAGE_ORDER, "page_location", "prev_page", "next_page", "page_num"))
 
 
 def number_page_visits(events: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -28,16 +28,17 @@ def test_sliced_matches_plain_windows(rows, width):
     sliced = ordered.with_slices(rows, ["g"], "ts", width)
     got = ordered.row_numbers(sliced, order, "rn")
     got = ordered.neighbours(got, order, "v", "prev", "next")
-    got = ordered.drop_slices(ordered.running_sums(got, order, "flag", "total"))
+    got = ordered.drop_slices(ordered.number_runs(got, order, "v", "run_prev", "run_next", "run"))
     w = Window.partitionBy("g").orderBy(*order)
-    want = rows.select(
+    begins = rows.withColumn("begins", F.when(F.col("v") == F.lag("v").over(w), 0).otherwise(1))
+    want = begins.select(
         "*",
         F.row_number().over(w).cast("long").alias("rn"),
-        F.lag("v").over(w).alias("prev"),
-        F.lead("v").over(w).alias("next"),
-        F.sum("flag").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("long").alias("total"),
+        *(F.lag("v").over(w).alias(c) for c in ("prev", "run_prev")),
+        *(F.lead("v").over(w).alias(c) for c in ("next", "run_next")),
+        F.sum("begins").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("long").alias("run"),
     )
-    cols = ["g", "ts", "seq", "v", "flag", "rn", "prev", "next", "total"]
+    cols = ["g", "ts", "seq", "v", "rn", "prev", "next", "run_prev", "run_next", "run"]
     assert sorted(map(tuple, got.select(*cols).collect()), key=str) == sorted(
         map(tuple, want.select(*cols).collect()), key=str
     )
