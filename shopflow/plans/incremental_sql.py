@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shopflow.plans.models_sql import EVENTS_ALL_SQL
+from shopflow.plans.models_sql import EVENTS_ALL_SQL, number_sql
 from shopflow.schemas import SESSION_COLUMNS
 
 LOOKBACK_SESSIONS_SQL = """
@@ -90,6 +90,19 @@ UNION ALL
 SELECT * FROM delta
 """
 
+SESSION_KEY_EVENTS_SQL = f"""
+WITH e AS (
+  SELECT user_id, ga_session_id, event, {number_sql("value", ("int_value", "double_value", "float_value"))} AS v
+  FROM ({EVENTS_ALL_SQL}) ea WHERE date_ist < DATE '2025-09-15'),
+k AS (
+  SELECT user_id, ga_session_id,
+    max(CAST(event = 'view_cart' AS INT)) AS session_with_view_cart, max(v) FILTER (event = 'view_cart') AS view_cart_value,
+    max(CAST(event = 'add_payment_info' AS INT)) AS session_with_add_payment_info,
+    max(v) FILTER (event = 'add_payment_info') AS add_payment_info_value
+  FROM e GROUP BY 1, 2)
+SELECT * FROM ({UPSERT_SESSIONS_STORE_SQL}) s LEFT JOIN k USING (user_id, ga_session_id)
+"""
+
 _GREATEST = [c for c in SESSION_COLUMNS if c == "session_end_ts" or c.startswith("session_with_") or c.endswith("_value")]
 
 REPAIR_SESSION_STORE_SQL = f"""

@@ -1,4 +1,4 @@
-"""Order jobs over a data folder's export."""
+"""Order and product jobs over a data folder's export."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from shopflow.config import DEFAULT_CONFIG, ModelConfig
 from shopflow.operators import orders as od
+from shopflow.operators import products as pd
 from shopflow.plans.common import job_table, reuse
 from shopflow.plans.models import flat_events, sessions_frame
+from shopflow.sources.stored import replace_partitions
 from shopflow.sources.tables import write_model
 
 
@@ -23,3 +25,9 @@ def build_orders(spark: SparkSession, data_dir: str, table: str | None = None, c
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products bought in the same order, with how much more often than by chance."""
     return od.bought_together(reuse(spark, od.orders(flat_events(spark, data_dir)).select("item_ids"), "baskets"))
+
+
+def build_products(spark: SparkSession, data_dir: str, table: str | None = None, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Build one row per product with its current details and price history, and replace the stored products."""
+    table = table or job_table(spark, data_dir, "products")
+    return replace_partitions(pd.products(flat_events(spark, data_dir, cfg)), table)

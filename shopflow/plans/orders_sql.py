@@ -1,4 +1,4 @@
-"""DuckDB SQL stating what the order jobs return (tests only)."""
+"""DuckDB SQL stating what the order and product jobs return (tests only)."""
 
 from __future__ import annotations
 
@@ -34,3 +34,21 @@ FROM (SELECT x.item AS item_a, y.item AS item_b, count(*) AS orders_both
       FROM i x JOIN i y ON x.n = y.n AND x.item < y.item GROUP BY 1, 2) p
 JOIN c a ON a.item = item_a JOIN c b ON b.item = item_b
 """
+
+# Lists are given as text, so that they can be compared like other columns.
+PRODUCTS_SQL = f"""
+WITH lines AS (
+  SELECT event_ts, CASE WHEN len(items) = 1 THEN ecomm_prodid END AS prodid, unnest(items) AS i FROM ({EVENTS_ALL_SQL}) e),
+i AS (SELECT event_ts, prodid, i.* FROM lines WHERE i.item_id IS NOT NULL),
+p AS (SELECT item_id, price, min(event_ts) AS first_ts, max(event_ts) AS last_ts FROM i WHERE price IS NOT NULL GROUP BY ALL)
+SELECT item_id,
+  (SELECT item_name FROM i n WHERE n.item_id = i.item_id AND item_name IS NOT NULL ORDER BY event_ts DESC, item_name DESC LIMIT 1) AS item_name,
+  (SELECT item_brand FROM i n WHERE n.item_id = i.item_id AND item_brand IS NOT NULL ORDER BY event_ts DESC, item_brand DESC LIMIT 1) AS item_brand,
+  (SELECT item_category FROM i n WHERE n.item_id = i.item_id AND item_category IS NOT NULL ORDER BY event_ts DESC, item_category DESC LIMIT 1) AS item_category,
+  (SELECT price FROM i n WHERE n.item_id = i.item_id AND price IS NOT NULL ORDER BY event_ts DESC, price DESC LIMIT 1) AS price,
+  coalesce(string_agg(DISTINCT item_variant, ',' ORDER BY item_variant), '') AS item_variants,
+  coalesce(string_agg(DISTINCT prodid, ',' ORDER BY prodid), '') AS ecomm_prodids,
+  coalesce((SELECT string_agg(first_ts || '-' || last_ts, ',' ORDER BY first_ts, price) FROM p WHERE p.item_id = i.item_id), '') AS prices,
+  min(event_ts) AS first_seen_ts, max(event_ts) AS last_seen_ts
+FROM i GROUP BY item_id
+"""
