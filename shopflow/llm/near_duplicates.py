@@ -3,12 +3,15 @@
 A fingerprint's bit is set when it is set in over half of the text's shingle hashes. To find
 fingerprints at most `distance` bits apart without comparing all, each is embedded as the
 numbers of set bits in its 32 two-bit segments. The Manhattan distance of two such vectors is
-never above their distance in bits. So when the segments are cut into `BLOCKS` blocks, a close
-pair agrees on all but `distance` of them: both meet in at least one cell of the grid made of
-the other blocks. Pairs that share a cell are then checked bit by bit.
+never above their distance in bits. So when the segments are cut into blocks, a close pair agrees
+on all but `distance` of them: both meet in at least one cell of the grid made of the other
+blocks. Pairs that share a cell are then checked bit by bit. The more fingerprints there are, the finer
+the blocks (see `blocks_for`), so that as few of them share a cell by chance.
 
 Within a cell a leader stands for all fingerprints close to it, so a large group of copies gives
-as many links as it has members, not all its pairs. Links join documents into components.
+as many links as it has members, not all its pairs. Links join fingerprints into components. Documents
+learn theirs by their fingerprint; those that a large share of the documents have, and so can't be many, go
+to all tasks, so that no task gets all of a large group of copies.
 
 A null or empty text has the fingerprint zero and links like any other. Repeated rows are rows
 of their own in the result. A component whose documents all lack an id has a null one.
@@ -30,7 +33,8 @@ from shopflow.sources.tables import scratch_root
 SHINGLE_WORDS = 4
 DISTANCE = 4
 SEED = 42
-BLOCKS = 8
+# A fingerprint or component is common when it has at least one in this many rows: no more than that can be.
+COMMON = 100_000
 # Rounds in which a cell's leader takes in what is close to it; the few left are then paired.
 LEADERS = 2
 
@@ -86,10 +90,19 @@ def _cells(prints: DataFrame, distance: int, blocks: int) -> DataFrame:
     return cells.withColumn("n", F.count("*").over(Window.partitionBy("part", "cell"))).where("n > 1").drop("n")
 
 
-def links(prints: DataFrame, distance: int = DISTANCE, blocks: int = BLOCKS) -> DataFrame:
+def blocks_for(prints: int, distance: int = DISTANCE) -> int:
+    """The fewest blocks, `distance` + 4 at least, whose grid has about as many cells as there are fingerprints.
+
+    The number of set bits in a two-bit segment tells one and a half bits of the fingerprint.
+    """
+    cells = lambda blocks: 2 ** (48 * (blocks - distance) / blocks)
+    return next((b for b in range(distance + 4, 32) if cells(b) >= prints), 32)
+
+
+def links(prints: DataFrame, distance: int = DISTANCE, blocks: int | None = None) -> DataFrame:
     """Links (a, b) that join distinct fingerprints `fp` as all pairs within `distance` bits would."""
     cell = ["part", "cell"]
-    left = _cells(prints, distance, blocks).checkpoint()
+    left = _cells(prints, distance, blocks or blocks_for(prints.count(), distance)).checkpoint()
     found = []
     for _ in range(LEADERS):
         led = left.withColumn("leader", F.min("fp").over(Window.partitionBy(*cell)))
@@ -122,24 +135,43 @@ def components(edges: DataFrame) -> DataFrame:
         edges = smaller.union(least).distinct().checkpoint()
 
 
-def grouped(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
-    """One row per document: `key` (a hash of id and text), doc_id, fp and its component's `root`."""
+def _fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
+    """key (a hash of id and text), doc_id and fp per document, stored."""
     scratch_root(docs.sparkSession)
-    prints = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", fingerprint(F.col("text"), shingle).alias("fp")).checkpoint()
-    roots = components(links(prints.select("fp").distinct(), distance))
-    return prints.join(roots, prints.fp == roots.node, "left").select("key", "doc_id", "fp", F.coalesce("root", "fp").alias("root"))
+    return docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", fingerprint(F.col("text"), shingle).alias("fp")).checkpoint()
+
+
+def _rooted(prints: DataFrame, distance: int) -> DataFrame:
+    """One row per distinct fingerprint: fp, n (its documents), first (the one with the smallest id) and its component's root."""
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    distinct = prints.groupBy("fp").agg(F.count("*").alias("n"), F.min(order).alias("first")).checkpoint()
+    roots = components(links(distinct.select("fp"), distance))
+    return distinct.join(roots, distinct.fp == roots.node, "left").select("fp", "n", "first", F.coalesce("root", "fp").alias("root"))
+
+
+def _told(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """`rows` with what `values` (stored) says of their `key`; it has one row for each, with its number `n` of rows.
+
+    Common keys go to all tasks, so that only rows of the others are shuffled by key.
+    """
+    common = F.col("n") * COMMON >= (values.agg(F.sum("n")).first()[0] or 0)
+    often, seldom = F.broadcast(values.where(common).drop("n")), values.where(~common).drop("n")
+    return rows.join(often, key).unionByName(rows.join(often.select(key), key, "left_anti").join(seldom, key))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
     """doc_id, fingerprint (16 hex digits) and component_id (the smallest doc_id linked to it) per document."""
-    rows = grouped(docs, shingle, distance)
-    named = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return rows.join(named, "root").select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+    prints = _fingerprints(docs, shingle)
+    rooted = _rooted(prints, distance).checkpoint()
+    named = rooted.groupBy("root").agg(F.count("*").alias("n"), F.min("first")["doc_id"].alias("component_id")).checkpoint()
+    known = _told(rooted.select("fp", "root", F.col("n").alias("documents")), named, "root")
+    known = known.select("fp", "component_id", F.col("documents").alias("n")).checkpoint()
+    return _told(prints, known, "fp").select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def keep_one(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
     """The documents without near-duplicates: of each component the row with the smallest doc_id stays."""
-    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("key"))
-    chosen = grouped(docs, shingle, distance).groupBy("root").agg(F.min(order)["key"].alias("key")).select("key")
+    rooted = _rooted(_fingerprints(docs, shingle), distance)
+    chosen = rooted.groupBy("root").agg(F.min("first")["key"].alias("key")).select("key")
     rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
     return rows.join(chosen, "key", "left_semi").groupBy("key").agg(F.first("doc").alias("doc")).select("doc.*")

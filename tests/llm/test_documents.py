@@ -58,7 +58,7 @@ def test_counts_match_a_plain_count(spark, docs, folder):
     assert quality_rules.keep_good(docs.limit(0)).count() == 0
 
 
-def test_near_duplicates_match_all_pairs(spark, docs):
+def test_near_duplicates_match_all_pairs(spark, docs, monkeypatch):
     def fingerprint(text):
         w = words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         shingles = [" ".join(w[i : i + 4]) for i in range(max(len(w) - 3, 1))] if w else []
@@ -82,11 +82,15 @@ def test_near_duplicates_match_all_pairs(spark, docs):
                 parent[max(root(a), root(b))] = min(root(a), root(b))
     signed = lambda x: x - (1 << 64) if x >> 63 else x
     frame = spark.createDataFrame([(signed(p),) for p in prints], "fp long")
-    found = dict(map(tuple, near_duplicates.components(near_duplicates.links(frame)).collect()))
     groups = lambda of: {frozenset(p for p in prints if of(p) == r) for r in map(of, prints)}
-    assert groups(root) == groups(lambda p: found.get(signed(p), signed(p)))
+    for blocks in (None, 10):
+        found = dict(map(tuple, near_duplicates.components(near_duplicates.links(frame, blocks=blocks)).collect()))
+        assert groups(root) == groups(lambda p: found.get(signed(p), signed(p)))
 
     rows = near_duplicates.near_duplicates(docs).collect()
+    # Nor does it matter which keys are common enough to go to all tasks.
+    monkeypatch.setattr(near_duplicates, "COMMON", 8)
+    assert sorted(map(str, near_duplicates.near_duplicates(docs).collect())) == sorted(map(str, rows))
     assert len(rows) == docs.count()
     texts = dict(map(tuple, docs.select("doc_id", "text").collect()))
     assert all(int(r.fingerprint, 16) == fingerprint(texts[r.doc_id]) for r in rows)
@@ -94,6 +98,11 @@ def test_near_duplicates_match_all_pairs(spark, docs):
     assert kept.columns == docs.columns and kept.count() == len({r.component_id for r in rows})
 
 
+def test_grid_grows_with_the_fingerprints():
+    blocks = [near_duplicates.blocks_for(n) for n in (0, 10**6, 10**9, 10**12)]
+    assert blocks[0] == blocks[1] == 8 and blocks == sorted(blocks) and blocks[2] < blocks[3] < 32
+
+
 def test_personal_data(spark, folder):
     # Made-up addresses and numbers.
     text = "mail a.b@x.example.com or +1 (555) 555-0100, card 4111 1111 1111 1111, not 4111 1111 1111 1112; host 10.0.0.255 not 10.0.0.256"
