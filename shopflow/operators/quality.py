@@ -11,12 +11,13 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopflow.config import DEFAULT_CONFIG, ModelConfig
 from shopflow.functions import local_date, param_value
 from shopflow.operators.events import shard_date
 from shopflow.operators.merge import rows_of_days
-from shopflow.schemas import RAW_COLUMNS, SESSION_COLUMNS
+from shopflow.schemas import RAW_COLUMNS, RAW_EVENT, SESSION_COLUMNS
 
 
 def dedupe_raw_events(raw: DataFrame) -> DataFrame:
@@ -33,6 +34,26 @@ def removed_rows(deduped: DataFrame) -> DataFrame:
     return deduped.agg(F.sum(F.col("copies") - 1).cast("long").alias("removed_rows"))
 
 
+def _marked(value: Column, dtype: T.DataType) -> Column:
+    """A value with a mark at every level that tells whether it is there, since hashes pass over NULLs."""
+    parts = [value]
+    if isinstance(dtype, T.StructType):
+        parts = [_marked(value[f.name], f.dataType) for f in dtype.fields]
+    elif isinstance(dtype, T.ArrayType):
+        parts = [F.size(value), F.transform(value, lambda v: _marked(v, dtype.elementType))]
+    return F.struct(value.isNull(), *parts)
+
+
+def repeated_rows(raw: DataFrame) -> DataFrame:
+    """How many export rows are exact copies beyond the first.
+
+    Rows are told apart by 128 bits of hash, so that these are shuffled instead of whole rows.
+    """
+    row = F.struct(*(_marked(F.col(f.name), f.dataType) for f in RAW_EVENT.fields))
+    hashes = raw.select(*(F.xxhash64(F.lit(seed), row).alias(f"hash{seed}") for seed in (1, 2)))
+    return removed_rows(hashes.groupBy("hash1", "hash2").agg(F.count(F.lit(1)).alias("copies")))
+
+
 def late_event_report(raw: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rows per (delivery shard, local hit date), with the delivery lag in days."""
     dated = raw.select(
@@ -103,7 +124,7 @@ def validate_raw_events(raw: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> Da
     per_row = CHECKS[:-1]
     stacked = ", ".join(f"'{c}', `{c}`" for c in per_row)
     rows = counts.select(F.expr(f"stack({len(per_row)}, {stacked}) as (check, rows)"))
-    repeats = removed_rows(dedupe_raw_events(raw)).select(
+    repeats = repeated_rows(raw).select(
         F.lit("repeated_row").alias("check"), F.coalesce(F.col("removed_rows"), F.lit(0)).alias("rows")
     )
     return rows.unionByName(repeats).select("check", F.col("rows").cast("long"))
