@@ -8,6 +8,8 @@ within each local day.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -171,6 +173,34 @@ def events_all(raw: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     return ordered.drop_slices(numbered).select(*EVENTS_ALL_COLUMNS)
 
 
+def _order_columns(cfg: ModelConfig) -> dict[str, str]:
+    """The columns that order a user's events within a day: path in the event model, and name once lifted."""
+    return {c: "_" + c.replace(".", "_") if "." in c else c for c in (*EVENT_ORDER, *cfg.event_tiebreak)}
+
+
+def narrow_events(flat: DataFrame, columns: Sequence[str], cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """`columns` of flat events with what `number_narrow` needs to number them, and nothing else."""
+    lifted = _order_columns(cfg)
+    plain = dict.fromkeys(("user_id", "date_ist", *columns, *(c for c in lifted if c == lifted[c])))
+    return flat.select(*plain, *[F.col(c).alias(name) for c, name in lifted.items() if c != name])
+
+
+def number_narrow(narrow: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Add the `event_counter` that `events_all` gives these events."""
+    sliced = ordered.with_slices(narrow, ["user_id", "date_ist"], "event_ts", cfg.slice_micros)
+    spread = sliced.repartition(ordered.GROUP, ordered.SLICE)
+    return ordered.drop_slices(ordered.row_numbers(spread, [*_order_columns(cfg).values()], "event_counter", sliced))
+
+
+def numbered_events(flat: DataFrame, columns: Sequence[str], cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """`columns` of flat events with their `event_counter`.
+
+    Only these columns and those that order events cross the network, not the nested lists that make up
+    most of an event. So parameters are best lifted into columns before.
+    """
+    return number_narrow(narrow_events(flat, columns, cfg), cfg).select(*columns, "event_counter")
+
+
 def number_events(raw: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Allow-listed rows with their local date, URL and per-user, per-day event number."""
     flat = filter_events(raw, cfg).select(
@@ -233,19 +263,9 @@ def flatten_context(raw: DataFrame) -> DataFrame:
     return raw.select("event_timestamp", "user_pseudo_id", "event_name", *context_columns())
 
 
-def pivot_event_details(events: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Events with parameters, one row each, with context, campaign, landing URL and values.
-
-    Parameters are read straight from the array: each event is its own group, so there is
-    nothing to regroup and no shuffle.
-    """
+def _detail_columns(cfg: ModelConfig) -> list[F.Column]:
     p = F.col("event_params")
-    return events.where(F.size(p) > 0).select(
-        "user_id",
-        "ga_session_id",
-        "event",
-        "event_counter",
-        "event_ts",
+    return [
         *context_columns(cfg),
         param_value(p, "source", "string_value").alias("ep_source"),
         param_value(p, "medium", "string_value").alias("ep_medium"),
@@ -254,9 +274,39 @@ def pivot_event_details(events: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) ->
         param_value(p, "page_location", "string_value").alias("landing_page"),
         param_number(p, "value", cfg.session_value_slots).alias("value"),
         param_number(p, "ecomm_totalvalue", cfg.session_value_slots).alias("ecomm_totalvalue"),
+    ]
+
+
+def pivot_event_details(events: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Events with parameters, one row each, with context, campaign, landing URL and values.
+
+    Parameters are read straight from the array: each event is its own group, so there is
+    nothing to regroup and no shuffle.
+    """
+    return events.where(F.size("event_params") > 0).select(
+        "user_id", "ga_session_id", "event", "event_counter", "event_ts", *_detail_columns(cfg)
     )
 
 
+def narrow_details(raw: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Export rows with their details in place of their parameter lists, ready for `numbered_details`."""
+    flat = flatten_events(filter_events(raw, cfg), cfg)
+    details = F.when(F.size("event_params") > 0, F.struct(*_detail_columns(cfg))).alias("details")
+    return narrow_events(flat.select("*", details), ["ga_session_id", "details"], cfg)
+
+
+def numbered_details(narrow: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The details of `pivot_event_details`; events without parameters count in the numbering only."""
+    return number_narrow(narrow, cfg).where(F.col("details").isNotNull()).select(
+        "user_id", "ga_session_id", "event", "event_counter", "event_ts", "details.*"
+    )
+
+
+def event_details(raw: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The details of `pivot_event_details` from export rows, without shuffling their parameter lists."""
+    return numbered_details(narrow_details(raw, cfg), cfg)
+
+
 def explode_items(events: DataFrame) -> DataFrame:
     """One row per event and product line, with the line's 0-based position."""
     return events.select(

@@ -6,6 +6,8 @@ were built from. Jobs that need them read the stored table while it is current,
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,20 @@ def events_frame(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT_
     return ev.events_all(raw_events(spark, data_dir), cfg) if stored is None else stored
 
 
+def columns_frame(spark: SparkSession, data_dir: str, columns: Sequence[str], cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Some columns of the event model, next to `event_counter`: built anew, only these are shuffled."""
+    stored = _current(spark, data_dir, "events_all", cfg)
+    if stored is not None:
+        return stored.select(*columns, "event_counter")
+    return ev.numbered_events(flat_events(spark, data_dir, cfg), columns, cfg)
+
+
+def details_frame(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per-event details of the whole export, from the stored events while those are current."""
+    stored = _current(spark, data_dir, "events_all", cfg)
+    return ev.event_details(raw_events(spark, data_dir), cfg) if stored is None else ev.pivot_event_details(stored, cfg)
+
+
 def flat_events(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """The event model without event numbers: no shuffle, for jobs that don't need the order."""
     return ev.flatten_events(ev.filter_events(raw_events(spark, data_dir), cfg), cfg)
@@ -43,7 +59,7 @@ def flat_events(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT_C
 def sessions_frame(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """The session model over the whole export: as stored while that is current, else built anew."""
     stored = _current(spark, data_dir, "sessions", cfg)
-    return ss.sessions(events_frame(spark, data_dir, cfg), cfg) if stored is None else stored
+    return ss.sessions_from_details(details_frame(spark, data_dir, cfg), cfg) if stored is None else stored
 
 
 def build_events_all(
@@ -87,7 +103,7 @@ def build_sessions(
     A configuration with other funnel steps needs a table of its own.
     """
     table = table or job_table(spark, data_dir, "sessions")
-    sessions = ss.sessions(events_frame(spark, data_dir, cfg), cfg)
+    sessions = ss.sessions_from_details(details_frame(spark, data_dir, cfg), cfg)
     return replace_partitions(sessions, table, ["date_ist"], built_from=_built_from(spark, data_dir, cfg), whole=True).select(*ss.session_columns(cfg))
 
 
@@ -133,7 +149,7 @@ def flatten_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pivot_event_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.pivot_event_details(events_frame(spark, data_dir))
+    return details_frame(spark, data_dir)
 
 
 def explode_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,11 +164,11 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return ss.session_funnel(pivot_event_details(spark, data_dir))
 
 
-def events_with_intraday(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Events of the daily export plus the intraday deliveries, each payload counted once.
+def raw_with_intraday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the daily export plus the intraday deliveries, each payload counted once.
 
     Intraday lines are parsed with the export schema, invalid lines are skipped and
-    re-deliveries collapse to their first delivery, then both sources feed one event model.
+    re-deliveries collapse to their first delivery, so both sources can feed one event model.
     """
     from shopflow.plans.common import intraday_lines
     from shopflow.schemas import RAW_COLUMNS
@@ -160,10 +176,14 @@ def events_with_intraday(spark: SparkSession, data_dir: str, cfg: ModelConfig =
 
     parsed = parse_lines(intraday_lines(spark, data_dir))
     intraday = first_deliveries(parsed.where(F.col("reason").isNull())).select(*RAW_COLUMNS)
-    combined = raw_events(spark, data_dir).select(*RAW_COLUMNS).unionByName(intraday)
-    return ev.events_all(combined, cfg)
+    return raw_events(spark, data_dir).select(*RAW_COLUMNS).unionByName(intraday)
+
+
+def events_with_intraday(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The event model over the daily export plus the intraday deliveries."""
+    return ev.events_all(raw_with_intraday(spark, data_dir), cfg)
 
 
 def sessions_with_intraday(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Sessions over the daily export plus the intraday deliveries."""
-    return ss.sessions(events_with_intraday(spark, data_dir, cfg), cfg)
+    return ss.sessions_from_details(ev.event_details(raw_with_intraday(spark, data_dir), cfg), cfg)

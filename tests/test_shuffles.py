@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
+from shopflow.operators import events as ev
 from shopflow.operators import quality as qa
+from shopflow.plans import models
 from tests.builders import event, param, raw
 
 T0 = 1757500000000000
@@ -18,6 +21,21 @@ def _shuffled(df, capsys):
     return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
 
 
+@pytest.mark.parametrize("job", [models.sessions_frame, models.details_frame])
+def test_parameter_lists_stay_where_they_are(spark, tiny, capsys, job):
+    shuffled = _shuffled(job(spark, tiny), capsys)
+    assert shuffled and not any("event_params" in columns for columns in shuffled)
+
+
+def test_details_equal_those_of_the_event_model(spark):
+    rows = [event(T0, name, url=f"https://shop.example/{k}") for k, name in enumerate(["scroll", "page_view", "click"])]
+    rows += [event(T0, "add_to_cart", params=[]), event(T0 + 1, extra=[param("value", dbl=2.5)]), event(T0, user=None)]
+    rows += [event(T0, session=s, extra=[param("source", "news")]) for s in (3, 2, None)]
+    got, want = ev.event_details(raw(spark, rows)), ev.pivot_event_details(ev.events_all(raw(spark, rows)))
+    assert got.columns == want.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
 def test_repeats_are_counted_by_hashes_of_whole_rows(spark, capsys):
     source = lambda **given: {"name": None, "medium": None, "source": None} | given
     once = [event(T0, traffic=t) for t in (None, source(), source(medium="a"), source(source="a"), source(medium="a", source=""))]
