@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopflow.config import DEFAULT_CONFIG, ModelConfig
 from shopflow.operators import reports as rp
 from shopflow.operators import traffic as tr
-from shopflow.plans.common import job_table
+from shopflow.plans.common import job_table, reuse
 from shopflow.plans.models import flat_events, sessions_frame
 from shopflow.sources.stored import replace_partitions
 
@@ -23,7 +23,7 @@ def exclude_automated_traffic(
     """
     root = root or job_table(spark, data_dir, "people")
     found = replace_partitions(tr.automated_visitors(flat_events(spark, data_dir, cfg), rules, cfg), f"{root}/automated_visitors")
-    every = sessions_frame(spark, data_dir, cfg)
+    every = reuse(spark, sessions_frame(spark, data_dir, cfg), "sessions")
     people = replace_partitions(tr.people_only(every, found), f"{root}/sessions", ["date_ist"], whole=True)
     day = ["date_ist", "session_type"]
     left_out = every.join(found.select("user_id"), "user_id", "left_semi").groupBy(*day).agg(F.count("*").alias("automated_sessions"))
