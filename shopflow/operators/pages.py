@@ -21,6 +21,9 @@ from shopflow.operators import ordered
 SESSION_KEY = ("user_id", "ga_session_id")
 PAGE_ORDER = ("event_ts", "event_counter")
 
+# What the page models take from the event model, besides the event number.
+EVENT_COLUMNS = ("user_id", "date_ist", "ga_session_id", "event", "event_ts", "page_type", "page_location", "page_referrer")
+
 ALL_PAGES_COLUMNS = (
     "user_id",
     "date_ist",

@@ -11,12 +11,13 @@ from shopflow.operators import graph
 from shopflow.operators import pages as pg
 from shopflow.operators import propensity as pp
 from shopflow.plans.common import reuse
-from shopflow.plans.models import events_frame, flat_events, sessions_frame
+from shopflow.plans.models import flat_events, sessions_frame
+from shopflow.plans.pages import page_events
 
 
 def page_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean page URLs ranked by navigation flow between consecutive visits."""
-    return graph.page_rank(pg.unique_pages(events_frame(spark, data_dir)))
+    return graph.page_rank(pg.unique_pages(page_events(spark, data_dir)))
 
 
 def session_purchase_propensity(

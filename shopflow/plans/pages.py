@@ -13,15 +13,20 @@ from shopflow.operators import events as ev
 from shopflow.operators import merge as mg
 from shopflow.operators import pages as pg
 from shopflow.plans.common import job_table, raw_events
-from shopflow.plans.models import events_frame
+from shopflow.plans.models import columns_frame
 from shopflow.plans.session_index import session_index
 from shopflow.sources.stored import read_stored, replace_partitions, version
 from shopflow.sources.tables import write_model
 
 
+def page_events(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The numbered events with the columns that the page models need."""
+    return columns_frame(spark, data_dir, pg.EVENT_COLUMNS, cfg)
+
+
 def build_all_pages(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every event with its clean URL, variant, neighbouring pages and navigation flags."""
-    return pg.all_pages(events_frame(spark, data_dir, cfg), cfg)
+    return pg.all_pages(page_events(spark, data_dir, cfg), cfg)
 
 
 def build_events_mapped(
@@ -29,13 +34,13 @@ def build_events_mapped(
 ) -> DataFrame:
     """Every event tagged with its page visit; stored for the downstream visit tables."""
     table = table or job_table(spark, data_dir, "events_mapped")
-    write_model(pg.events_mapped(events_frame(spark, data_dir, cfg), cfg), table)
+    write_model(pg.events_mapped(page_events(spark, data_dir, cfg), cfg), table)
     return spark.read.parquet(table).select(*pg.EVENTS_MAPPED_COLUMNS)
 
 
 def build_unique_pages(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per page visit."""
-    return pg.unique_pages(events_frame(spark, data_dir, cfg), cfg)
+    return pg.unique_pages(page_events(spark, data_dir, cfg), cfg)
 
 
 def refresh_pages_incremental(
@@ -57,7 +62,8 @@ def refresh_pages_incremental(
     key = mg.SESSION_KEY
     chosen = session_index(spark, data_dir, f"{table}/sessions", cfg=cfg).where(F.col("session_date").between(F.lit(start), F.lit(end)))
     until = chosen.agg(F.max(local_date("last_ts", cfg.zone))).first()[0] or end
-    events = ev.events_all(mg.rows_of_days(raw_events(spark, data_dir), start, until, cfg), cfg)
+    rows = ev.filter_events(mg.rows_of_days(raw_events(spark, data_dir), start, until, cfg), cfg)
+    events = ev.numbered_events(ev.flatten_events(rows, cfg), pg.EVENT_COLUMNS, cfg)
     visits = pg.unique_pages(events.join(chosen.select(*key), key, "left_semi"), cfg)
     fresh = visits.join(chosen.select(*key, "session_date"), key).select(*visits.columns, "session_date")
     touched = None
@@ -74,7 +80,7 @@ def refresh_pages_incremental(
 
 
 def canonicalize_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pg.canonicalize_urls(events_frame(spark, data_dir))
+    return pg.canonicalize_urls(page_events(spark, data_dir))
 
 
 def strip_url(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +117,7 @@ def split_page_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def number_page_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pg.number_page_visits(events_frame(spark, data_dir))
+    return pg.number_page_visits(page_events(spark, data_dir))
 
 
 def time_on_page(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +129,7 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pg.order_timeline(pg.events_mapped(events_frame(spark, data_dir)))
+    return pg.order_timeline(pg.events_mapped(page_events(spark, data_dir)))
 
 
 def order_visits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from shopflow.operators import pages as pg
 from shopflow.operators import reports as rp
 from shopflow.operators import users as us
 from shopflow.plans.common import reuse
-from shopflow.plans.models import events_frame, flat_events, sessions_frame
+from shopflow.plans.models import flat_events, sessions_frame
+from shopflow.plans.pages import page_events
 
 
 def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,15 +68,15 @@ def new_vs_returning_daily(spark: SparkSession, data_dir: str, history_start: in
 
 
 def landing_page_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.landing_page_performance(pg.unique_pages(events_frame(spark, data_dir)), sessions_frame(spark, data_dir))
+    return rp.landing_page_performance(pg.unique_pages(page_events(spark, data_dir)), sessions_frame(spark, data_dir))
 
 
 def top_landing_pages_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.top_landing_pages_daily(pg.unique_pages(events_frame(spark, data_dir)))
+    return rp.top_landing_pages_daily(pg.unique_pages(page_events(spark, data_dir)))
 
 
 def page_type_exit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.page_type_exit_rates(pg.unique_pages(events_frame(spark, data_dir)))
+    return rp.page_type_exit_rates(pg.unique_pages(page_events(spark, data_dir)))
 
 
 def midnight_spanning_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,7 @@ def checkout_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def referrer_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.referrer_hosts(pg.all_pages(events_frame(spark, data_dir)))
+    return rp.referrer_hosts(pg.all_pages(page_events(spark, data_dir)))
 
 
 def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,7 @@ def approx_session_duration_quantiles(spark: SparkSession, data_dir: str) -> Dat
 
 def session_entry_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel, the page-type paths of sessions' first three visits, with purchases."""
-    return rp.session_entry_paths(pg.unique_pages(events_frame(spark, data_dir)), sessions_frame(spark, data_dir))
+    return rp.session_entry_paths(pg.unique_pages(page_events(spark, data_dir)), sessions_frame(spark, data_dir))
 
 
 def purchase_attribution(spark: SparkSession, data_dir: str, lookback_days: int = 30) -> DataFrame:
