@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopflow.operators import events as ev
 from shopflow.operators import quality as qa
-from shopflow.plans import models, pages
+from shopflow.plans import models, pages, reports
 from tests.builders import event, param, raw
 
 T0 = 1757500000000000
@@ -21,7 +21,15 @@ def _shuffled(df, capsys):
     return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
 
 
-@pytest.mark.parametrize("job", [models.sessions_frame, models.details_frame, pages.canonicalize_urls])
+@pytest.mark.parametrize(
+    "job",
+    [
+        models.sessions_frame,
+        models.details_frame,
+        pages.canonicalize_urls,
+        reports.device_funnel,
+    ],
+)
 def test_parameter_lists_stay_where_they_are(spark, tiny, capsys, job):
     shuffled = _shuffled(job(spark, tiny), capsys)
     assert shuffled and not any("event_params" in columns for columns in shuffled)
