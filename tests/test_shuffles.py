@@ -28,6 +28,7 @@ def _shuffled(df, capsys):
         models.details_frame,
         pages.canonicalize_urls,
         reports.device_funnel,
+        reports.checkout_abandonment,
     ],
 )
 def test_parameter_lists_stay_where_they_are(spark, tiny, capsys, job):
