@@ -29,6 +29,7 @@ def _shuffled(df, capsys):
         pages.canonicalize_urls,
         reports.device_funnel,
         reports.checkout_abandonment,
+        reports.campaign_performance,
     ],
 )
 def test_parameter_lists_stay_where_they_are(spark, tiny, capsys, job):
