@@ -30,6 +30,7 @@ def _shuffled(df, capsys):
         reports.device_funnel,
         reports.checkout_abandonment,
         reports.campaign_performance,
+        reports.channel_conversion_daily,
     ],
 )
 def test_parameter_lists_stay_where_they_are(spark, tiny, capsys, job):
