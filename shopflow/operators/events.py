@@ -307,6 +307,24 @@ def event_details(raw: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFram
     return numbered_details(narrow_details(raw, cfg), cfg)
 
 
+def entry_details(raw: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Events with parameters, each with its details as an `entry` that sorts as event numbers do within a session.
+
+    The least entry of a session is its first event, which is found so without numbering any.
+    """
+    flat = flatten_events(filter_events(raw, cfg), cfg).where(F.size("event_params") > 0)
+    details = flat.select("*", F.struct(*_detail_columns(cfg)).alias("details"))
+    source, medium, name = TRAFFIC_SOURCES[cfg.traffic]
+    # Details that events are ordered by stand in the entry once, in the place that the order gives them.
+    known = {path: column for column, path in CONTEXT_FIELDS} | {"page_location": "landing_page", "event_ts": "event_ts", "event": "event"}
+    known |= {source: "traffic_source", medium: "traffic_medium", name: "traffic_name"}
+    order = {c: known.get(c, lifted if lifted != c else f"_{c}") for c, lifted in _order_columns(cfg).items() if c != "ga_session_id"}
+    unused = ("device_browser", "value", "ecomm_totalvalue")
+    rest = [c for c in details.schema["details"].dataType.names if c not in (*order.values(), *unused)]
+    entry = F.struct(*[F.col(c).alias(column) for c, column in order.items()], *[F.col(f"details.{c}").alias(c) for c in rest])
+    return details.select("user_id", "ga_session_id", "event", "event_ts", F.col("details.value").alias("value"), entry.alias("entry"))
+
+
 def explode_items(events: DataFrame) -> DataFrame:
     """One row per event and product line, with the line's 0-based position."""
     return events.select(

@@ -108,10 +108,25 @@ def session_funnel(details: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> Dat
 def sessions_from_details(details: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Session rows from per-event details (the output of `pivot_event_details`)."""
     agg = _keyed(details).groupBy(*SESSION_KEY).agg(_first_event(), *_funnel_aggregates(cfg))
-    start = F.col("first.event_ts")
+    return _described(agg, F.col("first.event_ts"), cfg, F.col("first.event_counter").alias("event_counter"))
+
+
+def sessions_from_entries(entries: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Session rows without `event_counter`, from the output of `entry_details`.
+
+    Each task combines its sessions' events before anything is shuffled. The start is an aggregate of its
+    own, so that jobs that take only times and funnel steps carry no details along.
+    """
+    start = F.when(~F.bool_or(F.col("event_ts").isNull()), F.min("event_ts")).alias("start")
+    agg = _keyed(entries).groupBy(*SESSION_KEY).agg(F.min("entry").alias("first"), start, *_funnel_aggregates(cfg))
+    return _described(agg, F.col("start"), cfg)
+
+
+def _described(agg: DataFrame, start: F.Column, cfg: ModelConfig, *numbers: F.Column) -> DataFrame:
+    """The session model's columns from each session's `first` event and aggregates."""
     return agg.select(
         *SESSION_KEY,
-        F.col("first.event_counter").alias("event_counter"),
+        *numbers,
         F.col("first.event").alias("event"),
         classify_channel("first.ep_source", "first.ep_medium", cfg).alias("session_type"),
         F.col("first.landing_page").alias("landing_page"),

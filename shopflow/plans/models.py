@@ -62,6 +62,12 @@ def sessions_frame(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAUL
     return ss.sessions_from_details(details_frame(spark, data_dir, cfg), cfg) if stored is None else stored
 
 
+def unnumbered_sessions(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The session model without `event_counter`, for jobs that don't need it: built anew, no event is numbered."""
+    stored = _current(spark, data_dir, "sessions", cfg)
+    return ss.sessions_from_entries(ev.entry_details(raw_events(spark, data_dir), cfg), cfg) if stored is None else stored.drop("event_counter")
+
+
 def build_events_all(
     spark: SparkSession, data_dir: str, table: str | None = None, cfg: ModelConfig = DEFAULT_CONFIG
 ) -> DataFrame:

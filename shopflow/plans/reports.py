@@ -13,7 +13,7 @@ from shopflow.operators import pages as pg
 from shopflow.operators import reports as rp
 from shopflow.operators import users as us
 from shopflow.plans.common import reuse
-from shopflow.plans.models import flat_events, sessions_frame
+from shopflow.plans.models import flat_events, unnumbered_sessions
 from shopflow.plans.pages import page_events
 
 
@@ -26,23 +26,23 @@ def item_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.device_funnel(sessions_frame(spark, data_dir))
+    return rp.device_funnel(unnumbered_sessions(spark, data_dir))
 
 
 def geo_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.geo_sales(sessions_frame(spark, data_dir))
+    return rp.geo_sales(unnumbered_sessions(spark, data_dir))
 
 
 def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.campaign_performance(sessions_frame(spark, data_dir))
+    return rp.campaign_performance(unnumbered_sessions(spark, data_dir))
 
 
 def user_acquisition_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.user_acquisition_channels(us.users(flat_events(spark, data_dir), sessions_frame(spark, data_dir)))
+    return rp.user_acquisition_channels(us.users(flat_events(spark, data_dir), unnumbered_sessions(spark, data_dir)))
 
 
 def cohort_retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    sessions = sessions_frame(spark, data_dir).select("user_id", "date_ist", "session_start_ts")
+    sessions = unnumbered_sessions(spark, data_dir).select("user_id", "date_ist", "session_start_ts")
     return rp.cohort_retention_weekly(reuse(spark, sessions, "session_dates"))
 
 
@@ -51,11 +51,11 @@ def engagement_time_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_length_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.session_length_buckets(sessions_frame(spark, data_dir))
+    return rp.session_length_buckets(unnumbered_sessions(spark, data_dir))
 
 
 def channel_conversion_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.channel_conversion_daily(sessions_frame(spark, data_dir))
+    return rp.channel_conversion_daily(unnumbered_sessions(spark, data_dir))
 
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,11 +64,11 @@ def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_vs_returning_daily(spark: SparkSession, data_dir: str, history_start: int = us.HISTORY_START) -> DataFrame:
     classes = us.classify_users(us.user_rollup(flat_events(spark, data_dir)), history_start)
-    return rp.new_vs_returning_daily(sessions_frame(spark, data_dir), classes)
+    return rp.new_vs_returning_daily(unnumbered_sessions(spark, data_dir), classes)
 
 
 def landing_page_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.landing_page_performance(pg.unique_pages(page_events(spark, data_dir)), sessions_frame(spark, data_dir))
+    return rp.landing_page_performance(pg.unique_pages(page_events(spark, data_dir)), unnumbered_sessions(spark, data_dir))
 
 
 def top_landing_pages_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def midnight_spanning_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checkout_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.checkout_abandonment(sessions_frame(spark, data_dir))
+    return rp.checkout_abandonment(unnumbered_sessions(spark, data_dir))
 
 
 def referrer_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,23 +96,23 @@ def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_session_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.approx_session_duration_quantiles(sessions_frame(spark, data_dir))
+    return rp.approx_session_duration_quantiles(unnumbered_sessions(spark, data_dir))
 
 
 def session_entry_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel, the page-type paths of sessions' first three visits, with purchases."""
-    return rp.session_entry_paths(pg.unique_pages(page_events(spark, data_dir)), sessions_frame(spark, data_dir))
+    return rp.session_entry_paths(pg.unique_pages(page_events(spark, data_dir)), unnumbered_sessions(spark, data_dir))
 
 
 def purchase_attribution(spark: SparkSession, data_dir: str, lookback_days: int = 30) -> DataFrame:
     """Purchasing sessions credited to the user's latest paid or internal session in the window."""
     # The carry-forward reads the sessions twice (rows and per-slice summary); store them once.
-    sessions = reuse(spark, sessions_frame(spark, data_dir), "sessions")
+    sessions = reuse(spark, unnumbered_sessions(spark, data_dir), "sessions")
     return rp.purchase_attribution(sessions, lookback_days)
 
 
 def attributed_revenue_by_campaign(spark: SparkSession, data_dir: str, lookback_days: int = 30) -> DataFrame:
-    sessions = reuse(spark, sessions_frame(spark, data_dir), "sessions")
+    sessions = reuse(spark, unnumbered_sessions(spark, data_dir), "sessions")
     return at.attributed_revenue_by_campaign(sessions, lookback_days)
 
 
@@ -123,7 +123,7 @@ def traffic_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def funnel_step_conversion(spark: SparkSession, data_dir: str, steps: Sequence[str] = jn.FUNNEL_STEPS) -> DataFrame:
     """Per channel, how many sessions pass each of `steps` in order, and how long each step takes."""
     hits = reuse(spark, jn.funnel_hits(flat_events(spark, data_dir), steps), "funnel-hits")
-    progress = jn.funnel_progress(hits, sessions_frame(spark, data_dir), steps)
+    progress = jn.funnel_progress(hits, unnumbered_sessions(spark, data_dir), steps)
     return jn.funnel_step_conversion(reuse(spark, progress, "funnel"))
 
 

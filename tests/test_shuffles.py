@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shopflow.operators import events as ev
 from shopflow.operators import quality as qa
-from shopflow.plans import models, pages, reports
+from shopflow.operators import sessions as ss
+from shopflow.plans import common, models, pages, reports
 from tests.builders import event, param, raw
 
 T0 = 1757500000000000
@@ -57,3 +58,31 @@ def test_repeats_are_counted_by_hashes_of_whole_rows(spark, capsys):
     assert not any("event_params" in columns for columns in _shuffled(repeats, capsys))
     zeros = raw(spark, [event(T0, params=[param("v", dbl=z)]) for z in (0.0, -0.0)])
     assert qa.repeated_rows(zeros).first()[0] == qa.dedupe_raw_events(zeros).agg(F.sum(F.col("copies") - 1)).first()[0]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        reports.cohort_retention_weekly,
+    ],
+)
+def test_jobs_that_need_no_event_numbers_number_no_events(spark, tiny, monkeypatch, job):
+    def numbered(*_):
+        raise AssertionError("events were numbered")
+
+    monkeypatch.setattr(ev, "number_narrow", numbered)
+    monkeypatch.setattr(ev, "events_all", numbered)
+    monkeypatch.setattr(models, "_current", lambda *_: None)
+    assert job(spark, tiny).count()
+
+
+def test_sessions_without_event_numbers_equal_the_session_model(spark, tiny):
+    # Ties in time are decided by name, URL and further fields, and an event without parameters opens no session.
+    rows = [event(T0, name, url=f"https://shop.example/{k}") for k, name in enumerate(["scroll", "page_view", "click"])]
+    rows += [event(T0 - 1, params=[]), event(T0, "click", url="https://shop.example/0", traffic={"name": "n", "medium": None, "source": "s"})]
+    rows += [event(T0 + 5, "purchase", extra=[param("value", dbl=2.5)]), event(T0, user=None), event(T0, session=None)]
+    for made in (raw(spark, rows), common.raw_events(spark, tiny)):
+        want = ss.sessions_from_details(ev.event_details(made)).drop("event_counter")
+        got = ss.sessions_from_entries(ev.entry_details(made))
+        assert got.columns == want.columns
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
