@@ -20,13 +20,23 @@ from shopflow.operators.merge import rows_of_days
 from shopflow.schemas import RAW_COLUMNS, RAW_EVENT, SESSION_COLUMNS
 
 
-def dedupe_raw_events(raw: DataFrame) -> DataFrame:
+def repeated_hashes(raw: DataFrame) -> DataFrame:
+    """The hashes that more than one export row has; only hashes are shuffled to find them."""
+    return raw.select(F.xxhash64(*RAW_COLUMNS).alias("hash")).groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+
+
+def dedupe_raw_events(raw: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """One row per distinct export row (NULL equal to NULL) with its number of copies.
 
-    Grouping on every column, nested ones included, combines copies map-side, so a row
-    repeated a huge number of times never gathers in one task.
+    A row whose hash no other row has is surely distinct and stays where it is. The others are grouped on
+    every column, nested ones included, which combines copies map-side, so a row repeated a huge number
+    of times never gathers in one task. `repeated` may give the `repeated_hashes` of these rows.
     """
-    return raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    repeated = repeated_hashes(raw) if repeated is None else repeated
+    hashed = raw.select(*RAW_COLUMNS, F.xxhash64(*RAW_COLUMNS).alias("hash"))
+    once = hashed.join(repeated, "hash", "left_anti").select(*RAW_COLUMNS, F.lit(1).cast("long").alias("copies"))
+    again = hashed.join(repeated, "hash", "left_semi").groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return once.unionByName(again)
 
 
 def removed_rows(deduped: DataFrame) -> DataFrame:

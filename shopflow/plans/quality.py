@@ -12,15 +12,22 @@ from shopflow.functions import param_value
 from shopflow.operators import events as ev
 from shopflow.operators import quality as qa
 from shopflow.operators import session_ids as si
-from shopflow.plans.common import job_table, raw_events, session_store
+from shopflow.plans.common import job_table, raw_events, reuse, session_store
 from shopflow.plans.models import flat_events, sessions_frame
 from shopflow.sources.tables import write_model
 
+# Up to so many hashes (8 bytes each) go to every task, so that export rows needn't be shuffled to meet them.
+BROADCAST_HASHES = 2_000_000
+
 
 def dedupe_raw_events(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Distinct export rows with copy counts, stored; the removed-row count goes to the log."""
     table = table or job_table(spark, data_dir, "raw_events_deduped")
-    write_model(qa.dedupe_raw_events(raw_events(spark, data_dir)), table)
+    raw = raw_events(spark, data_dir)
+    repeated = reuse(spark, qa.repeated_hashes(raw), "repeated-hashes")
+    if repeated.count() <= BROADCAST_HASHES:
+        repeated = F.broadcast(repeated)
+    write_model(qa.dedupe_raw_events(raw, repeated), table)
     deduped = spark.read.parquet(table)
     removed = qa.removed_rows(deduped).first()[0] or 0
     logging.getLogger("shopflow").info("dedupe_raw_events removed %d repeated rows", removed)

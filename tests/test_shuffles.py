@@ -87,3 +87,13 @@ def test_sessions_without_event_numbers_equal_the_session_model(spark, tiny):
         got = ss.sessions_from_entries(ev.entry_details(made))
         assert got.columns == want.columns
         assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_distinct_rows_are_not_shuffled_to_find_repeated_ones(spark, tiny, capsys):
+    whole = common.raw_events(spark, tiny)
+    few = F.broadcast(qa.repeated_hashes(whole).localCheckpoint())
+    deduped = qa.dedupe_raw_events(whole, few)
+    assert len([columns for columns in _shuffled(deduped, capsys) if "event_params" in columns]) == 1
+    # Hashes pass over NULLs, so these two rows share one, yet they differ.
+    alike = [event(T0, params=[param("a"), param(None)]), event(T0, params=[param(None), param("a")])]
+    assert sorted(r.copies for r in qa.dedupe_raw_events(raw(spark, [*alike, alike[0]])).collect()) == [1, 2]
