@@ -39,6 +39,20 @@ def drop_slices(df: DataFrame) -> DataFrame:
     return df.drop(GROUP, SLICE)
 
 
+def stored_in_place(df: DataFrame) -> DataFrame:
+    """`df` as a checkpoint that keeps its hash partitioning, so that steps on the same key needn't shuffle it.
+
+    A plan that Spark adapts while it runs has no partitioning that a checkpoint could keep, so this one isn't.
+    """
+    conf = df.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.checkpoint()
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def _in_slice(order: Sequence[str]):
     return Window.partitionBy(GROUP, SLICE).orderBy(*order)
 

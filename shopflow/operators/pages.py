@@ -117,11 +117,8 @@ def _sliced_pages(events: DataFrame, cfg: ModelConfig) -> DataFrame:
     later window, slice summary and join on the same key reads it without another
     shuffle, and the event model upstream is computed once instead of once per branch.
     """
-    return (
-        ordered.with_slices(canonicalize_urls(events), SESSION_KEY, "event_ts", cfg.slice_micros)
-        .repartition(ordered.GROUP, ordered.SLICE)
-        .checkpoint()
-    )
+    sliced = ordered.with_slices(canonicalize_urls(events), SESSION_KEY, "event_ts", cfg.slice_micros)
+    return ordered.stored_in_place(sliced.repartition(ordered.GROUP, ordered.SLICE))
 
 
 def _with_flags(linked: DataFrame) -> DataFrame:
@@ -173,7 +170,7 @@ def _visit_ends(events: DataFrame, cfg: ModelConfig) -> DataFrame:
     page rows already have, instead of regrouping every event by visit.
     """
     # Stored once (keeping its session-slice partitioning): both carries read it twice.
-    numbered = _numbered_pages(events, cfg).checkpoint()
+    numbered = ordered.stored_in_place(_numbered_pages(events, cfg))
     entry = F.struct(
         "date_ist",
         "user_id",

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopflow.operators import events as ev
+from shopflow.operators import ordered
+from shopflow.operators import pages as pg
 from shopflow.operators import quality as qa
 from shopflow.operators import sessions as ss
 from shopflow.plans import common, models, pages, reports
@@ -97,3 +99,16 @@ def test_distinct_rows_are_not_shuffled_to_find_repeated_ones(spark, tiny, capsy
     # Hashes pass over NULLs, so these two rows share one, yet they differ.
     alike = [event(T0, params=[param("a"), param(None)]), event(T0, params=[param(None), param("a")])]
     assert sorted(r.copies for r in qa.dedupe_raw_events(raw(spark, [*alike, alike[0]])).collect()) == [1, 2]
+
+
+def test_stored_rows_keep_their_partitioning(spark, capsys):
+    rows = spark.range(100).select((F.col("id") % 7).alias("k"), "id")
+    stored = ordered.stored_in_place(rows.repartition("k"))
+    assert not _shuffled(stored.groupBy("k").agg(F.max("id")), capsys)
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+@pytest.mark.parametrize("model", [pg.unique_pages])
+def test_stored_pages_are_not_shuffled_again(spark, tiny, capsys, model):
+    shuffled = _shuffled(model(pages.page_events(spark, tiny)), capsys)
+    assert shuffled and not any("page_type" in columns for columns in shuffled)
