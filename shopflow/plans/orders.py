@@ -9,7 +9,7 @@ from shopflow.config import DEFAULT_CONFIG, ModelConfig
 from shopflow.operators import orders as od
 from shopflow.operators import products as pd
 from shopflow.plans.common import job_table, reuse
-from shopflow.plans.models import flat_events, sessions_frame
+from shopflow.plans.models import flat_events, unnumbered_sessions
 from shopflow.sources.stored import replace_partitions
 from shopflow.sources.tables import write_model
 
@@ -18,7 +18,7 @@ def build_orders(spark: SparkSession, data_dir: str, table: str | None = None, c
     """Build one row per order with its session, channel, revenue and products, stored by local date."""
     table = table or job_table(spark, data_dir, "orders")
     orders = od.orders(flat_events(spark, data_dir, cfg), cfg)
-    write_model(od.with_channel(orders, sessions_frame(spark, data_dir, cfg)), table, ["date_ist"])
+    write_model(od.with_channel(orders, unnumbered_sessions(spark, data_dir, cfg)), table, ["date_ist"])
     return spark.read.parquet(table).withColumn("date_ist", F.col("date_ist").cast("date")).select(*od.ORDER_COLUMNS)
 
 

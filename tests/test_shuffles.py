@@ -12,7 +12,7 @@ from shopflow.operators import ordered
 from shopflow.operators import pages as pg
 from shopflow.operators import quality as qa
 from shopflow.operators import sessions as ss
-from shopflow.plans import common, models, pages, reports
+from shopflow.plans import common, models, orders, pages, reports
 from tests.builders import event, param, raw
 
 T0 = 1757500000000000
@@ -66,6 +66,7 @@ def test_repeats_are_counted_by_hashes_of_whole_rows(spark, capsys):
     "job",
     [
         reports.cohort_retention_weekly,
+        orders.build_orders,
         reports.device_funnel,
     ],
 )
