@@ -112,7 +112,7 @@ def test_stored_rows_keep_their_partitioning(spark, capsys):
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
-@pytest.mark.parametrize("model", [pg.unique_pages])
+@pytest.mark.parametrize("model", [pg.unique_pages, pg.events_mapped])
 def test_stored_pages_are_not_shuffled_again(spark, tiny, capsys, model):
     shuffled = _shuffled(model(pages.page_events(spark, tiny)), capsys)
     assert shuffled and not any("page_type" in columns for columns in shuffled)
