@@ -14,6 +14,7 @@ from shopflow.plans.models import events_with_intraday, sessions_frame
 from shopflow.plans.reports_sql import EVENT_COUNTS_SQL
 from shopflow.schemas import INTRADAY_LINE
 from shopflow.sources.tables import newest_version
+from shopflow.streaming import carts as carts_stream
 from shopflow.streaming.carts import stream_abandoned_carts
 from shopflow.streaming.counts import stream_event_counts
 from shopflow.streaming.intraday import ingest_intraday_stream
@@ -141,3 +142,20 @@ def test_late_hits_withdraw_and_correct_listed_carts(spark, workdir):
     late = [line(5, "b", "purchase", 61, session="8"), line(6, "a", "add_to_cart", 1, "w"), line(7, "c", "purchase", 63)]
     assert deliver(*late) == {"a": (1, ["w", "x"]), "c": (2, ["z"])}
     assert deliver(first[0]) == {"a": (1, ["w", "x"]), "c": (2, ["z"])}
+
+
+def test_carts_are_listed_from_few_files_however_many_batches(spark, small, workdir, monkeypatch):
+    monkeypatch.setattr(carts_stream, "GROUP", 3, raising=False)
+    lines = spark.read.parquet(os.path.join(small, "intraday_lines.parquet"))
+    lines.repartition(8).write.parquet(f"{workdir}/intraday_lines.parquet")
+    root, read = f"{workdir}/carts", []
+
+    def listed(hits, *args, made=carts_stream.abandoned_carts):
+        read.append(len(hits.inputFiles()))
+        return made(hits, *args)
+
+    monkeypatch.setattr(carts_stream, "abandoned_carts", listed)
+    streamed = stream_abandoned_carts(spark, workdir, root=root)
+    assert sorted(streamed.collect()) == sorted(stream_abandoned_carts(spark, small, root=f"{workdir}/at-once").collect())
+    # A batch stores two files at most, and packed groups are one.
+    assert len(read) == 11 and max(read) <= 7
