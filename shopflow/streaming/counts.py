@@ -19,15 +19,17 @@ from shopflow.sources.tables import exists, table_path
 from shopflow.streaming.common import file_stream, run_available_now, write_batch
 
 
-def count_batch(
-    batch: DataFrame, batch_id: int, counts_table: str, users_table: str, cfg: ModelConfig = DEFAULT_CONFIG
-) -> None:
-    kept = filter_events(batch, cfg).select(
+def counted_hits(export: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """What the counts need of each allow-listed export row."""
+    return filter_events(export, cfg).select(
         local_date("event_timestamp", cfg.zone).alias("date_ist"), "event_name", "user_pseudo_id"
     )
-    partial = kept.groupBy("date_ist", "event_name").agg(F.count(F.lit(1)).alias("events"))
+
+
+def count_batch(hits: DataFrame, batch_id: int, counts_table: str, users_table: str) -> None:
+    partial = hits.groupBy("date_ist", "event_name").agg(F.count(F.lit(1)).alias("events"))
     write_batch(partial, counts_table, batch_id)
-    seen = kept.where(F.col("user_pseudo_id").isNotNull()).distinct()
+    seen = hits.where(F.col("user_pseudo_id").isNotNull()).distinct()
     write_batch(seen, users_table, batch_id, ("date_ist",))
 
 
@@ -71,7 +73,7 @@ def stream_event_counts(
     users_table = users_table or job_table(spark, data_dir, "event_counts_users")
     checkpoint = checkpoint or job_table(spark, data_dir, "event_counts_checkpoint")
     stream = file_stream(spark, table_path(data_dir, "raw_events"), RAW_EVENT, files_per_batch)
-    run_available_now(
-        stream, lambda b, i: count_batch(b, i, counts_table, users_table, cfg), checkpoint
-    )
+    # Narrowed before it is cut into batches: a batch reads all columns that its stream has.
+    hits = counted_hits(stream, cfg)
+    run_available_now(hits, lambda b, i: count_batch(b, i, counts_table, users_table), checkpoint)
     return event_counts(spark, counts_table, users_table)

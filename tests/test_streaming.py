@@ -15,6 +15,7 @@ from shopflow.plans.reports_sql import EVENT_COUNTS_SQL
 from shopflow.schemas import INTRADAY_LINE
 from shopflow.sources.tables import newest_version
 from shopflow.streaming import carts as carts_stream
+from shopflow.streaming import counts as counts_stream
 from shopflow.streaming.carts import stream_abandoned_carts
 from shopflow.streaming.counts import stream_event_counts
 from shopflow.streaming.intraday import ingest_intraday_stream
@@ -99,6 +100,13 @@ def test_event_counts_stream_matches_sql(spark, tiny, workdir):
     assert again.agg(F.sum("events")).first()[0] == counts.agg(F.sum("events")).first()[0]
 
 
+def test_event_count_batches_hold_only_what_is_counted(spark, tiny, workdir, monkeypatch):
+    read = []
+    monkeypatch.setattr(counts_stream, "count_batch", lambda hits, *_: read.append(hits.columns))
+    stream_event_counts(spark, tiny, f"{workdir}/c", f"{workdir}/u", f"{workdir}/ck")
+    assert read == [["date_ist", "event_name", "user_pseudo_id"]]
+
+
 def test_ingest_matches_sql(spark, small, workdir):
     kw = dict(events_table=f"{workdir}/ev", quarantine_table=f"{workdir}/q", checkpoint=f"{workdir}/ck")
     result = compare(ingest_intraday_stream(spark, small, **kw), FIRST_DELIVERIES_SQL, small)
