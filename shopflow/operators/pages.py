@@ -160,7 +160,7 @@ def number_page_visits(events: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) ->
     )
 
 
-def _visit_ends(events: DataFrame, cfg: ModelConfig) -> DataFrame:
+def _visit_ends(numbered: DataFrame) -> DataFrame:
     """Numbered page rows with their visit's first event's fields (`entry`) and last's (`leave`).
 
     A visit is a run of consecutive events on one clean URL, so its first event is the
@@ -169,8 +169,6 @@ def _visit_ends(events: DataFrame, cfg: ModelConfig) -> DataFrame:
     the same URL). Both are carried along the sliced session order on the partitioning the
     page rows already have, instead of regrouping every event by visit.
     """
-    # Stored once (keeping its session-slice partitioning): both carries read it twice.
-    numbered = ordered.stored_in_place(_numbered_pages(events, cfg))
     entry = F.struct(
         "date_ist",
         "user_id",
@@ -198,9 +196,25 @@ def _visit_ends(events: DataFrame, cfg: ModelConfig) -> DataFrame:
     return carried.drop("_entry", "_leave", "_closes")
 
 
+def stored_pages(events: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Numbered page rows, stored once (keeping their session-slice partitioning) for all models that read them.
+
+    The functions `*_from_stored` make each page model from them.
+    """
+    return ordered.stored_in_place(_numbered_pages(events, cfg))
+
+
+def all_pages_from_stored(numbered: DataFrame) -> DataFrame:
+    return numbered.select(*ALL_PAGES_COLUMNS)
+
+
 def events_mapped(events: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every event tagged with its visit number and its visit's entry and exit details."""
-    tagged = _visit_ends(events, cfg)
+    return events_mapped_from_stored(stored_pages(events, cfg))
+
+
+def events_mapped_from_stored(numbered: DataFrame) -> DataFrame:
+    tagged = _visit_ends(numbered)
     return tagged.select(
         "user_id",
         "ga_session_id",
@@ -225,7 +239,11 @@ def events_mapped(events: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataF
 
 def unique_pages(events: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per page visit: load time, referrer, next page, landing and exit flags."""
-    visits = _visit_ends(events, cfg).where(F.col("_opens"))
+    return unique_pages_from_stored(stored_pages(events, cfg))
+
+
+def unique_pages_from_stored(numbered: DataFrame) -> DataFrame:
+    visits = _visit_ends(numbered).where(F.col("_opens"))
     return visits.select(
         F.col("entry.date_ist").alias("date_ist"),
         F.col("entry.user_id").alias("user_id"),

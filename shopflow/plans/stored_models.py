@@ -32,7 +32,8 @@ from shopflow.sources.stored import changed_since, covers, read_stored, replace_
 
 SHARD = "20250916"
 MODELS = ("events_all", "all_pages", "events_mapped", "unique_pages", "sessions", "users")
-PAGE_MODELS = {"all_pages": pg.all_pages, "events_mapped": pg.events_mapped, "unique_pages": pg.unique_pages}
+# Each made from the same stored page rows.
+PAGE_MODELS = {"all_pages": pg.all_pages_from_stored, "events_mapped": pg.events_mapped_from_stored, "unique_pages": pg.unique_pages_from_stored}
 FIRST_SESSION = ("traffic_source", "traffic_medium", "traffic_name", "device_category")
 
 
@@ -86,8 +87,8 @@ def _take_events(spark: SparkSession, delivered: DataFrame, table: str, newest:
     replace_partitions(ev.events_all(mg.rows_of_dates(delivered, days, cfg), cfg), table, ["date_ist"], built_from={"shard": shard})
 
 
-def _affected_events(spark: SparkSession, events: str, index: DataFrame, days: Sequence, cfg: ModelConfig) -> tuple[DataFrame, DataFrame]:
-    """All events of the groups that have some on the given days, and these groups.
+def _affected_groups(spark: SparkSession, events: str, index: DataFrame, days: Sequence, cfg: ModelConfig) -> tuple[DataFrame, list[dt.date | None]]:
+    """The groups that have events on the given days, and all days that these groups reach.
 
     The index tells which other days a session reaches. Events without a user or session id can go on
     for any time, so those are looked for on all days.
@@ -97,9 +98,7 @@ def _affected_events(spark: SparkSession, events: str, index: DataFrame, days: S
     last = local_date("last_ts", cfg.zone)
     reached = index.select(_group(), F.explode(F.sequence("session_date", last)).alias("date_ist")).join(groups, "_group", "left_semi")
     endless = stored.where("user_id is null or ga_session_id is null").select(_group(), "date_ist").join(groups, "_group", "left_semi")
-    days = {*days, *_days_of(reached.unionByName(endless))}
-    rows = stored.withColumn("_group", _group()).where(_on(list(days))).join(groups, "_group", "left_semi")
-    return rows.drop("_group"), groups
+    return groups, list({*days, *_days_of(reached.unionByName(endless))})
 
 
 def _different_dates(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -112,7 +111,7 @@ def _different_dates(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.where("n <> 0 or hash <> 0").select("date_ist")
 
 
-def _store_rows(spark: SparkSession, fresh: DataFrame, groups: DataFrame, table: str, built_from: dict) -> None:
+def _store_rows(spark: SparkSession, fresh: DataFrame, groups: DataFrame | None, table: str, built_from: dict) -> None:
     """Put `fresh` in the place of the groups' stored rows, writing only dates that come out different."""
     if not version(spark, table):
         replace_partitions(fresh, table, ["date_ist"], built_from=built_from)
@@ -177,9 +176,24 @@ def update_all_models(
     # After a stop, the models can cover different versions; the oldest one decides what to build again.
     days = {day for name in outdated for day in _changed(spark, events, f"{root}/{name}", "events_all")}
     if outdated:
-        rows, groups = _affected_events(spark, events, index, list(days), cfg)
+        stored, groups = read_stored(spark, events), None
+        # Models that aren't stored yet take all events, so there are no groups to look for.
+        if any(version(spark, f"{root}/{name}") for name in outdated):
+            groups, days = _affected_groups(spark, events, index, list(days), cfg)
+            stored = stored.where(_on(days))
+
+        def affected(rows: DataFrame) -> DataFrame:
+            return rows if groups is None else rows.withColumn("_group", _group()).join(groups, "_group", "left_semi").drop("_group")
+
+        # Narrowed before they meet the groups, so that no parameter lists are shuffled.
+        page_rows = None
+        if outdated != ["sessions"]:
+            page_rows = pg.stored_pages(affected(stored.select(*pg.EVENT_COLUMNS, "event_counter")), cfg)
         for name in outdated:
-            fresh = ss.sessions(rows, cfg) if name == "sessions" else PAGE_MODELS[name](rows, cfg)
+            if name == "sessions":
+                fresh = ss.sessions_from_details(affected(ev.pivot_event_details(stored, cfg)), cfg)
+            else:
+                fresh = PAGE_MODELS[name](page_rows)
             _store_rows(spark, reuse(spark, fresh, name), groups, f"{root}/{name}", built_from)
     _update_users(spark, root, cfg)
     return _summary(spark, root)

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from shopflow.operators import pages as pg
 from shopflow.plans import models, pages, stored_models, users
 from shopflow.plans.common import raw_events
 from shopflow.sources import stored
@@ -62,6 +63,14 @@ def test_shard_by_shard_equals_one_build(spark, delivered, workdir, monkeypatch)
     assert versions == [stored.version(spark, f"{root}/{name}") for name in stored_models.MODELS]
 
 
+def test_page_models_share_their_page_rows(spark, delivered, workdir, monkeypatch):
+    stored_pages, sliced = [], pg._sliced_pages
+    monkeypatch.setattr(pg, "_sliced_pages", lambda *args: stored_pages.append(1) or sliced(*args))
+    for shard in ("20250912", "20250913"):
+        stored_models.update_all_models(spark, delivered, shard, f"{workdir}/models")
+    assert len(stored_pages) == 2
+
+
 def test_late_shard_rebuilds_its_dates_only(spark, delivered, workdir):
     table = f"{workdir}/events"
     for shard in ("20250904", "20250905", "20250906"):
