@@ -39,18 +39,24 @@ def drop_slices(df: DataFrame) -> DataFrame:
     return df.drop(GROUP, SLICE)
 
 
-def stored_in_place(df: DataFrame) -> DataFrame:
+def stored_in_place(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """`df` as a checkpoint that keeps its hash partitioning, so that steps on the same key needn't shuffle it.
 
     A plan that Spark adapts while it runs has no partitioning that a checkpoint could keep, so this one isn't.
+    Its shuffles therefore have as many partitions as the session sets, or `partitions`.
     """
     conf = df.sparkSession.conf
-    adaptive = conf.get("spark.sql.adaptive.enabled")
-    conf.set("spark.sql.adaptive.enabled", "false")
+    fixed = {"spark.sql.adaptive.enabled": "false"}
+    if partitions:
+        fixed["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {name: conf.get(name) for name in fixed}
     try:
+        for name, value in fixed.items():
+            conf.set(name, value)
         return df.checkpoint()
     finally:
-        conf.set("spark.sql.adaptive.enabled", adaptive)
+        for name, value in before.items():
+            conf.set(name, value)
 
 
 def _in_slice(order: Sequence[str]):

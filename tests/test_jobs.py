@@ -171,6 +171,18 @@ def test_rank_matches_dense_fixed_point(spark):
     assert got["b"][1] == 2 and got["e"][1] == 0
 
 
+def test_rank_settles_in_half_the_iterations_of_plain_repetition(spark):
+    # A made-up shop: every page leads home and to two others; plain repetition takes over 100 iterations.
+    links = [(k, to) for k in range(40) for to in (0, 3 * k % 40, (k * k + 1) % 40)]
+    visits = spark.createDataFrame([(str(a), str(b)) for a, b in links], "page_location string, next_page_location string")
+    got = {int(r.page_location): r.rank for r in graph.page_rank(visits, max_iterations=60).collect()}
+    p = np.zeros((40, 40))
+    for a, b in links:
+        p[a, b] += 1 / 3
+    want = np.linalg.solve(np.eye(40) - 0.85 * p.T, np.full(40, 0.15 / 40))
+    assert max(abs(got[k] - want[k]) for k in range(40)) < 1e-10
+
+
 def test_propensity_scores_every_session(spark, small):
     events = events_frame(spark, small)
     sessions = ss.sessions(events)
